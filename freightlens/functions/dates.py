@@ -97,3 +97,18 @@ def assert_raw_dates_valid(df: DataFrame, key: str = "order_item_id") -> None:
     if bad:
         shown = ", ".join(f"{r['column_name']}={r['raw_value']!r} ({key} {r[key]})" for r in bad)
         raise MalformedDateError(f"malformed raw dates, for example: {shown}")
+
+
+def _malformed_sql() -> str:
+    from freightlens.functions.sql_text import parse_raw_date_sql
+
+    parts = [
+        f"SELECT order_item_id, '{c}' AS column_name, {c} AS raw_value FROM shipment_lines "
+        f"WHERE {c} IS NOT NULL AND {parse_raw_date_sql(c)} IS NULL"
+        for c in RAW_DATE_COLUMNS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB over the raw tables): every present but malformed raw date.
+VALIDATE_SHIPMENT_DATES_SQL = _malformed_sql()

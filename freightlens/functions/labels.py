@@ -66,3 +66,20 @@ def delay_flags(s: DataFrame) -> DataFrame:
 def tracking_status_labels(s: DataFrame) -> DataFrame:
     """Per shipment row: item id, delivery status and tracking status."""
     return s.select("order_item_id", "delivery_status", tracking_status().alias("tracking_status"))
+
+
+# Reference SQL (DuckDB over the raw tables) for the two label queries.
+DELAY_FLAGS_SQL = """
+SELECT order_item_id, late_risk,
+       CASE WHEN late_risk = 1 THEN 'delayed' ELSE 'not_delayed' END AS delay_flag,
+       real_days - scheduled_days AS delay_days
+FROM shipment_lines
+"""
+
+TRACKING_STATUS_LABELS_SQL = """
+SELECT order_item_id, delivery_status,
+       CASE WHEN delivery_status = 'Late delivery' THEN 'delayed'
+            WHEN delivery_status = 'Shipping canceled' THEN 'cancelled'
+            ELSE 'moving_or_completed' END AS tracking_status
+FROM shipment_lines
+"""

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.operators.reports import department_average
+from freightlens.operators.reports import DEPARTMENT_AVERAGE_SQL, department_average
 
 # Largest number of rows a statistic table may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -46,3 +46,11 @@ def with_department_average(s: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -
     rows = s.select("order_item_id", "department", "sales", "shipping_mode", "late_risk")
     joined = attach_group_stat(rows, department_average(s), "department", max_rows)
     return joined.select("order_item_id", "department", "sales", "shipping_mode", "late_risk", "dept_avg_sales")
+
+
+# Reference SQL (DuckDB over the raw tables): each row with its department's mean sales.
+WITH_DEPARTMENT_AVERAGE_SQL = f"""
+SELECT s.order_item_id, s.department, s.sales, s.shipping_mode, s.late_risk, a.dept_avg_sales
+FROM shipment_lines s
+LEFT JOIN ({DEPARTMENT_AVERAGE_SQL}) a ON s.department = a.department
+"""

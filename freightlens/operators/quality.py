@@ -42,3 +42,30 @@ def quality_profile(df: DataFrame) -> DataFrame:
     one = df.agg(*aggs)
     pairs = ", ".join(f"'{name}', n{i}, b{i}" for i, name in enumerate(df.columns))
     return one.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (column_name, null_count, invalid_count)")
+
+
+def _profile_sql() -> str:
+    from freightlens.functions.sql_text import parse_raw_date_sql
+    from freightlens.sources.tables import SHIPMENT_FIELDS
+
+    def rule(c: str) -> str:
+        if c in ("order_date_raw", "ship_date_raw"):
+            return f"{parse_raw_date_sql(c)} IS NULL"
+        if c == "shipping_mode":
+            return f"{c} NOT IN ({', '.join(repr(v) for v in SHIPPING_MODES)})"
+        if c == "delivery_status":
+            return f"{c} NOT IN ({', '.join(repr(v) for v in DELIVERY_STATUSES)})"
+        if c == "late_risk":
+            return f"{c} NOT IN (0, 1)"
+        return "FALSE"
+
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND {rule(c)}) AS invalid_count FROM shipment_lines"
+        for c, _ in SHIPMENT_FIELDS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB over the raw tables): nulls and rule breaks per column.
+SHIPMENT_QUALITY_PROFILE_SQL = _profile_sql()

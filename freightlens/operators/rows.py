@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import parse_raw_date
+from freightlens.functions.sql_text import parse_raw_date_sql
 
 # Columns of the first-look overview of the shipment table.
 OVERVIEW_COLUMNS = (
@@ -78,3 +79,32 @@ def expand_mode_keys(s: DataFrame) -> DataFrame:
         F.explode(F.array(mode, F.concat(mode, F.lit("_total")))).alias("mode_key"),
         F.lit(1).alias("value"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) for the row transforms above.
+SHIPMENT_OVERVIEW_SQL = """
+SELECT order_id, delivery_status, late_risk, shipping_mode, department, order_region, sales
+FROM shipment_lines
+"""
+
+LATE_SHIPMENTS_SQL = """
+SELECT * FROM shipment_lines WHERE late_risk = 1
+"""
+
+PARSE_ORDER_TIMESTAMPS_SQL = f"""
+SELECT order_item_id,
+       {parse_raw_date_sql("order_date_raw")} AS order_ts,
+       {parse_raw_date_sql("ship_date_raw")} AS ship_ts
+FROM shipment_lines
+"""
+
+ORDER_MONTHS_SQL = f"""
+SELECT order_item_id, strftime({parse_raw_date_sql("order_date_raw")}, '%Y-%m') AS month
+FROM shipment_lines
+"""
+
+EXPAND_MODE_KEYS_SQL = """
+SELECT shipping_mode AS mode_key, 1 AS value FROM shipment_lines
+UNION ALL
+SELECT shipping_mode || '_total' AS mode_key, 1 AS value FROM shipment_lines
+"""

@@ -65,3 +65,30 @@ def apply_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_status_updates(s: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the change feed into the latest item versions of the shipment table."""
     return apply_changes(latest_item_versions(s), latest_changes(updates))
+
+
+# Reference SQL (DuckDB over the raw tables) for the queries above.
+DEDUPE_SHIPMENT_LINES_SQL = """
+SELECT DISTINCT * FROM shipment_lines
+"""
+
+LATEST_ITEM_VERSIONS_SQL = """
+SELECT * FROM shipment_lines
+QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY extract_ts DESC) = 1
+"""
+
+MERGE_STATUS_UPDATES_SQL = f"""
+WITH items AS ({LATEST_ITEM_VERSIONS_SQL}),
+changes AS (
+  SELECT * FROM status_updates
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY change_seq DESC) = 1
+)
+SELECT i.order_item_id,
+       CASE WHEN c.change_seq IS NULL THEN i.delivery_status ELSE c.delivery_status END AS delivery_status,
+       CASE WHEN c.change_seq IS NULL THEN i.late_risk ELSE c.late_risk END AS late_risk,
+       CASE WHEN c.change_seq IS NULL THEN i.real_days ELSE c.real_days END AS real_days,
+       CASE WHEN c.change_seq IS NULL THEN i.ship_date_raw ELSE c.ship_date_raw END AS ship_date_raw,
+       c.change_seq AS applied_change_seq
+FROM items i LEFT JOIN changes c ON i.order_item_id = c.order_item_id
+WHERE c.change_type IS NULL OR c.change_type <> 'delete'
+"""

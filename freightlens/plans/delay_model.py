@@ -272,3 +272,59 @@ def run_delay_model(s: DataFrame, weighted: bool = False, max_iter: int | None =
     model = fit_delay_model(features.where(F.col("split") == "train"), weighted=weighted, max_iter=iterations)
     predictions = predict_delay(model, features.where(F.col("split") == "test"))
     return DelayModelRun(inputs, index_table, features, model, predictions, weight)
+
+
+def _model_sql() -> dict[str, str]:
+    needed = [LABEL, *NUMERIC_FEATURES, *CATEGORY_FEATURES]
+    complete = " AND ".join(
+        [f"{c} IS NOT NULL" for c in needed] + [f"NOT isnan({c})" for c in ("sales", "benefit", "profit_ratio")]
+    )
+    inputs = f"SELECT order_id, {', '.join(needed)} FROM shipment_lines WHERE {complete}"
+    pairs = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS category FROM ({inputs})" for c in CATEGORY_FEATURES
+    )
+    index = (
+        "SELECT column_name, category, "
+        "CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category ASC) - 1 AS DOUBLE) "
+        f"AS category_index, count(*) AS row_count FROM ({pairs}) GROUP BY column_name, category"
+    )
+    joins = " ".join(
+        f"LEFT JOIN ({index}) i_{c} ON i_{c}.column_name = '{c}' AND i_{c}.category = m.{c}"
+        for c in CATEGORY_FEATURES
+    )
+    feature_list = ", ".join(
+        [f"CAST(m.{c} AS DOUBLE)" for c in NUMERIC_FEATURES] + [f"i_{c}.category_index" for c in CATEGORY_FEATURES]
+    )
+    features = f"SELECT m.order_id, m.{LABEL} AS label, [{feature_list}] AS features FROM ({inputs}) m {joins}"
+    balance = (
+        f"SELECT count(*) FILTER (WHERE {LABEL} = 1) AS late_rows, "
+        f"count(*) FILTER (WHERE {LABEL} = 0) AS on_time_rows FROM ({inputs})"
+    )
+    weights = (
+        f"SELECT {LABEL} AS label, count(*) AS row_count, "
+        f"CASE WHEN {LABEL} = 0 THEN (SELECT late_rows / on_time_rows FROM ({balance})) ELSE 1.0 END AS weight "
+        f"FROM ({inputs}) GROUP BY {LABEL}"
+    )
+    split = (
+        "SELECT order_id, CASE WHEN ('0x' || substr(md5('42:' || CAST(order_id AS VARCHAR)), 1, 8))::BIGINT "
+        f"% 100 < 80 THEN 'train' ELSE 'test' END AS split FROM (SELECT DISTINCT order_id FROM ({inputs}))"
+    )
+    return {
+        "inputs": inputs,
+        "index": index,
+        "features": features,
+        "balance": balance,
+        "weights": weights,
+        "split": split,
+    }
+
+
+_MODEL_SQL = _model_sql()
+
+# Reference SQL (DuckDB over the raw tables) for the model's deterministic steps.
+MODEL_INPUTS_SQL = _MODEL_SQL["inputs"]
+INDEX_CATEGORIES_SQL = _MODEL_SQL["index"]
+ASSEMBLE_FEATURES_SQL = _MODEL_SQL["features"]
+CLASS_BALANCE_SQL = _MODEL_SQL["balance"]
+CLASS_WEIGHTS_SQL = _MODEL_SQL["weights"]
+SPLIT_TRAIN_TEST_SQL = _MODEL_SQL["split"]

@@ -125,3 +125,66 @@ def run_etl(spark: SparkSession, s: DataFrame, out_dir: str, compact: bool = Fal
 ROW_COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
+
+
+def _complete_sql(columns: tuple[str, ...], doubles: tuple[str, ...]) -> str:
+    """DuckDB condition: none of ``columns`` is null, and no double among them is NaN."""
+    conds = [f"{c} IS NOT NULL" for c in columns] + [f"NOT isnan({c})" for c in doubles if c in columns]
+    return " AND ".join(conds)
+
+
+def _curated_sql() -> dict[str, str]:
+    from freightlens.functions.sql_text import parse_raw_date_sql
+
+    dated = (
+        f"SELECT *, {parse_raw_date_sql('order_date_raw')} AS order_ts, "
+        f"{parse_raw_date_sql('ship_date_raw')} AS ship_ts FROM shipment_lines"
+    )
+    doubles = ("sales", "latitude", "longitude")
+    delay = "CASE WHEN late_risk = 1 THEN 'delayed' ELSE 'not_delayed' END"
+    track = (
+        "CASE WHEN delivery_status = 'Late delivery' THEN 'delayed' "
+        "WHEN delivery_status = 'Shipping canceled' THEN 'cancelled' ELSE 'moving_or_completed' END"
+    )
+    return {
+        "shipments": (
+            f"SELECT {', '.join(SHIPMENT_TABLE_COLUMNS)}, {delay} AS delay_flag, "
+            f"real_days - scheduled_days AS delay_days FROM ({dated}) "
+            f"WHERE {_complete_sql(SHIPMENT_TABLE_COLUMNS, doubles)}"
+        ),
+        "shipments_compact": (
+            f"SELECT {', '.join(SHIPMENT_TABLE_COMPACT_COLUMNS)}, {delay} AS delay_status FROM shipment_lines "
+            f"WHERE {_complete_sql(SHIPMENT_TABLE_COMPACT_COLUMNS, doubles)}"
+        ),
+        "tracking": (
+            f"SELECT {', '.join(TRACKING_TABLE_COLUMNS)}, {track} AS tracking_status FROM ({dated}) "
+            f"WHERE {_complete_sql(TRACKING_TABLE_COLUMNS, doubles)}"
+        ),
+        "tracking_compact": (
+            f"SELECT {', '.join(TRACKING_TABLE_COMPACT_COLUMNS)}, {track} AS tracking_status FROM shipment_lines "
+            f"WHERE {_complete_sql(TRACKING_TABLE_COMPACT_COLUMNS, doubles)}"
+        ),
+    }
+
+
+_CURATED = _curated_sql()
+
+# Reference SQL (DuckDB over the raw tables) for the curated tables and the ETL jobs.
+CURATED_SHIPMENTS_SQL = _CURATED["shipments"]
+CURATED_SHIPMENTS_COMPACT_SQL = _CURATED["shipments_compact"]
+TRACKING_TABLE_SQL = _CURATED["tracking"]
+TRACKING_TABLE_COMPACT_SQL = _CURATED["tracking_compact"]
+
+CURATED_ETL_JOB_SQL = f"""
+SELECT 'shipments' AS table_name, count(*) AS row_count FROM ({CURATED_SHIPMENTS_SQL})
+UNION ALL SELECT 'warehouse', count(DISTINCT department) + max(CASE WHEN department IS NULL THEN 1 ELSE 0 END)
+  FROM shipment_lines
+UNION ALL SELECT 'tracking', count(*) FROM ({TRACKING_TABLE_SQL})
+"""
+
+APP_REPORT_ETL_JOB_SQL = f"""
+SELECT 'shipments' AS table_name, count(*) AS row_count FROM ({CURATED_SHIPMENTS_COMPACT_SQL})
+UNION ALL SELECT 'warehouse', count(DISTINCT department) + max(CASE WHEN department IS NULL THEN 1 ELSE 0 END)
+  FROM shipment_lines
+UNION ALL SELECT 'tracking', count(*) FROM ({TRACKING_TABLE_COMPACT_SQL})
+"""

@@ -186,3 +186,11 @@ def working_set(df: DataFrame, columns: Iterable[str], partitions: int | None =
     if partitions is not None:
         out = out.repartition(partitions)
     return out.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# Reference SQL (DuckDB over the raw tables): row and column counts of both inputs.
+TABLE_PROFILE_SQL = """
+SELECT 'shipment_lines' AS table_name, count(*) AS row_count, 28 AS column_count FROM shipment_lines
+UNION ALL
+SELECT 'fuel_ratings', count(*), 13 FROM fuel_ratings
+"""

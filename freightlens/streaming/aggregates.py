@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.dates import parse_raw_date
 from freightlens.functions.measures import count_true, exact_sum, half_up_round, late_flag_set
+from freightlens.operators.reports import MONTHLY_TREND_SQL
 from freightlens.streaming.source import BATCH_COLUMN, run_until_caught_up, write_batch
 
 
@@ -67,3 +68,17 @@ def monthly_trend_result(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(
         "month", "shipment_count", "late_count", half_up_round(F.col("sales_sum")).alias("total_sales")
     ).orderBy("month")
+
+
+def _delivery_counts_sql() -> str:
+    from freightlens.functions.sql_text import LATE, sum_half_up
+
+    return (
+        f"SELECT delivery_status, count(*) AS order_count, {LATE} AS late_count, "
+        f"{sum_half_up('sales')} AS total_sales FROM shipment_lines GROUP BY delivery_status"
+    )
+
+
+# Reference SQL (DuckDB over the raw tables) for the final results once all input is in.
+STREAM_DELIVERY_COUNTS_SQL = _delivery_counts_sql()
+STREAM_MONTHLY_TREND_SQL = MONTHLY_TREND_SQL

@@ -12,7 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators.versions import apply_changes, latest_by, latest_changes, latest_item_versions
+from freightlens.operators.versions import (
+    LATEST_ITEM_VERSIONS_SQL,
+    MERGE_STATUS_UPDATES_SQL,
+    apply_changes,
+    latest_by,
+    latest_changes,
+    latest_item_versions,
+)
 from freightlens.sources.tables import write_table
 from freightlens.streaming.source import BATCH_COLUMN, run_until_caught_up, write_batch
 
@@ -54,3 +61,8 @@ def current_items(spark: SparkSession, log_dir: str, columns: list[str]) -> Data
 def compact_log(df: DataFrame, snapshot_dir: str) -> None:
     """Write a folded table as a snapshot (a new folder each time)."""
     write_table(df, snapshot_dir)
+
+
+# Reference SQL (DuckDB over the raw tables) for the final tables once all input is in.
+STREAM_STATUS_UPSERTS_SQL = MERGE_STATUS_UPDATES_SQL
+INCREMENTAL_ITEM_LOAD_SQL = LATEST_ITEM_VERSIONS_SQL
