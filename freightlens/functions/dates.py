@@ -26,15 +26,21 @@ def raw_date_is_valid(c: str | Column) -> Column:
 
 
 def parse_raw_date(c: str | Column) -> Column:
-    """Parse one raw date column leniently: malformed or null text gives null."""
-    text = _col(c)
-    parts = F.split(text, "[/ :]")
-
-    def part(i: int) -> Column:
-        return parts.getItem(i).try_cast("int")
+    """Parse one raw date column leniently: malformed or null text gives null.
 
-    stamp = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0))
-    return F.when(text.rlike(RAW_DATE_PATTERN), stamp)
+    The pattern check comes first; the five numbers are then cut out with
+    ``substring_index`` (no second regular expression) and assembled with
+    ``try_make_timestamp_ntz``, which rejects impossible days, hours and minutes.
+    """
+    text = _col(c)
+    month = F.substring_index(text, "/", 1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    clock = F.substring_index(text, " ", -1)
+    hour = F.substring_index(clock, ":", 1)
+    minute = F.substring_index(clock, ":", -1)
+    parts = [p.try_cast("int") for p in (year, month, day, hour, minute)]
+    return F.when(text.rlike(RAW_DATE_PATTERN), F.try_make_timestamp_ntz(*parts, F.lit(0)))
 
 
 def with_timestamps(df: DataFrame, strict: bool = False) -> DataFrame:
