@@ -81,9 +81,6 @@ FUEL_HEADERS: dict[str, str] = {
 SHIPMENT_ENCODING = "ISO-8859-1"
 FUEL_ENCODING = "UTF-8"
 
-# One field after a leading comma: a double-quoted field (doubled quotes inside)
-# that ends at a comma or the line end, or else any run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
@@ -99,16 +96,28 @@ def decode_line(line: Column, encoding: str) -> Column:
     return F.decode(line, encoding)
 
 
-def split_fields(text: Column) -> Column:
-    """CSV fields of one line: split at commas outside double quotes, then unquoted."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+# A comma outside double quotes: an even number of quotes follows it (possessive
+# quantifiers keep the look-ahead linear in the rest of the line).
+SEPARATOR_PATTERN = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A whole field wrapped in double quotes, between separators (marked as \u0001).
+QUOTED_FIELD_PATTERN = '(^|\u0001)"((?:[^"]|"")*)"(?=\u0001|$)'
+MARK = "\u0001"
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(raw, unquote)
+def field_values(text: Column) -> Column:
+    """CSV field values of one line: split at commas outside double quotes, unquoted.
+
+    A line without quotes is split directly. Otherwise its separating commas are
+    marked, surrounding quotes are removed and doubled quotes halved, and the line is
+    split at the marks. Only native string functions are used, so the step compiles
+    into generated code. (Doubled quotes are halved anywhere on a quoted line; a
+    bare ``""`` inside an unquoted field is malformed CSV in any case.)
+    """
+    plain = F.split(text, ",", -1)
+    marked = F.regexp_replace(text, SEPARATOR_PATTERN, MARK)
+    unwrapped = F.regexp_replace(marked, QUOTED_FIELD_PATTERN, "$1$2")
+    quoted = F.split(F.replace(unwrapped, F.lit('""'), F.lit('"')), MARK, -1)
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
 
 
 def _is_number(field: Column, dtype: T.DataType) -> Column:
@@ -118,16 +127,17 @@ def _is_number(field: Column, dtype: T.DataType) -> Column:
     return field.rlike(INTEGER_PATTERN) & field.try_cast(dtype.simpleString()).isNotNull()
 
 
-def _header_positions(headers: DataFrame, header_map: Mapping[str, str]) -> DataFrame:
-    """Per file: the header's field count and each target column's 0-based position."""
+def _header_positions(headers: DataFrame, targets: list[str], header_map: Mapping[str, str]) -> DataFrame:
+    """Per file: the header's field count and each target column's 0-based field index.
+
+    ``_pos_<column>`` is -1 where the header lacks the column.
+    """
+    by_column = {col: src for src, col in header_map.items()}
     names = F.col("_header")
     return headers.select(
         "file_name",
         F.size(names).alias("_header_size"),
-        *[
-            (F.array_position(names, F.lit(src)) - 1).cast("int").alias(f"_pos_{col}")
-            for src, col in header_map.items()
-        ],
+        *[(F.array_position(names, F.lit(by_column[c])) - 1).cast("int").alias(f"_pos_{c}") for c in targets],
     )
 
 
@@ -143,49 +153,56 @@ def parse_extract_lines(
 
     Columns: ``source_file``, ``line_no``, ``reason`` (null when accepted),
     ``line_text`` and the typed target columns (null on rejected lines).
+
+    Each line is split once; after the join with its file's header positions, each
+    target column's text is cut out once into its own column, and the checks and
+    casts read those columns. Every step is a plain column expression, so the whole
+    line pipeline compiles into generated code. The join keeps every data line (a
+    line whose file has no header is a field-count rejection), and keeping it an
+    outer join leaves the accept/reject filter above the join instead of copying the
+    checks into the join condition.
     """
     mine = lines.where(F.col("file_name").startswith(prefix)).select(
         "file_name", "line_no", decode_line(F.col("line"), encoding).alias("_text")
     )
-    headers = mine.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("_text")).alias("_header"))
-    positions = checked_broadcast(_header_positions(headers, header_map), max_broadcast_files)
-    data = mine.where(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("_text")))
-    joined = data.join(positions, "file_name", "inner")
-
+    targets = [c for c, _ in fields if c in set(header_map.values())]
     types = dict(fields)
-    target = [c for c, _ in fields if c in set(header_map.values())]
+    headers = mine.where(F.col("line_no") == 1).select("file_name", field_values(F.col("_text")).alias("_header"))
+    positions = checked_broadcast(_header_positions(headers, targets, header_map), max_broadcast_files)
+    data = mine.where(F.col("line_no") > 1).withColumn("_fields", field_values(F.col("_text")))
+    joined = data.join(positions, "file_name", "left")
 
-    def field_of(col: str) -> Column:
-        pos = F.col(f"_pos_{col}")
+    def cut(c: str) -> Column:
+        pos = F.col(f"_pos_{c}")
         return F.when(pos >= 0, F.get(F.col("_fields"), pos))
 
-    raw = {c: field_of(c) for c in target}
-    present = {c: raw[c].isNotNull() & (raw[c] != "") for c in target}
-    numeric = [c for c in target if not isinstance(types[c], T.StringType)]
-    bad = [present[c] & ~_is_number(raw[c], types[c]) for c in numeric]
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
+    cells = joined.select(
+        F.col("file_name").alias("source_file"),
+        "line_no",
+        F.col("_text").alias("line_text"),
+        (F.array_join("_fields", "") == "").alias("_empty"),
+        F.coalesce(F.size("_fields") != F.col("_header_size"), F.lit(True)).alias("_short"),
+        *[cut(c).alias(f"_v_{c}") for c in targets],
+    )
 
-    empty = F.forall(F.col("_fields"), lambda f: f == "")
+    raw = {c: F.col(f"_v_{c}") for c in targets}
+    present = {c: F.coalesce(raw[c] != "", F.lit(False)) for c in targets}
+    any_bad = F.lit(False)
+    for c in targets:
+        if not isinstance(types[c], T.StringType):
+            any_bad = any_bad | (present[c] & ~_is_number(raw[c], types[c]))
     reason = (
-        F.when(empty, F.lit(EMPTY_RECORD))
-        .when(F.size("_fields") != F.col("_header_size"), F.lit(FIELD_COUNT))
+        F.when(F.col("_empty"), F.lit(EMPTY_RECORD))
+        .when(F.col("_short"), F.lit(FIELD_COUNT))
         .when(any_bad, F.lit(BAD_VALUE))
     )
 
     def typed(c: str) -> Column:
-        value = F.when(present[c], raw[c]) if not isinstance(types[c], T.StringType) else F.when(raw[c] != "", raw[c])
-        return value.try_cast(types[c]).alias(c) if not isinstance(types[c], T.StringType) else value.alias(c)
+        if isinstance(types[c], T.StringType):
+            return F.when(present[c], raw[c]).alias(c)
+        return F.when(present[c], raw[c].try_cast(types[c])).alias(c)
 
-    with_reason = joined.select(
-        F.col("file_name").alias("source_file"),
-        "line_no",
-        reason.alias("reason"),
-        F.col("_text").alias("line_text"),
-        *[typed(c) for c in target],
-    )
-    return with_reason
+    return cells.select("source_file", "line_no", reason.alias("reason"), "line_text", *[typed(c) for c in targets])
 
 
 def _accepted(parsed: DataFrame, fields: tuple[tuple[str, T.DataType], ...]) -> DataFrame:
