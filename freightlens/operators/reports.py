@@ -459,3 +459,75 @@ SELECT department,
        {mean_half_up("sales")} AS avg_sales
 FROM shipment_lines GROUP BY department
 """
+
+
+def late_rate_by_segment(s: DataFrame) -> DataFrame:
+    """Per market and customer segment: rows, late rows and late share.
+
+    A two-key grouping; the hot reseller account sits inside one segment and is
+    absorbed by the map-side partial counts.
+    """
+    g = s.groupBy("market", "customer_segment").agg(_rows().alias("shipment_count"), _late().alias("late_count"))
+    return g.select(
+        "market",
+        "customer_segment",
+        "shipment_count",
+        "late_count",
+        half_up_pct("late_count", "shipment_count").alias("late_pct"),
+    ).orderBy(F.col("market").asc_nulls_last(), F.col("customer_segment").asc_nulls_last())
+
+
+LATE_RATE_BY_SEGMENT_SQL = f"""
+SELECT market, customer_segment,
+       count(*) AS shipment_count,
+       {LATE} AS late_count,
+       {pct_half_up(LATE, "count(*)")} AS late_pct
+FROM shipment_lines
+GROUP BY market, customer_segment
+ORDER BY market ASC NULLS LAST, customer_segment ASC NULLS LAST
+"""
+
+
+def fuel_trend_by_year(f: DataFrame) -> DataFrame:
+    """Per model year and vehicle class: vehicles, mean combined consumption and CO2."""
+    g = f.groupBy("model_year", "vehicle_class").agg(
+        _rows().alias("vehicle_count"), *mean_parts("fuel_comb", "comb"), *mean_parts("co2", "co2")
+    )
+    return g.select(
+        "model_year",
+        "vehicle_class",
+        "vehicle_count",
+        rounded_mean("comb").alias("avg_fuel_comb"),
+        rounded_mean("co2").alias("avg_co2"),
+    ).orderBy(F.col("model_year").asc_nulls_last(), F.col("vehicle_class").asc_nulls_last())
+
+
+FUEL_TREND_BY_YEAR_SQL = f"""
+SELECT model_year, vehicle_class,
+       count(*) AS vehicle_count,
+       {mean_half_up("fuel_comb")} AS avg_fuel_comb,
+       {mean_half_up("co2")} AS avg_co2
+FROM fuel_ratings
+GROUP BY model_year, vehicle_class
+ORDER BY model_year ASC NULLS LAST, vehicle_class ASC NULLS LAST
+"""
+
+
+def delay_days_by_mode(s: DataFrame) -> DataFrame:
+    """Histogram of delay days (real minus scheduled) per shipping mode.
+
+    One row per mode and delay-day value (null when either day count is missing),
+    with the rows having it. Independent of the late flag.
+    """
+    g = s.groupBy("shipping_mode", (F.col("real_days") - F.col("scheduled_days")).alias("delay_days")).agg(
+        _rows().alias("shipment_count")
+    )
+    return g.orderBy(F.col("shipping_mode").asc_nulls_last(), F.col("delay_days").asc_nulls_last())
+
+
+DELAY_DAYS_BY_MODE_SQL = """
+SELECT shipping_mode, real_days - scheduled_days AS delay_days, count(*) AS shipment_count
+FROM shipment_lines
+GROUP BY 1, 2
+ORDER BY shipping_mode ASC NULLS LAST, delay_days ASC NULLS LAST
+"""

@@ -94,6 +94,18 @@ def sales_by_department(spark, folder):
     return reports.sales_by_department(shipments(spark, folder))
 
 
+def late_rate_by_segment(spark, folder):
+    return reports.late_rate_by_segment(shipments(spark, folder))
+
+
+def fuel_trend_by_year(spark, folder):
+    return reports.fuel_trend_by_year(fuel(spark, folder))
+
+
+def delay_days_by_mode(spark, folder):
+    return reports.delay_days_by_mode(shipments(spark, folder))
+
+
 def region_counts(spark, folder):
     return reports.region_counts(shipments(spark, folder))
 

@@ -146,3 +146,18 @@ def test_folder_of_files_reads_as_lines(spark, tmp_path):
 
 def test_data_root_is_named_by_environment():
     assert os.path.isdir(folder("sf0.001"))
+
+
+def test_csv_folder_readers_bind_by_header(spark, tmp_path):
+    # Made-up CSV files: the second file orders its columns differently.
+    ship = tmp_path / "ship"
+    ship.mkdir()
+    (ship / "a.csv").write_bytes("Order Id,Order City,Sales\n1,São,2.5\n".encode("latin-1"))
+    (ship / "b.csv").write_bytes("Sales,Order Id,Order City\n4.0,2,Lima\n".encode("latin-1"))
+    got = sorted((r.order_id, r.order_city, r.sales) for r in extracts.read_shipments_csv(spark, str(ship)).collect())
+    assert got == [(1, "São", 2.5), (2, "Lima", 4.0)]
+    fuel = tmp_path / "fuel"
+    fuel.mkdir()
+    (fuel / "f.csv").write_bytes("MAKE,CO2EMISSIONS,FUELCONSUMPTION_COMB\nACME,210,9.1\n".encode("utf-8"))
+    row = extracts.read_fuel_csv(spark, str(fuel)).first()
+    assert (row.make, row.co2, row.fuel_comb) == ("ACME", 210, 9.1)

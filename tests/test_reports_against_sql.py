@@ -24,6 +24,9 @@ CASES = {
     "sales_by_mode": (tq.sales_by_mode, reports.SALES_BY_MODE_SQL, False),
     "sales_by_department": (tq.sales_by_department, reports.SALES_BY_DEPARTMENT_SQL, False),
     "region_counts": (tq.region_counts, reports.REGION_COUNTS_SQL, True),
+    "late_rate_by_segment": (tq.late_rate_by_segment, reports.LATE_RATE_BY_SEGMENT_SQL, True),
+    "fuel_trend_by_year": (tq.fuel_trend_by_year, reports.FUEL_TREND_BY_YEAR_SQL, True),
+    "delay_days_by_mode": (tq.delay_days_by_mode, reports.DELAY_DAYS_BY_MODE_SQL, True),
     "shipment_counts": (tq.shipment_counts, reports.SHIPMENT_COUNTS_SQL, True),
     "warehouse_table": (tq.warehouse_table, reports.WAREHOUSE_TABLE_SQL, False),
     "warehouse_table_compact": (tq.warehouse_table_compact, reports.WAREHOUSE_TABLE_COMPACT_SQL, False),
