@@ -116,5 +116,5 @@ def _malformed_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB over the raw tables): every present but malformed raw date.
+# DuckDB SQL over the raw tables: every present but malformed raw date.
 VALIDATE_SHIPMENT_DATES_SQL = _malformed_sql()

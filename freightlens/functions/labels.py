@@ -68,7 +68,7 @@ def tracking_status_labels(s: DataFrame) -> DataFrame:
     return s.select("order_item_id", "delivery_status", tracking_status().alias("tracking_status"))
 
 
-# Reference SQL (DuckDB over the raw tables) for the two label queries.
+# DuckDB SQL over the raw tables for the two label queries.
 DELAY_FLAGS_SQL = """
 SELECT order_item_id, late_risk,
        CASE WHEN late_risk = 1 THEN 'delayed' ELSE 'not_delayed' END AS delay_flag,

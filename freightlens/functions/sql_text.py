@@ -1,6 +1,6 @@
 """DuckDB expression text with the same exact rounding as :mod:`freightlens.functions.measures`.
 
-The reference SQL kept beside each report is written for DuckDB over the raw tables,
+The DuckDB SQL kept beside each report is written for DuckDB over the raw tables,
 so tests can check the Spark plan against an independent engine. These builders keep
 that SQL short: exact sums are taken in micro-units as ``HUGEINT`` and every rounded
 quotient uses integer floor division, so both engines agree at half-way values.

@@ -48,7 +48,7 @@ def with_department_average(s: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -
     return joined.select("order_item_id", "department", "sales", "shipping_mode", "late_risk", "dept_avg_sales")
 
 
-# Reference SQL (DuckDB over the raw tables): each row with its department's mean sales.
+# DuckDB SQL over the raw tables: each row with its department's mean sales.
 WITH_DEPARTMENT_AVERAGE_SQL = f"""
 SELECT s.order_item_id, s.department, s.sales, s.shipping_mode, s.late_risk, a.dept_avg_sales
 FROM shipment_lines s

@@ -67,5 +67,5 @@ def _profile_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB over the raw tables): nulls and rule breaks per column.
+# DuckDB SQL over the raw tables: nulls and rule breaks per column.
 SHIPMENT_QUALITY_PROFILE_SQL = _profile_sql()

@@ -81,7 +81,7 @@ def expand_mode_keys(s: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the row transforms above.
+# DuckDB SQL over the raw tables for the row transforms above.
 SHIPMENT_OVERVIEW_SQL = """
 SELECT order_id, delivery_status, late_risk, shipping_mode, department, order_region, sales
 FROM shipment_lines

@@ -67,7 +67,7 @@ def merge_status_updates(s: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_changes(latest_item_versions(s), latest_changes(updates))
 
 
-# Reference SQL (DuckDB over the raw tables) for the queries above.
+# DuckDB SQL over the raw tables for the queries above.
 DEDUPE_SHIPMENT_LINES_SQL = """
 SELECT DISTINCT * FROM shipment_lines
 """

@@ -321,7 +321,7 @@ def _model_sql() -> dict[str, str]:
 
 _MODEL_SQL = _model_sql()
 
-# Reference SQL (DuckDB over the raw tables) for the model's deterministic steps.
+# DuckDB SQL over the raw tables for the model's deterministic steps.
 MODEL_INPUTS_SQL = _MODEL_SQL["inputs"]
 INDEX_CATEGORIES_SQL = _MODEL_SQL["index"]
 ASSEMBLE_FEATURES_SQL = _MODEL_SQL["features"]

@@ -169,7 +169,7 @@ def _curated_sql() -> dict[str, str]:
 
 _CURATED = _curated_sql()
 
-# Reference SQL (DuckDB over the raw tables) for the curated tables and the ETL jobs.
+# DuckDB SQL over the raw tables for the curated tables and the ETL jobs.
 CURATED_SHIPMENTS_SQL = _CURATED["shipments"]
 CURATED_SHIPMENTS_COMPACT_SQL = _CURATED["shipments_compact"]
 TRACKING_TABLE_SQL = _CURATED["tracking"]

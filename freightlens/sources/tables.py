@@ -188,7 +188,7 @@ def working_set(df: DataFrame, columns: Iterable[str], partitions: int | None =
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# Reference SQL (DuckDB over the raw tables): row and column counts of both inputs.
+# DuckDB SQL over the raw tables: row and column counts of both inputs.
 TABLE_PROFILE_SQL = """
 SELECT 'shipment_lines' AS table_name, count(*) AS row_count, 28 AS column_count FROM shipment_lines
 UNION ALL

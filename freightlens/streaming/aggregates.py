@@ -79,6 +79,6 @@ def _delivery_counts_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB over the raw tables) for the final results once all input is in.
+# DuckDB SQL over the raw tables for the final results once all input is in.
 STREAM_DELIVERY_COUNTS_SQL = _delivery_counts_sql()
 STREAM_MONTHLY_TREND_SQL = MONTHLY_TREND_SQL

@@ -63,6 +63,6 @@ def compact_log(df: DataFrame, snapshot_dir: str) -> None:
     write_table(df, snapshot_dir)
 
 
-# Reference SQL (DuckDB over the raw tables) for the final tables once all input is in.
+# DuckDB SQL over the raw tables for the final tables once all input is in.
 STREAM_STATUS_UPSERTS_SQL = MERGE_STATUS_UPDATES_SQL
 INCREMENTAL_ITEM_LOAD_SQL = LATEST_ITEM_VERSIONS_SQL

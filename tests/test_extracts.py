@@ -32,7 +32,7 @@ def _typed(text: str, dtype: T.DataType):
     return float(text) if isinstance(dtype, T.DoubleType) else int(text)
 
 
-def reference_parse(lines, prefix, encoding, header_map, fields):
+def csv_module_parse(lines, prefix, encoding, header_map, fields):
     """Accepted rows and rejected rows of one extract kind, computed line by line."""
     files: dict[str, dict[int, bytes]] = {}
     for r in lines:
@@ -75,13 +75,13 @@ def reference_parse(lines, prefix, encoding, header_map, fields):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_shipment_and_fuel_ingest_match_reference(spark, scale):
+def test_shipment_and_fuel_ingest_match_csv_module(spark, scale):
     path = folder(scale)
     lines = tq.extract_lines(spark, path).collect()
-    ship_ok, ship_bad = reference_parse(
+    ship_ok, ship_bad = csv_module_parse(
         lines, "shipments/", "iso-8859-1", extracts.SHIPMENT_HEADERS, extracts.SHIPMENT_EXTRACT_FIELDS
     )
-    fuel_ok, fuel_bad = reference_parse(
+    fuel_ok, fuel_bad = csv_module_parse(
         lines, "fuel/", "utf-8", extracts.FUEL_HEADERS, tuple((c, t) for c, t in extracts.FUEL_FIELDS)
     )
     assert_same_rows(tq.ingest_shipment_extracts(spark, path).collect(), ship_ok, ordered=False)

@@ -1,4 +1,4 @@
-"""Every report with reference SQL agrees with DuckDB over the same tables."""
+"""Every report with DuckDB SQL agrees with DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from conftest import assert_same_rows, duck_for, folder
 from freightlens.operators import rankings, reports
 from freightlens.plans import table_queries as tq
 
-# Query function, reference SQL, and whether row order is part of the result.
+# Query function, DuckDB SQL, and whether row order is part of the result.
 CASES = {
     "delivery_performance": (tq.delivery_performance, reports.DELIVERY_PERFORMANCE_SQL, True),
     "department_utilization": (tq.department_utilization, reports.DEPARTMENT_UTILIZATION_SQL, True),

@@ -12,7 +12,7 @@ from freightlens.plans import table_queries as tq
 from freightlens.sources import tables
 from freightlens.streaming import aggregates, upserts
 
-# Query function, reference SQL, and whether row order is part of the result.
+# Query function, DuckDB SQL, and whether row order is part of the result.
 CASES = {
     "shipment_overview": (tq.shipment_overview, rows.SHIPMENT_OVERVIEW_SQL),
     "late_shipments": (tq.late_shipments, rows.LATE_SHIPMENTS_SQL),
