@@ -25,12 +25,15 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
 
     The table is computed once and kept (memory and disk, so a lost block is rebuilt
     from lineage); its count is the size check. Above the bound the table is returned
-    unhinted, so the planner shuffles both sides instead.
+    unhinted and not kept, so the planner shuffles both sides instead. A kept table
+    holds at most ``max_rows`` rows; callers that run many plans (such as streaming
+    micro-batches) release it with ``unpersist()`` on the returned frame.
     """
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= max_rows:
         return F.broadcast(kept)
-    return kept
+    kept.unpersist()
+    return small
 
 
 def attach_group_stat(df: DataFrame, stat: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -253,6 +253,19 @@ class DelayModelRun:
         self.features.unpersist()
 
 
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """Rebalance a table that has fewer partitions than the cluster has task slots.
+
+    The fit scans the persisted features once per iteration, so every slot should
+    hold a share. A large table already has enough partitions and is left as it is
+    (no shuffle); only a small one is spread round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def run_delay_model(s: DataFrame, weighted: bool = False, max_iter: int | None = None) -> DelayModelRun:
     """Prepare inputs, index categories, assemble, split by order, fit and score.
 
@@ -267,7 +280,7 @@ def run_delay_model(s: DataFrame, weighted: bool = False, max_iter: int | None =
     if weighted:
         weight = not_late_weight(inputs)
         inputs = with_class_weights(inputs, weight)
-    features = featurize(inputs, indexer).persist(StorageLevel.MEMORY_AND_DISK)
+    features = spread_for_iterations(featurize(inputs, indexer)).persist(StorageLevel.MEMORY_AND_DISK)
     iterations = max_iter if max_iter is not None else (50 if weighted else 20)
     model = fit_delay_model(features.where(F.col("split") == "train"), weighted=weighted, max_iter=iterations)
     predictions = predict_delay(model, features.where(F.col("split") == "test"))

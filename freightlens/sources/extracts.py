@@ -141,6 +141,29 @@ def _header_positions(headers: DataFrame, targets: list[str], header_map: Mappin
     )
 
 
+def _decoded(lines: DataFrame, prefix: str, encoding: str) -> DataFrame:
+    return lines.where(F.col("file_name").startswith(prefix)).select(
+        "file_name", "line_no", decode_line(F.col("line"), encoding).alias("_text")
+    )
+
+
+def _targets(header_map: Mapping[str, str], fields: tuple[tuple[str, T.DataType], ...]) -> list[str]:
+    return [c for c, _ in fields if c in set(header_map.values())]
+
+
+def file_headers(
+    lines: DataFrame,
+    prefix: str,
+    encoding: str,
+    header_map: Mapping[str, str],
+    fields: tuple[tuple[str, T.DataType], ...],
+) -> DataFrame:
+    """Per file under ``prefix``: its header's field count and each column's position."""
+    headers = _decoded(lines, prefix, encoding).where(F.col("line_no") == 1)
+    named = headers.select("file_name", field_values(F.col("_text")).alias("_header"))
+    return _header_positions(named, _targets(header_map, fields), header_map)
+
+
 def parse_extract_lines(
     lines: DataFrame,
     prefix: str,
@@ -148,6 +171,7 @@ def parse_extract_lines(
     header_map: Mapping[str, str],
     fields: tuple[tuple[str, T.DataType], ...],
     max_broadcast_files: int = BROADCAST_ROW_LIMIT,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Every data line of the files under ``prefix``, typed, with a rejection reason.
 
@@ -160,15 +184,14 @@ def parse_extract_lines(
     line pipeline compiles into generated code. The join keeps every data line (a
     line whose file has no header is a field-count rejection), and keeping it an
     outer join leaves the accept/reject filter above the join instead of copying the
-    checks into the join condition.
+    checks into the join condition. ``positions`` may be given (from
+    :func:`file_headers`) by a caller that manages its lifetime.
     """
-    mine = lines.where(F.col("file_name").startswith(prefix)).select(
-        "file_name", "line_no", decode_line(F.col("line"), encoding).alias("_text")
-    )
-    targets = [c for c, _ in fields if c in set(header_map.values())]
+    mine = _decoded(lines, prefix, encoding)
+    targets = _targets(header_map, fields)
     types = dict(fields)
-    headers = mine.where(F.col("line_no") == 1).select("file_name", field_values(F.col("_text")).alias("_header"))
-    positions = checked_broadcast(_header_positions(headers, targets, header_map), max_broadcast_files)
+    if positions is None:
+        positions = checked_broadcast(file_headers(lines, prefix, encoding, header_map, fields), max_broadcast_files)
     data = mine.where(F.col("line_no") > 1).withColumn("_fields", field_values(F.col("_text")))
     joined = data.join(positions, "file_name", "left")
 
@@ -218,14 +241,18 @@ def _rejected(parsed: DataFrame) -> DataFrame:
 SHIPMENT_EXTRACT_FIELDS = tuple((c, t) for c, t in SHIPMENT_FIELDS if c != "extract_ts")
 
 
-def parse_shipment_extracts(lines: DataFrame) -> DataFrame:
+SHIPMENT_FORMAT = ("shipments/", SHIPMENT_ENCODING, SHIPMENT_HEADERS, SHIPMENT_EXTRACT_FIELDS)
+FUEL_FORMAT = ("fuel/", FUEL_ENCODING, FUEL_HEADERS, FUEL_FIELDS)
+
+
+def parse_shipment_extracts(lines: DataFrame, positions: DataFrame | None = None) -> DataFrame:
     """Shipment extract data lines (ISO-8859-1, under ``shipments/``), typed, with reasons."""
-    return parse_extract_lines(lines, "shipments/", SHIPMENT_ENCODING, SHIPMENT_HEADERS, SHIPMENT_EXTRACT_FIELDS)
+    return parse_extract_lines(lines, *SHIPMENT_FORMAT, positions=positions)
 
 
 def parse_fuel_extracts(lines: DataFrame) -> DataFrame:
     """Fuel extract data lines (UTF-8, under ``fuel/``), typed, with reasons."""
-    return parse_extract_lines(lines, "fuel/", FUEL_ENCODING, FUEL_HEADERS, FUEL_FIELDS)
+    return parse_extract_lines(lines, *FUEL_FORMAT)
 
 
 def ingest_shipment_extracts(lines: DataFrame) -> DataFrame:
