@@ -72,12 +72,27 @@ def index_categories(inputs: DataFrame, columns: tuple[str, ...] = CATEGORY_FEAT
     )
 
 
+# Most category values the indexer may carry to the driver; the model's categories are
+# low-cardinality by design, so a larger table means a wrong column was chosen.
+MAX_CATEGORY_VALUES = 1_000_000
+
+
+class TooManyCategoriesError(ValueError):
+    """Raised when the category columns hold more distinct values than an indexer may keep."""
+
+
 def category_indexer(index_table: DataFrame, columns: tuple[str, ...] = CATEGORY_FEATURES) -> StringIndexerModel:
     """A fitted ``StringIndexerModel`` whose label order is the index table's.
 
-    A value never seen, or null, maps to one past the last index of its column.
+    A value never seen, or null, maps to one past the last index of its column. The
+    labels travel to the driver (as they do for any fitted indexer), so their number
+    is checked against :data:`MAX_CATEGORY_VALUES` first.
     """
-    rows = index_table.select("column_name", "category", "category_index").collect()
+    rows = (
+        index_table.select("column_name", "category", "category_index").limit(MAX_CATEGORY_VALUES + 1).collect()
+    )
+    if len(rows) > MAX_CATEGORY_VALUES:
+        raise TooManyCategoriesError(f"more than {MAX_CATEGORY_VALUES} category values to index")
     labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
     for r in rows:
         labels[r["column_name"]].append((r["category_index"], r["category"]))
