@@ -58,11 +58,11 @@ def delivery_performance(s: DataFrame) -> DataFrame:
         *mean_parts("scheduled_days", "sched"),
         exact_sum("sales").alias("_sales"),
     )
-    total = F.sum("order_count").over(Window.partitionBy())
-    return g.select(
+    with_total = g.withColumn("_total", F.sum("order_count").over(Window.partitionBy()))
+    return with_total.select(
         "delivery_status",
         "order_count",
-        half_up_pct(F.col("order_count"), total).alias("order_pct"),
+        half_up_pct(F.col("order_count"), F.col("_total")).alias("order_pct"),
         rounded_mean("real").alias("avg_real_days"),
         rounded_mean("sched").alias("avg_scheduled_days"),
         half_up_round(F.col("_sales")).alias("total_sales"),
