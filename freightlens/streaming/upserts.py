@@ -4,13 +4,21 @@ Each micro-batch is reduced to one row per item (its newest change, or its newes
 export) and appended to a change log in its own batch folder. The current table is
 the log folded by key with the same ``max``-by-order rule, so applying a batch twice,
 out of order, or after a restart gives the same table: the rule is idempotent and
-order-free. Folding is a keyed aggregation with map-side combine, and the log can be
-compacted into a snapshot at any time with :func:`compact_log`.
+order-free. Folding is a keyed aggregation with map-side combine.
+
+So that reads do not fold an ever-growing log, :func:`compact_log` folds the newest
+snapshot together with the batches logged after it into a new snapshot folder
+(``upto=<last batch id>``); readers then fold only that snapshot and the newer
+batches. Snapshots are never rewritten in place, so a reader never sees a partial one,
+and a compaction that fails simply leaves the previous snapshot in charge.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.versions import (
     LATEST_ITEM_VERSIONS_SQL,
@@ -33,19 +41,80 @@ def log_batches(stream: DataFrame, reduce, log_dir: str, checkpoint: str, availa
     return run_until_caught_up(stream, handle, checkpoint, available_now=available_now)
 
 
+SNAPSHOT_KEY = "upto"
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All logged rows, without the batch column."""
     return spark.read.parquet(log_dir).drop(BATCH_COLUMN)
 
 
+def folder_ids(spark: SparkSession, root: str, key: str) -> list[int]:
+    """The ids of the ``<key>=<id>`` folders under ``root`` that hold a finished write."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(f"{key}=") and fs.exists(done):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def fold_log(
+    spark: SparkSession,
+    log_dir: str,
+    fold: Callable[[DataFrame], DataFrame],
+    snapshot_root: str | None = None,
+    upto: int | None = None,
+) -> DataFrame:
+    """The log folded by ``fold``: the newest snapshot plus the batches after it.
+
+    With ``upto``, only batches up to that id are taken. The batch filter is on the
+    partition column, so older batch folders are pruned, not read.
+    """
+    snaps = folder_ids(spark, snapshot_root, SNAPSHOT_KEY) if snapshot_root else []
+    if upto is not None:
+        snaps = [i for i in snaps if i <= upto]
+    logged = spark.read.parquet(log_dir)
+    if upto is not None:
+        logged = logged.where(F.col(BATCH_COLUMN) <= upto)
+    if not snaps:
+        return fold(logged.drop(BATCH_COLUMN))
+    newest = snaps[-1]
+    snapshot = spark.read.parquet(f"{snapshot_root.rstrip('/')}/{SNAPSHOT_KEY}={newest}")
+    newer = logged.where(F.col(BATCH_COLUMN) > newest).drop(BATCH_COLUMN)
+    return fold(snapshot.unionByName(newer.select(*snapshot.columns)))
+
+
+def compact_log(
+    spark: SparkSession, log_dir: str, snapshot_root: str, fold: Callable[[DataFrame], DataFrame]
+) -> str | None:
+    """Write the folded log up to its last finished batch as a new snapshot; return its path."""
+    batches = folder_ids(spark, log_dir, BATCH_COLUMN)
+    if not batches:
+        return None
+    last = batches[-1]
+    path = f"{snapshot_root.rstrip('/')}/{SNAPSHOT_KEY}={last}"
+    if last not in folder_ids(spark, snapshot_root, SNAPSHOT_KEY):
+        write_table(fold_log(spark, log_dir, fold, snapshot_root, upto=last), path)
+    return path
+
+
 def stream_status_changes(stream: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True):
     """Log the newest change per item of every change-feed micro-batch."""
     return log_batches(stream, latest_changes, log_dir, checkpoint, available_now)
 
 
-def current_status(spark: SparkSession, items: DataFrame, log_dir: str) -> DataFrame:
+def current_status(
+    spark: SparkSession, items: DataFrame, log_dir: str, snapshot_root: str | None = None
+) -> DataFrame:
     """The current-item table after every logged change (greatest ``change_seq`` wins)."""
-    return apply_changes(items, latest_changes(read_log(spark, log_dir)))
+    return apply_changes(items, fold_log(spark, log_dir, latest_changes, snapshot_root))
 
 
 def stream_item_versions(stream: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True):
@@ -53,14 +122,16 @@ def stream_item_versions(stream: DataFrame, log_dir: str, checkpoint: str, avail
     return log_batches(stream, latest_item_versions, log_dir, checkpoint, available_now)
 
 
-def current_items(spark: SparkSession, log_dir: str, columns: list[str]) -> DataFrame:
-    """One row per item: its logged row with the greatest ``extract_ts``."""
-    return latest_by(read_log(spark, log_dir).select(*columns), "order_item_id", "extract_ts")
+def newest_versions(df: DataFrame) -> DataFrame:
+    """Fold rule of the item log: per item, the row with the greatest ``extract_ts``."""
+    return latest_by(df, "order_item_id", "extract_ts")
 
 
-def compact_log(df: DataFrame, snapshot_dir: str) -> None:
-    """Write a folded table as a snapshot (a new folder each time)."""
-    write_table(df, snapshot_dir)
+def current_items(
+    spark: SparkSession, log_dir: str, columns: list[str], snapshot_root: str | None = None
+) -> DataFrame:
+    """One row per item: its logged row with the greatest ``extract_ts``."""
+    return fold_log(spark, log_dir, newest_versions, snapshot_root).select(*columns)
 
 
 # DuckDB SQL over the raw tables for the final tables once all input is in.

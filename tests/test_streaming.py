@@ -178,3 +178,28 @@ def test_extract_landing_lands_every_line_once(spark, run_dir):
         extracts.shipment_quarantine(all_lines).collect(),
         ordered=False,
     )
+
+
+def test_compacted_log_reads_the_same(spark, run_dir):
+    path = folder("odd")
+    staged = split_into_files(tables.table_path(path, "shipment_lines"), str(run_dir / "source"), 4)
+    log, ckpt, snaps = str(run_dir / "log"), str(run_dir / "checkpoint"), str(run_dir / "snapshots")
+    columns = [c for c, _ in tables.SHIPMENT_FIELDS]
+
+    def run():
+        rows = stream_files(spark, str(run_dir / "source"), tables.SHIPMENT_SCHEMA, "*.parquet", 1)
+        upserts.stream_item_versions(rows, log, ckpt)
+
+    release(staged[:2])
+    run()
+    first = upserts.compact_log(spark, log, snaps, upserts.newest_versions)
+    assert first is not None and first.endswith("upto=1")
+    assert upserts.compact_log(spark, log, snaps, upserts.newest_versions) == first
+    release(staged[2:])
+    run()
+    expected = tq.latest_item_versions(spark, path).collect()
+    with_snapshot = upserts.current_items(spark, log, columns, snaps).collect()
+    assert_same_rows(with_snapshot, expected, ordered=False)
+    upserts.compact_log(spark, log, snaps, upserts.newest_versions)
+    assert upserts.folder_ids(spark, snaps, "upto") == [1, 3]
+    assert_same_rows(upserts.current_items(spark, log, columns, snaps).collect(), expected, ordered=False)
