@@ -68,3 +68,13 @@ def test_large_statistic_falls_back_to_a_shuffled_join(spark, s):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
+
+
+def test_extract_ingest_stays_in_the_jvm(spark):
+    from freightlens.sources import extracts
+
+    lines = tq.extract_lines(spark, folder("sf0.01"))
+    text = plan_text(extracts.ingest_shipment_extracts(lines))
+    assert "EvalPython" not in text and "PythonUDF" not in text
+    assert "StringStartsWith(file_name,shipments/)" in text
+    assert "BroadcastHashJoin" in text
