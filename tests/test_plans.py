@@ -78,3 +78,15 @@ def test_extract_ingest_stays_in_the_jvm(spark):
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "StringStartsWith(file_name,shipments/)" in text
     assert "BroadcastHashJoin" in text
+
+
+def test_keyed_picks_combine_map_side(s):
+    from freightlens.operators import versions
+
+    text = plan_text(versions.latest_item_versions(s))
+    assert "partial_max" in text
+
+
+def test_reports_combine_map_side(s):
+    text = plan_text(reports.department_utilization(s))
+    assert "partial_sum" in text and "partial_count" in text
