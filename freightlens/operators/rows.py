@@ -31,6 +31,11 @@ def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def project_shipments(s: DataFrame, columns: Sequence[str] = OVERVIEW_COLUMNS) -> DataFrame:
+    """Shipment rows projected to ``columns`` (the overview columns by default)."""
+    return project(s, columns)
+
+
 def shipment_overview(s: DataFrame) -> DataFrame:
     """Every shipment row projected to the overview columns."""
     return project(s, OVERVIEW_COLUMNS)

@@ -311,19 +311,21 @@ def _escape(text: str) -> str:
     return re.escape(text)
 
 
-def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed shipment rows from a folder of ISO-8859-1 shipment CSV files.
+def read_shipments_csv(spark: SparkSession, path: str, encoding: str = SHIPMENT_ENCODING) -> DataFrame:
+    """Typed shipment rows from a folder of shipment CSV files (ISO-8859-1 by default).
 
     Columns bind by header name in each file; rejected lines are left out (see
     :func:`shipment_quarantine` for them). The export time is not part of the files.
     """
     lines = read_extract_files(spark, path)
     prefixed = lines.withColumn("file_name", F.concat(F.lit("shipments/"), F.col("file_name")))
-    return ingest_shipment_extracts(prefixed).drop("source_file", "line_no")
+    parsed = parse_extract_lines(prefixed, "shipments/", encoding, SHIPMENT_HEADERS, SHIPMENT_EXTRACT_FIELDS)
+    return _accepted(parsed, SHIPMENT_EXTRACT_FIELDS).drop("source_file", "line_no")
 
 
-def read_fuel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed fuel rows from a folder of UTF-8 fuel CSV files, bound by header name."""
+def read_fuel_csv(spark: SparkSession, path: str, encoding: str = FUEL_ENCODING) -> DataFrame:
+    """Typed fuel rows from a folder of fuel CSV files (UTF-8 by default), bound by header name."""
     lines = read_extract_files(spark, path)
     prefixed = lines.withColumn("file_name", F.concat(F.lit("fuel/"), F.col("file_name")))
-    return ingest_fuel_extracts(prefixed).drop("source_file", "line_no")
+    parsed = parse_extract_lines(prefixed, "fuel/", encoding, FUEL_HEADERS, FUEL_FIELDS)
+    return _accepted(parsed, FUEL_FIELDS).drop("source_file", "line_no")

@@ -161,3 +161,12 @@ def test_csv_folder_readers_bind_by_header(spark, tmp_path):
     (fuel / "f.csv").write_bytes("MAKE,CO2EMISSIONS,FUELCONSUMPTION_COMB\nACME,210,9.1\n".encode("utf-8"))
     row = extracts.read_fuel_csv(spark, str(fuel)).first()
     assert (row.make, row.co2, row.fuel_comb) == ("ACME", 210, 9.1)
+
+
+def test_csv_reader_encoding_can_be_overridden(spark, tmp_path):
+    # Made-up file written as UTF-8 although shipment files default to ISO-8859-1.
+    ship = tmp_path / "utf8"
+    ship.mkdir()
+    (ship / "a.csv").write_bytes("Order Id,Order City\n1,São\n".encode("utf-8"))
+    assert extracts.read_shipments_csv(spark, str(ship), encoding="UTF-8").first().order_city == "São"
+    assert extracts.read_shipments_csv(spark, str(ship)).first().order_city == "SÃ£o"
