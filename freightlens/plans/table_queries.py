@@ -255,7 +255,7 @@ def curated_etl_job(spark, folder):
     return etl.run_etl(spark, shipments(spark, folder), run_folder(spark, "curated_etl"))
 
 
-# The five reports the container job delivers, by name.
+# The four shipment reports the container job delivers (the fifth is the fuel report), by name.
 APP_REPORTS = {
     "delivery_performance": reports.delivery_performance,
     "department_utilization": reports.department_utilization,
