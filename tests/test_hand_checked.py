@@ -97,3 +97,27 @@ def test_reports_do_not_depend_on_partitioning(spark):
     s = tq.shipments(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     for report in (reports.delivery_performance, reports.regional_report, reports.department_utilization):
         assert report(s).collect() == report(s.repartition(7)).collect()
+
+
+def test_every_report_handles_an_empty_table(spark, s):
+    from freightlens.operators import rankings, sketches, versions
+    from freightlens.plans import delay_model
+
+    from shipment_rows import fuel_frame
+
+    empty = s.limit(0)
+    no_fuel = fuel_frame(spark, []).limit(0)
+    grouped = [
+        reports.delays_by_mode, reports.delays_by_region, reports.regional_report, reports.monthly_trend,
+        reports.mode_stats, reports.department_average, reports.late_rate_by_mode, reports.sales_by_mode,
+        reports.sales_by_department, reports.region_counts, reports.warehouse_table, reports.late_rate_by_segment,
+        reports.delay_days_by_mode, rankings.top_modes_by_sales, rankings.top_departments_by_quantity,
+        rankings.top_regions_by_sales, rankings.first_regions, sketches.approx_customers_by_region,
+        sketches.approx_sales_percentiles_by_department, versions.latest_item_versions, versions.dedupe_rows,
+        joins.with_department_average, delay_model.model_inputs,
+    ]
+    for report in grouped:
+        assert report(empty).count() == 0, report.__name__
+    for report in (reports.fuel_by_class, reports.fuel_by_make, reports.fuel_trend_by_year, rankings.fuel_co2_points):
+        assert report(no_fuel).count() == 0, report.__name__
+    assert tuple(delay_model.class_balance(delay_model.model_inputs(empty)).first()) == (0, 0)
