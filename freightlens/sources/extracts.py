@@ -210,10 +210,10 @@ def parse_extract_lines(
 
     raw = {c: F.col(f"_v_{c}") for c in targets}
     present = {c: F.coalesce(raw[c] != "", F.lit(False)) for c in targets}
-    any_bad = F.lit(False)
-    for c in targets:
-        if not isinstance(types[c], T.StringType):
-            any_bad = any_bad | (present[c] & ~_is_number(raw[c], types[c]))
+    # One small flag per numeric column, gathered in an array: generated code keeps
+    # each flag in its own method instead of one deep expression.
+    flags = [present[c] & ~_is_number(raw[c], types[c]) for c in targets if not isinstance(types[c], T.StringType)]
+    any_bad = F.array_contains(F.array(*flags), True) if flags else F.lit(False)
     reason = (
         F.when(F.col("_empty"), F.lit(EMPTY_RECORD))
         .when(F.col("_short"), F.lit(FIELD_COUNT))
