@@ -23,6 +23,7 @@ from freightlens.functions.measures import (
     count_true,
     exact_sum,
     half_up_pct,
+    half_up_quotient,
     half_up_round,
     late_flag_set,
     mean_parts,
@@ -34,6 +35,7 @@ from freightlens.functions.sql_text import (
     mean_half_up,
     parse_raw_date_sql,
     pct_half_up,
+    ratio_half_up,
     sum_half_up,
 )
 
@@ -531,3 +533,69 @@ FROM shipment_lines
 GROUP BY 1, 2
 ORDER BY shipping_mode ASC NULLS LAST, delay_days ASC NULLS LAST
 """
+
+
+def late_rate_by_customer(s: DataFrame) -> DataFrame:
+    """Per customer: rows, late rows, late share and exact total sales.
+
+    One row per customer (null customer included), so the result grows with the
+    customer base; it is a hash aggregation whose map-side partials absorb the hot
+    reseller account, and it is left unsorted.
+    """
+    g = s.groupBy("customer_id").agg(
+        _rows().alias("shipment_count"), _late().alias("late_count"), exact_sum("sales").alias("_sales")
+    )
+    return g.select(
+        "customer_id",
+        "shipment_count",
+        "late_count",
+        half_up_pct("late_count", "shipment_count").alias("late_pct"),
+        half_up_round(F.col("_sales")).alias("total_sales"),
+    )
+
+
+LATE_RATE_BY_CUSTOMER_SQL = f"""
+SELECT customer_id,
+       count(*) AS shipment_count,
+       {LATE} AS late_count,
+       {pct_half_up(LATE, "count(*)")} AS late_pct,
+       {sum_half_up("sales")} AS total_sales
+FROM shipment_lines
+GROUP BY customer_id
+"""
+
+
+def order_to_ship_hours_by_mode(s: DataFrame) -> DataFrame:
+    """Per shipping mode: rows with both times parsable and the mean hours from order to shipping.
+
+    The mean is exact over whole seconds and rounded half up to 2 places. Times have
+    no zone, so the difference never depends on a session time zone.
+    """
+    timed = s.select(
+        "shipping_mode",
+        F.timestamp_diff("SECOND", parse_raw_date("order_date_raw"), parse_raw_date("ship_date_raw")).alias(
+            "_seconds"
+        ),
+    ).where(F.col("_seconds").isNotNull())
+    g = timed.groupBy("shipping_mode").agg(_rows().alias("timed_count"), F.sum("_seconds").alias("_seconds_sum"))
+    return g.select(
+        "shipping_mode",
+        "timed_count",
+        half_up_quotient(F.col("_seconds_sum"), F.col("timed_count") * 3600).alias("avg_hours"),
+    ).orderBy(F.col("shipping_mode").asc_nulls_last())
+
+
+ORDER_TO_SHIP_HOURS_BY_MODE_SQL = f"""
+WITH timed AS (
+  SELECT shipping_mode,
+         epoch({parse_raw_date_sql("ship_date_raw")}) - epoch({parse_raw_date_sql("order_date_raw")}) AS seconds
+  FROM shipment_lines
+)
+SELECT shipping_mode,
+       count(*) AS timed_count,
+       {ratio_half_up("CAST(sum(seconds) AS HUGEINT)", "(count(*) * 3600)")} AS avg_hours
+FROM timed
+WHERE seconds IS NOT NULL
+GROUP BY shipping_mode
+ORDER BY shipping_mode ASC NULLS LAST
+"""

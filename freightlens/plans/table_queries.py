@@ -106,6 +106,14 @@ def delay_days_by_mode(spark, folder):
     return reports.delay_days_by_mode(shipments(spark, folder))
 
 
+def late_rate_by_customer(spark, folder):
+    return reports.late_rate_by_customer(shipments(spark, folder))
+
+
+def order_to_ship_hours_by_mode(spark, folder):
+    return reports.order_to_ship_hours_by_mode(shipments(spark, folder))
+
+
 def region_counts(spark, folder):
     return reports.region_counts(shipments(spark, folder))
 

@@ -24,6 +24,8 @@ CASES = {
     "sales_by_mode": (tq.sales_by_mode, reports.SALES_BY_MODE_SQL, False),
     "sales_by_department": (tq.sales_by_department, reports.SALES_BY_DEPARTMENT_SQL, False),
     "region_counts": (tq.region_counts, reports.REGION_COUNTS_SQL, True),
+    "late_rate_by_customer": (tq.late_rate_by_customer, reports.LATE_RATE_BY_CUSTOMER_SQL, False),
+    "order_to_ship_hours_by_mode": (tq.order_to_ship_hours_by_mode, reports.ORDER_TO_SHIP_HOURS_BY_MODE_SQL, True),
     "late_rate_by_segment": (tq.late_rate_by_segment, reports.LATE_RATE_BY_SEGMENT_SQL, True),
     "fuel_trend_by_year": (tq.fuel_trend_by_year, reports.FUEL_TREND_BY_YEAR_SQL, True),
     "delay_days_by_mode": (tq.delay_days_by_mode, reports.DELAY_DAYS_BY_MODE_SQL, True),
