@@ -24,18 +24,22 @@ from freightlens.streaming.source import stream_table
 
 
 def shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's shipment table, typed."""
     return tables.read_shipments(spark, tables.table_path(folder, "shipment_lines"))
 
 
 def fuel(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's fuel ratings table, typed."""
     return tables.read_fuel(spark, tables.table_path(folder, "fuel_ratings"))
 
 
 def status_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's status change feed, typed."""
     return tables.read_status_updates(spark, tables.table_path(folder, "status_updates"))
 
 
 def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's raw CSV extract lines, typed."""
     return tables.read_extract_lines(spark, tables.table_path(folder, "extract_lines"))
 
 
@@ -43,98 +47,122 @@ def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_performance(spark, folder):
+    """Delivery status report: rows, share of all rows, mean real and scheduled days, sales."""
     return reports.delivery_performance(shipments(spark, folder))
 
 
 def department_utilization(spark, folder):
+    """Department (warehouse) throughput: rows, quantity, sales, mean sales and late share."""
     return reports.department_utilization(shipments(spark, folder))
 
 
 def delays_by_mode(spark, folder):
+    """Late rows per shipping mode with their mean days and sales."""
     return reports.delays_by_mode(shipments(spark, folder))
 
 
 def delays_by_region(spark, folder):
+    """Late rows per order region with their sales and mean real days."""
     return reports.delays_by_region(shipments(spark, folder))
 
 
 def fuel_by_class(spark, folder):
+    """Fuel use per vehicle class: vehicles, mean consumption, mpg and CO2."""
     return reports.fuel_by_class(fuel(spark, folder))
 
 
 def fuel_by_make_top10(spark, folder):
+    """The ten makes with the highest mean combined consumption."""
     return reports.fuel_by_make(fuel(spark, folder), 10)
 
 
 def regional_report(spark, folder):
+    """Regional report: shipments, sales, mean sales and days, late rows and share."""
     return reports.regional_report(shipments(spark, folder))
 
 
 def monthly_trend(spark, folder):
+    """Rows, late rows and sales per calendar month of the parsed order time."""
     return reports.monthly_trend(shipments(spark, folder))
 
 
 def mode_stats(spark, folder):
+    """Rows, mean and total sales and mean real days per shipping mode."""
     return reports.mode_stats(shipments(spark, folder))
 
 
 def department_average(spark, folder):
+    """Exact mean sales per department."""
     return reports.department_average(shipments(spark, folder))
 
 
 def late_rate_by_mode(spark, folder):
+    """Late rows, all rows and late share per shipping mode."""
     return reports.late_rate_by_mode(shipments(spark, folder))
 
 
 def sales_by_mode(spark, folder):
+    """Unrounded exact total sales per shipping mode."""
     return reports.sales_by_mode(shipments(spark, folder))
 
 
 def sales_by_department(spark, folder):
+    """Unrounded exact total sales per department."""
     return reports.sales_by_department(shipments(spark, folder))
 
 
 def late_rate_by_segment(spark, folder):
+    """Late share per market and customer segment."""
     return reports.late_rate_by_segment(shipments(spark, folder))
 
 
 def fuel_trend_by_year(spark, folder):
+    """Mean consumption and CO2 per model year and vehicle class."""
     return reports.fuel_trend_by_year(fuel(spark, folder))
 
 
 def delay_days_by_mode(spark, folder):
+    """Histogram of real minus scheduled days per shipping mode."""
     return reports.delay_days_by_mode(shipments(spark, folder))
 
 
 def late_rate_by_customer(spark, folder):
+    """Rows, late rows, late share and sales per customer."""
     return reports.late_rate_by_customer(shipments(spark, folder))
 
 
 def order_to_ship_hours_by_mode(spark, folder):
+    """Mean hours from order to shipping per mode, over rows whose dates parse."""
     return reports.order_to_ship_hours_by_mode(shipments(spark, folder))
 
 
 def region_counts(spark, folder):
+    """Rows per order region, by region name."""
     return reports.region_counts(shipments(spark, folder))
 
 
 def shipment_counts(spark, folder):
+    """One row: all rows and late rows."""
     return reports.shipment_counts(shipments(spark, folder))
 
 
 def table_profile(spark, folder):
+    """Row and column counts of the shipment and fuel tables."""
     return tables.table_profile({"shipment_lines": shipments(spark, folder), "fuel_ratings": fuel(spark, folder)})
 
 
 def approx_customers_by_region(spark, folder):
+    """Estimated distinct customers per order region."""
     return sketches.approx_customers_by_region(shipments(spark, folder))
 
 
 def approx_sales_percentiles_by_department(spark, folder):
+    """Approximate median and 90th percentile of sales per department."""
     return sketches.approx_sales_percentiles_by_department(shipments(spark, folder))
 
 
 def shipment_quality_profile(spark, folder):
+    """Null and rule-breaking value counts per shipment column."""
     return quality.quality_profile(shipments(spark, folder))
 
 
@@ -142,38 +170,47 @@ def shipment_quality_profile(spark, folder):
 
 
 def top_modes_by_sales(spark, folder):
+    """The five shipping modes with the largest total sales."""
     return rankings.top_modes_by_sales(shipments(spark, folder), 5)
 
 
 def top_departments_by_sales(spark, folder):
+    """The five departments with the largest total sales."""
     return rankings.top_departments_by_sales(shipments(spark, folder), 5)
 
 
 def first_regions(spark, folder):
+    """The first five region counts by region name."""
     return rankings.first_regions(shipments(spark, folder), 5)
 
 
 def top_departments_by_quantity(spark, folder):
+    """The ten departments with the largest quantity, smallest first (chart data)."""
     return rankings.top_departments_by_quantity(shipments(spark, folder), 10)
 
 
 def top_regions_by_sales(spark, folder):
+    """The ten regions with the largest sales, smallest first (chart data)."""
     return rankings.top_regions_by_sales(shipments(spark, folder), 10)
 
 
 def orders_by_status_series(spark, folder):
+    """Rows per delivery status (chart data)."""
     return rankings.orders_by_status_series(shipments(spark, folder))
 
 
 def delays_by_mode_series(spark, folder):
+    """Late rows per shipping mode (chart data)."""
     return rankings.delays_by_mode_series(shipments(spark, folder))
 
 
 def shipments_by_month_series(spark, folder):
+    """Rows per order month, oldest first (chart data)."""
     return rankings.shipments_by_month_series(shipments(spark, folder))
 
 
 def fuel_co2_points(spark, folder):
+    """Distinct (consumption, CO2) points with their vehicle counts (scatter data)."""
     return rankings.fuel_co2_points(fuel(spark, folder))
 
 
@@ -181,54 +218,67 @@ def fuel_co2_points(spark, folder):
 
 
 def shipment_overview(spark, folder):
+    """Every shipment row projected to the overview columns."""
     return rows.shipment_overview(shipments(spark, folder))
 
 
 def preview_rows(spark, folder):
+    """Any five overview rows."""
     return rows.preview_rows(shipments(spark, folder), 5)
 
 
 def late_shipments(spark, folder):
+    """Every shipment row whose late flag is 1, unchanged."""
     return reports.late_shipments(shipments(spark, folder))
 
 
 def parse_order_timestamps(spark, folder):
+    """Parsed order and shipping times per row (lenient)."""
     return rows.parse_order_timestamps(shipments(spark, folder))
 
 
 def validate_shipment_dates(spark, folder):
+    """Every present but malformed raw date, by row and column."""
     return dates.malformed_raw_dates(shipments(spark, folder))
 
 
 def order_months(spark, folder):
+    """The order month of each row."""
     return rows.order_months(shipments(spark, folder))
 
 
 def delay_flags(spark, folder):
+    """Delay label and delay days per row."""
     return labels.delay_flags(shipments(spark, folder))
 
 
 def tracking_status_labels(spark, folder):
+    """Tracking status per row from the delivery status text."""
     return labels.tracking_status_labels(shipments(spark, folder))
 
 
 def with_department_average(spark, folder):
+    """Each row with its department's mean sales attached."""
     return joins.with_department_average(shipments(spark, folder))
 
 
 def expand_mode_keys(spark, folder):
+    """Two key-value rows per shipment: its mode and the mode's total key."""
     return rows.expand_mode_keys(shipments(spark, folder))
 
 
 def dedupe_shipment_lines(spark, folder):
+    """Each distinct shipment row once."""
     return versions.dedupe_rows(shipments(spark, folder))
 
 
 def latest_item_versions(spark, folder):
+    """The most recently exported row of each order item."""
     return versions.latest_item_versions(shipments(spark, folder))
 
 
 def merge_status_updates(spark, folder):
+    """The current items after applying each item's newest status change."""
     return versions.merge_status_updates(shipments(spark, folder), status_updates(spark, folder))
 
 
@@ -236,30 +286,37 @@ def merge_status_updates(spark, folder):
 
 
 def curated_shipments(spark, folder):
+    """Curated shipment table with parsed times, delay label and delay days."""
     return etl.shipment_table(shipments(spark, folder))
 
 
 def curated_shipments_compact(spark, folder):
+    """Compact curated shipment table without times."""
     return etl.shipment_table(shipments(spark, folder), compact=True)
 
 
 def warehouse_table(spark, folder):
+    """Curated warehouse table per department, with the mean late flag."""
     return reports.warehouse_table(shipments(spark, folder))
 
 
 def warehouse_table_compact(spark, folder):
+    """Compact curated warehouse table per department."""
     return reports.warehouse_table(shipments(spark, folder), compact=True)
 
 
 def tracking_table(spark, folder):
+    """Curated tracking table with coordinates, parsed times and tracking status."""
     return etl.tracking_table(shipments(spark, folder))
 
 
 def tracking_table_compact(spark, folder):
+    """Compact curated tracking table with day counts, without coordinates or times."""
     return etl.tracking_table(shipments(spark, folder), compact=True)
 
 
 def curated_etl_job(spark, folder):
+    """Write the three full curated tables and count them back."""
     return etl.run_etl(spark, shipments(spark, folder), run_folder(spark, "curated_etl"))
 
 
@@ -288,14 +345,17 @@ def app_report_etl_job(spark, folder):
 
 
 def ingest_shipment_extracts(spark, folder):
+    """Accepted shipment CSV extract lines, typed and bound by header."""
     return extracts.ingest_shipment_extracts(extract_lines(spark, folder))
 
 
 def ingest_fuel_extracts(spark, folder):
+    """Accepted fuel CSV extract lines, typed and bound by header."""
     return extracts.ingest_fuel_extracts(extract_lines(spark, folder))
 
 
 def extract_quarantine(spark, folder):
+    """Rejected CSV extract lines with their reasons."""
     return extracts.extract_quarantine(extract_lines(spark, folder))
 
 
@@ -303,31 +363,38 @@ def extract_quarantine(spark, folder):
 
 
 def model_inputs(spark, folder):
+    """Complete model rows: label, five numbers, six categories and the order id."""
     return dm.model_inputs(shipments(spark, folder))
 
 
 def index_categories(spark, folder):
+    """Category-to-index tables of the six model categories."""
     return dm.index_categories(dm.model_inputs(shipments(spark, folder)))
 
 
 def class_balance(spark, folder):
+    """Late and not-late model input rows."""
     return dm.class_balance(dm.model_inputs(shipments(spark, folder)))
 
 
 def class_weights(spark, folder):
+    """Per-label row counts and balancing weights."""
     return dm.class_weights(dm.model_inputs(shipments(spark, folder)))
 
 
 def assemble_features(spark, folder):
+    """Label and eleven-slot feature array per model input row."""
     inputs = dm.model_inputs(shipments(spark, folder))
     return dm.assemble_features(inputs, dm.category_indexer(dm.index_categories(inputs)))
 
 
 def split_train_test(spark, folder):
+    """Train or test assignment per model order."""
     return dm.split_train_test(dm.model_inputs(shipments(spark, folder)))
 
 
 def fit_delay_model(spark, folder):
+    """Coefficients of the unweighted late-delivery model."""
     run = dm.run_delay_model(shipments(spark, folder))
     try:
         return dm.coefficient_table(spark, run.model)
@@ -336,6 +403,7 @@ def fit_delay_model(spark, folder):
 
 
 def fit_weighted_delay_model(spark, folder):
+    """Coefficients of the class-weighted late-delivery model."""
     run = dm.run_delay_model(shipments(spark, folder), weighted=True)
     try:
         return dm.coefficient_table(spark, run.model)
@@ -351,6 +419,7 @@ def _kept_predictions(spark, run: dm.DelayModelRun, name: str) -> DataFrame:
 
 
 def predict_delay(spark, folder):
+    """Test-split probabilities and predictions of the unweighted model."""
     run = dm.run_delay_model(shipments(spark, folder))
     try:
         return _kept_predictions(spark, run, "predict_delay")
@@ -359,6 +428,7 @@ def predict_delay(spark, folder):
 
 
 def model_accuracy(spark, folder):
+    """Test rows and accuracy of the unweighted model."""
     run = dm.run_delay_model(shipments(spark, folder))
     try:
         return dm.model_accuracy(_kept_predictions(spark, run, "model_accuracy"))
@@ -367,6 +437,7 @@ def model_accuracy(spark, folder):
 
 
 def model_auc(spark, folder):
+    """Exact and binned AUC of the unweighted model on the test split."""
     run = dm.run_delay_model(shipments(spark, folder))
     try:
         return dm.model_auc(_kept_predictions(spark, run, "model_auc"))
@@ -482,6 +553,7 @@ def _analysis_outputs(s: DataFrame, f: DataFrame) -> dict[str, DataFrame]:
 
 
 def _model_rows(spark, run: dm.DelayModelRun, preds: DataFrame, with_auc: bool) -> DataFrame:
+    """Output rows carrying the model's test accuracy (and AUC)."""
     rows_ = [("model_accuracy", None, dm.model_accuracy(preds).first()["accuracy"])]
     if with_auc:
         rows_.append(("model_auc", None, dm.area_under_roc(preds, 0)))
@@ -533,6 +605,7 @@ def headless_check_job(spark, folder):
 
 
 def stream_delivery_counts(spark, folder):
+    """Running per-status counts kept by a streaming aggregation over the shipment rows."""
     run = run_folder(spark, "stream_delivery_counts")
     rows_ = stream_table(spark, tables.table_path(folder, "shipment_lines"), tables.SHIPMENT_SCHEMA)
     aggregates.maintain_snapshots(aggregates.delivery_counts_state(rows_), f"{run}/snapshots", f"{run}/checkpoint")
@@ -540,6 +613,7 @@ def stream_delivery_counts(spark, folder):
 
 
 def stream_monthly_trend(spark, folder):
+    """Monthly trend kept by a streaming aggregation over the shipment rows."""
     run = run_folder(spark, "stream_monthly_trend")
     rows_ = stream_table(spark, tables.table_path(folder, "shipment_lines"), tables.SHIPMENT_SCHEMA)
     aggregates.maintain_snapshots(aggregates.monthly_trend_state(rows_), f"{run}/snapshots", f"{run}/checkpoint")
@@ -547,6 +621,7 @@ def stream_monthly_trend(spark, folder):
 
 
 def stream_status_upserts(spark, folder):
+    """Current items after streaming the status change feed through an upsert log."""
     run = run_folder(spark, "stream_status_upserts")
     feed = stream_table(spark, tables.table_path(folder, "status_updates"), tables.STATUS_UPDATE_SCHEMA)
     upserts.stream_status_changes(feed, f"{run}/log", f"{run}/checkpoint")
@@ -555,6 +630,7 @@ def stream_status_upserts(spark, folder):
 
 
 def incremental_item_load(spark, folder):
+    """Current item table kept from the shipment rows read as a stream."""
     run = run_folder(spark, "incremental_item_load")
     rows_ = stream_table(spark, tables.table_path(folder, "shipment_lines"), tables.SHIPMENT_SCHEMA)
     upserts.stream_item_versions(rows_, f"{run}/log", f"{run}/checkpoint")
@@ -562,6 +638,7 @@ def incremental_item_load(spark, folder):
 
 
 def stream_extract_landing(spark, folder):
+    """Shipment extract lines landed from a stream of extract files."""
     run = run_folder(spark, "stream_extract_landing")
     lines = stream_table(spark, tables.table_path(folder, "extract_lines"), tables.EXTRACT_LINE_SCHEMA)
     landing.land_shipment_extracts(lines, f"{run}/landed", f"{run}/quarantine", f"{run}/checkpoint")
