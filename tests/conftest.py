@@ -18,7 +18,11 @@ def data_root() -> str:
 
 
 def folder(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A folder of test tables under TEST_DATA_DIR; the test is skipped if it is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables at {path}")
+    return path
 
 
 @pytest.fixture(scope="session")
