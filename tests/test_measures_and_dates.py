@@ -120,3 +120,33 @@ def test_labels_follow_their_own_columns(spark):
     assert flags == {1: ("not_delayed", 0), 2: ("delayed", -2), 3: ("not_delayed", None), 4: ("delayed", 0)}
     status = {r.order_item_id: r.tracking_status for r in tracking_status_labels(df).collect()}
     assert status == {1: "moving_or_completed", 2: "moving_or_completed", 3: "cancelled", 4: "delayed"}
+
+
+def test_half_up_quotient_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(-10**15, 10**15), rng.randint(1, 10**9)) for _ in range(2000)]
+    pairs += [(2 * k + 1, 200) for k in range(-50, 50)]  # exact half-way values
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", half_up_quotient("n", "d").alias("q")).collect()
+    for r in got:
+        exact = (Decimal(r.n) / Decimal(r.d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.q == float(exact), (r.n, r.d, r.q, exact)
+
+
+def test_exact_sum_matches_decimal_sum(spark):
+    import random
+    from decimal import Decimal
+
+    from freightlens.functions.measures import exact_sum
+
+    rng = random.Random(11)
+    # Made-up amounts with two decimals, positive and negative, in a few groups.
+    rows = [(rng.randint(0, 3), rng.randint(-10**10, 10**10) / 100) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "k int, x double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("x").alias("s")).collect()}
+    for k in got:
+        expected = sum(Decimal(repr(x)) for kk, x in rows if kk == k)
+        assert got[k] == expected, (k, got[k], expected)
