@@ -20,6 +20,10 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Fall back from whole-stage code generation when a generated method would pass
+    # the size the JVM still compiles to native code (wide rows such as the parsed
+    # extract lines); beyond it the method would run interpreted and several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

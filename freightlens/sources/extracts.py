@@ -196,8 +196,8 @@ def parse_extract_lines(
     joined = data.join(positions, "file_name", "left")
 
     def cut(c: str) -> Column:
-        pos = F.col(f"_pos_{c}")
-        return F.when(pos >= 0, F.get(F.col("_fields"), pos))
+        # ``get`` gives null for a position outside the line, and for -1 (no such column).
+        return F.nullif(F.get(F.col("_fields"), F.col(f"_pos_{c}")), F.lit(""))
 
     cells = joined.select(
         F.col("file_name").alias("source_file"),
@@ -209,11 +209,13 @@ def parse_extract_lines(
     )
 
     raw = {c: F.col(f"_v_{c}") for c in targets}
-    present = {c: F.coalesce(raw[c] != "", F.lit(False)) for c in targets}
-    # One small flag per numeric column, gathered in an array: generated code keeps
-    # each flag in its own method instead of one deep expression.
+    present = {c: raw[c].isNotNull() for c in targets}
+    # One flag per numeric column, gathered in an array and tested by ``exists``:
+    # ``exists`` evaluates its array as ordinary compiled Java rather than inlining all
+    # checks into the generated stage code, which would grow past the size the JVM
+    # still compiles and then run interpreted.
     flags = [present[c] & ~_is_number(raw[c], types[c]) for c in targets if not isinstance(types[c], T.StringType)]
-    any_bad = F.array_contains(F.array(*flags), True) if flags else F.lit(False)
+    any_bad = F.exists(F.array(*flags), lambda b: b) if flags else F.lit(False)
     reason = (
         F.when(F.col("_empty"), F.lit(EMPTY_RECORD))
         .when(F.col("_short"), F.lit(FIELD_COUNT))
@@ -222,8 +224,8 @@ def parse_extract_lines(
 
     def typed(c: str) -> Column:
         if isinstance(types[c], T.StringType):
-            return F.when(present[c], raw[c]).alias(c)
-        return F.when(present[c], raw[c].try_cast(types[c])).alias(c)
+            return raw[c].alias(c)
+        return raw[c].try_cast(types[c]).alias(c)
 
     return cells.select("source_file", "line_no", reason.alias("reason"), "line_text", *[typed(c) for c in targets])
 
