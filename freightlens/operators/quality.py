@@ -32,15 +32,22 @@ def invalid_rule(column: str):
 
 
 def quality_profile(df: DataFrame) -> DataFrame:
-    """Per column of ``df``: ``null_count`` and ``invalid_count`` (non-null rule breaks)."""
-    aggs = []
+    """Per column of ``df``: ``null_count`` and ``invalid_count`` (non-null rule breaks).
+
+    Nulls are the row count minus each column's non-null count, so most columns cost
+    one plain counter; only the five columns with rules carry a second one.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(df.columns):
-        aggs.append(count_true(F.col(name).isNull()).alias(f"n{i}"))
+        aggs.append(F.count(F.col(name)).alias(f"n{i}"))
         rule = invalid_rule(name)
-        bad = count_true(F.col(name).isNotNull() & rule) if rule is not None else F.lit(0).cast("long")
-        aggs.append(bad.alias(f"b{i}"))
+        if rule is not None:
+            aggs.append(count_true(F.col(name).isNotNull() & rule).alias(f"b{i}"))
     one = df.agg(*aggs)
-    pairs = ", ".join(f"'{name}', n{i}, b{i}" for i, name in enumerate(df.columns))
+    pairs = ", ".join(
+        f"'{name}', _rows - n{i}, {f'b{i}' if invalid_rule(name) is not None else 'CAST(0 AS BIGINT)'}"
+        for i, name in enumerate(df.columns)
+    )
     return one.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (column_name, null_count, invalid_count)")
 
 
