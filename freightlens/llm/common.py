@@ -47,7 +47,7 @@ def words_of(text: Column) -> Column:
 
 def row_key(doc_id: Column, text: Column) -> Column:
     """A key for one document row; only rows alike in id and text share it."""
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text, F.lit(1)).alias("h1"), F.xxhash64(F.lit(2), text).alias("h2"))
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("hash"))
 
 
 def total(numbers: Column) -> Column:
