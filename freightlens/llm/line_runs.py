@@ -116,7 +116,8 @@ def without_repeated_runs(docs: DataFrame, text_col: str = "text", id_col: str =
     found = later_copies(suffix_ranks(saved(line_table(docs, text_col, id_col), "line-table")))
     found = saved(found.withColumnRenamed("key", "of"), "line-copies")
     rows = docs.select(F.struct("*").alias("doc"), docs[text_col].alias("text"), key.alias("key"))
-    rows = rows.join(found, rows["key"].eqNullSafe(found["of"]), "left")
+    # Always the same join: whether the list of copies fits in memory must not change the plan.
+    rows = rows.join(found.hint("merge"), rows["key"].eqNullSafe(found["of"]), "left")
     lines = F.split("text", "\n")
     left = lambda xs: F.transform(F.array_except(F.sequence(F.lit(0), F.size(xs) - 1), F.col("lines")), lambda i: F.get(xs, i))
     return rows.select(
