@@ -70,18 +70,20 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     rows = rows.withColumn("sorted", F.when(repeats, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     length = lambda pattern: F.length(F.regexp_replace("t", pattern, ""))
-    return rows.select(
-        "doc",
-        F.size("w").cast("bigint").alias("n_words"),
-        F.length(F.array_join("w", "")).cast("bigint").alias("word_chars"),
-        (F.length("t") - length(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.coalesce(_words_in_repeats("sorted"), F.lit(0)).cast("bigint").alias("n_repeat_words"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        F.size(F.array_distinct("hashes")).cast("bigint").alias("n_distinct_words"),
-        (F.length("t") - length("[A-Z]")).cast("bigint").alias("n_capitals"),
-        (F.length("t") - length("[.,;:!?]")).cast("bigint").alias("n_stops"),
-    )
+    measures = [
+        F.size("w").alias("n_words"),
+        F.length(F.array_join("w", "")).alias("word_chars"),
+        (F.length("t") - length(r"[#*$%&|<>]")).alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        F.coalesce(_words_in_repeats("sorted"), F.lit(0)).alias("n_repeat_words"),
+        F.size("lines").alias("n_lines"),
+        F.size(F.array_distinct("hashes")).alias("n_distinct_words"),
+        (F.length("t") - length("[A-Z]")).alias("n_capitals"),
+        (F.length("t") - length("[.,;:!?]")).alias("n_stops"),
+    ]
+    # Unpacked from one struct, each measure is computed once, however often rules use it.
+    together = F.struct(*(m.cast("bigint").alias(name) for m, name in zip(measures, MEASURES)))
+    return rows.select("doc", F.inline(F.array(together)))
 
 
 def _share(part: str, whole: str = "n_words") -> Column:
