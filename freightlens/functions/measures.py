@@ -28,16 +28,16 @@ def exact_sum(c: str | Column) -> Column:
     """Aggregate: exact sum of a numeric column as ``decimal(38,6)``, skipping nulls and NaN.
 
     Each value is taken at six decimal places (exact for stored values with at most
-    six decimals and magnitude below 10^9) and split into whole units and
+    six decimals and magnitude below 10^9; the range ends near 9 * 10^18) and split into whole units and
     millionths, which are summed as two 64-bit integers. Integer sums aggregate in
     Spark's fast hash-aggregate path and never depend on row order; the two parts
     are recombined exactly after the aggregation. A sum overflowing 64 bits fails
     loudly rather than wrapping.
     """
     x = _col(c).cast("double")
-    micro = F.when(x.isNotNull() & ~F.isnan(x), F.rint(x * F.lit(float(MICRO))).cast("long"))
-    whole = F.floor(micro / F.lit(MICRO)).cast("long")
-    fraction = micro - whole * F.lit(MICRO)
+    value = F.when(~F.isnan(x), x)
+    whole = F.floor(value).cast("long")
+    fraction = F.rint((value - whole) * F.lit(float(MICRO))).cast("long")
     whole_sum = F.sum(whole).cast("decimal(38,6)")
     fraction_sum = F.sum(fraction).cast("decimal(38,6)") / F.lit(MICRO).cast("decimal(38,6)")
     return (whole_sum + fraction_sum).cast("decimal(38,6)")
@@ -81,12 +81,12 @@ def half_up_pct(part: str | Column, whole: str | Column, places: int = 2) -> Col
 
 
 def mean_parts(c: str | Column, name: str) -> list[Column]:
-    """Aggregates that a rounded mean needs: the exact sum and the non-null count.
+    """Aggregates that a rounded mean needs: the exact sum, and the count of values that are neither null nor NaN.
 
     Use with :func:`rounded_mean` after the aggregation, so the partial aggregate
     stays a pair of numbers per group rather than a buffer of values.
     """
-    return [exact_sum(c).alias(f"_{name}_sum"), F.count(_col(c)).alias(f"_{name}_n")]
+    return [exact_sum(c).alias(f"_{name}_sum"), F.count(F.when(_col(c).isNotNull() & ~F.isnan(_col(c).cast("double")), 1)).alias(f"_{name}_n")]
 
 
 def rounded_mean(name: str, places: int = 2) -> Column:

@@ -1,53 +1,38 @@
 """Attaching a per-group statistic back onto every row.
 
-The statistic table has one row per distinct key. Broadcasting it avoids shuffling
-the large side at all, which matters doubly here: departments are few and one of them
-may hold a third of all rows, so a shuffle on the key would put that third in one
-task. The broadcast is taken only after the statistic's row count is checked against
-a bound; above it the join falls back to a shuffled join, where adaptive execution
-splits skewed partitions.
+The statistic table has one row per distinct key. It is written once and read back, so
+the planner knows its size in bytes: it broadcasts a small one, which leaves a department
+with a third of all rows where it is, and shuffles a large one, where adaptive execution
+splits skewed partitions. Nothing stays cached, so later calls see the data as it is then.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freightlens.operators.reports import DEPARTMENT_AVERAGE_SQL, department_average
+from freightlens.plans.workspace import run_folder
 
-# Largest number of rows a statistic table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
 
+def written_once(small: DataFrame, job: str = "join_sides") -> DataFrame:
+    """``small`` written to a fresh folder of the shared folder and read back."""
+    path = run_folder(small.sparkSession, job)
+    small.write.parquet(path)
+    return small.sparkSession.read.schema(small.schema).parquet(path)
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` persisted and hinted for broadcast when it has at most ``max_rows`` rows.
 
-    The table is computed once and kept (memory and disk, so a lost block is rebuilt
-    from lineage); its count is the size check. Above the bound the table is returned
-    unhinted and not kept, so the planner shuffles both sides instead. A kept table
-    holds at most ``max_rows`` rows; callers that run many plans (such as streaming
-    micro-batches) release it with ``unpersist()`` on the returned frame.
-    """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return small
-
-
-def attach_group_stat(df: DataFrame, stat: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach_group_stat(df: DataFrame, stat: DataFrame, key: str) -> DataFrame:
     """Left equi-join of each row of ``df`` to its group's statistic on ``key``.
 
     The row count is unchanged, and a row with a null key gets null statistics.
     """
-    return df.join(checked_broadcast(stat, max_rows), on=key, how="left")
+    return df.join(written_once(stat), on=key, how="left")
 
 
-def with_department_average(s: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def with_department_average(s: DataFrame) -> DataFrame:
     """Every shipment row with its department's exact mean sales as ``dept_avg_sales``."""
     rows = s.select("order_item_id", "department", "sales", "shipping_mode", "late_risk")
-    joined = attach_group_stat(rows, department_average(s), "department", max_rows)
+    joined = attach_group_stat(rows, department_average(s), "department")
     return joined.select("order_item_id", "department", "sales", "shipping_mode", "late_risk", "dept_avg_sales")
 
 

@@ -62,9 +62,14 @@ def apply_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def latest_item_status(s: DataFrame) -> DataFrame:
+    """The columns that changes may set, from each item's latest version."""
+    return latest_item_versions(s.select("order_item_id", "extract_ts", *CHANGED_COLUMNS))
+
+
 def merge_status_updates(s: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the change feed into the latest item versions of the shipment table."""
-    return apply_changes(latest_item_versions(s), latest_changes(updates))
+    return apply_changes(latest_item_status(s), latest_changes(updates))
 
 
 # DuckDB SQL over the raw tables for the queries above.

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -235,16 +235,41 @@ def area_under_roc(predictions: DataFrame, bins: int = 0) -> float:
     Tied scores form one point of the curve, so ties count one half. The curve is
     computed by a distributed sort of the distinct scores.
     """
+    if bins:
+        return binned_area_under_roc(predictions, bins)
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=bins
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     )
     return float(evaluator.evaluate(predictions.select(F.col("probability"), F.col("label").cast("double"))))
 
 
+def score_bins(predictions: DataFrame, bins: int) -> DataFrame:
+    """Late and other rows per bin of neighbouring scores, at most ``bins`` of them."""
+    scores = predictions.select(vector_to_array("probability")[1].alias("score"), "label")
+    cuts = scores.approxQuantile("score", [k / bins for k in range(1, bins)], 0.1 / bins)
+    edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    binned = Bucketizer(splits=edges, inputCol="score", outputCol="bin").transform(scores)
+    late = F.col("label") == 1
+    return binned.groupBy("bin").agg(F.count(F.when(late, 1)).alias("late"), F.count(F.when(~late, 1)).alias("other"))
+
+
+def binned_area_under_roc(predictions: DataFrame, bins: int) -> float:
+    """Area under the ROC curve with scores grouped into at most ``bins`` bins."""
+    rows = sorted(score_bins(predictions, bins).collect(), reverse=True)
+    late, other = sum(r["late"] for r in rows), sum(r["other"] for r in rows)
+    if not late or not other:
+        return area_under_roc(predictions)
+    area, above = 0.0, 0
+    for r in rows:
+        area += r["other"] * (above + r["late"] / 2)
+        above += r["late"]
+    return area / (late * other)
+
+
 def model_auc(predictions: DataFrame, bins: int = 1000) -> DataFrame:
     """One row: exact AUC and AUC with scores grouped into at most ``bins`` bins."""
     spark = predictions.sparkSession
-    exact = area_under_roc(predictions, 0)
+    exact = area_under_roc(predictions)
     binned = area_under_roc(predictions, bins)
     schema = T.StructType([T.StructField("auc", T.DoubleType()), T.StructField("auc_binned", T.DoubleType())])
     return spark.createDataFrame([(exact, binned)], schema)

@@ -601,44 +601,47 @@ def headless_check_job(spark, folder):
 
 
 # Streaming jobs ----------------------------------------------------------------------------
+#
+# ``job_dir`` keeps a job's progress and output: called again with the same folder, a job
+# goes on with the files that are new. Without it, each call starts afresh.
 
 
-def stream_delivery_counts(spark, folder):
+def stream_delivery_counts(spark, folder, job_dir=None):
     """Running per-status counts kept by a streaming aggregation over the shipment rows."""
-    run = run_folder(spark, "stream_delivery_counts")
+    run = job_dir or run_folder(spark, "stream_delivery_counts")
     rows_ = stream_table(spark, tables.table_path(folder, "shipment_lines"), tables.SHIPMENT_SCHEMA)
     aggregates.maintain_snapshots(aggregates.delivery_counts_state(rows_), f"{run}/snapshots", f"{run}/checkpoint")
     return aggregates.delivery_counts_result(aggregates.latest_snapshot(spark, f"{run}/snapshots"))
 
 
-def stream_monthly_trend(spark, folder):
+def stream_monthly_trend(spark, folder, job_dir=None):
     """Monthly trend kept by a streaming aggregation over the shipment rows."""
-    run = run_folder(spark, "stream_monthly_trend")
+    run = job_dir or run_folder(spark, "stream_monthly_trend")
     rows_ = stream_table(spark, tables.table_path(folder, "shipment_lines"), tables.SHIPMENT_SCHEMA)
     aggregates.maintain_snapshots(aggregates.monthly_trend_state(rows_), f"{run}/snapshots", f"{run}/checkpoint")
     return aggregates.monthly_trend_result(aggregates.latest_snapshot(spark, f"{run}/snapshots"))
 
 
-def stream_status_upserts(spark, folder):
+def stream_status_upserts(spark, folder, job_dir=None):
     """Current items after streaming the status change feed through an upsert log."""
-    run = run_folder(spark, "stream_status_upserts")
+    run = job_dir or run_folder(spark, "stream_status_upserts")
     feed = stream_table(spark, tables.table_path(folder, "status_updates"), tables.STATUS_UPDATE_SCHEMA)
     upserts.stream_status_changes(feed, f"{run}/log", f"{run}/checkpoint")
-    items = versions.latest_item_versions(shipments(spark, folder))
+    items = versions.latest_item_status(shipments(spark, folder))
     return upserts.current_status(spark, items, f"{run}/log")
 
 
-def incremental_item_load(spark, folder):
+def incremental_item_load(spark, folder, job_dir=None):
     """Current item table kept from the shipment rows read as a stream."""
-    run = run_folder(spark, "incremental_item_load")
+    run = job_dir or run_folder(spark, "incremental_item_load")
     rows_ = stream_table(spark, tables.table_path(folder, "shipment_lines"), tables.SHIPMENT_SCHEMA)
     upserts.stream_item_versions(rows_, f"{run}/log", f"{run}/checkpoint")
     return upserts.current_items(spark, f"{run}/log", [c for c, _ in tables.SHIPMENT_FIELDS])
 
 
-def stream_extract_landing(spark, folder):
+def stream_extract_landing(spark, folder, job_dir=None):
     """Shipment extract lines landed from a stream of extract files."""
-    run = run_folder(spark, "stream_extract_landing")
+    run = job_dir or run_folder(spark, "stream_extract_landing")
     lines = stream_table(spark, tables.table_path(folder, "extract_lines"), tables.EXTRACT_LINE_SCHEMA)
     landing.land_shipment_extracts(lines, f"{run}/landed", f"{run}/quarantine", f"{run}/checkpoint")
     return landing.read_landed(spark, f"{run}/landed")

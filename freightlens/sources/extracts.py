@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freightlens.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
+from freightlens.operators.joins import written_once
 from freightlens.sources.tables import FUEL_FIELDS, SHIPMENT_FIELDS
 
 # Source header names of the shipment extract and the columns they fill.
@@ -81,8 +81,9 @@ FUEL_HEADERS: dict[str, str] = {
 SHIPMENT_ENCODING = "ISO-8859-1"
 FUEL_ENCODING = "UTF-8"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+# Numbers end where the field ends; ``$`` would let a line break follow.
+INTEGER_PATTERN = r"^-?[0-9]+(?![\s\S])"
+DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?(?![\s\S])"
 
 EMPTY_RECORD = "empty_record"
 FIELD_COUNT = "field_count"
@@ -99,8 +100,9 @@ def decode_line(line: Column, encoding: str) -> Column:
 # A comma outside double quotes: an even number of quotes follows it (possessive
 # quantifiers keep the look-ahead linear in the rest of the line).
 SEPARATOR_PATTERN = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-# A whole field wrapped in double quotes, between separators (marked as \u0001).
-QUOTED_FIELD_PATTERN = '(^|\u0001)"((?:[^"]|"")*)"(?=\u0001|$)'
+# A whole field wrapped in double quotes, between separators (marked as \u0001);
+# possessive, so a long field costs no stack.
+QUOTED_FIELD_PATTERN = '(^|\u0001)"((?:[^"]++|"")*+)"(?=\u0001|$)'
 MARK = "\u0001"
 
 
@@ -170,7 +172,6 @@ def parse_extract_lines(
     encoding: str,
     header_map: Mapping[str, str],
     fields: tuple[tuple[str, T.DataType], ...],
-    max_broadcast_files: int = BROADCAST_ROW_LIMIT,
     positions: DataFrame | None = None,
 ) -> DataFrame:
     """Every data line of the files under ``prefix``, typed, with a rejection reason.
@@ -185,13 +186,13 @@ def parse_extract_lines(
     line whose file has no header is a field-count rejection), and keeping it an
     outer join leaves the accept/reject filter above the join instead of copying the
     checks into the join condition. ``positions`` may be given (from
-    :func:`file_headers`) by a caller that manages its lifetime.
+    :func:`file_headers`) by a caller that has them already.
     """
     mine = _decoded(lines, prefix, encoding)
     targets = _targets(header_map, fields)
     types = dict(fields)
     if positions is None:
-        positions = checked_broadcast(file_headers(lines, prefix, encoding, header_map, fields), max_broadcast_files)
+        positions = written_once(file_headers(lines, prefix, encoding, header_map, fields))
     data = mine.where(F.col("line_no") > 1).withColumn("_fields", field_values(F.col("_text")))
     joined = data.join(positions, "file_name", "left")
 

@@ -101,24 +101,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Paths whose columns were already checked against a declared schema, per session.
-_CHECKED: set[tuple[str, str, str]] = set()
-
-
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet under a declared schema, checking that each column exists.
 
     The file schema is consulted (footer metadata only) so that a missing column
-    raises by name instead of silently reading as null. The check runs once per
-    session, path and schema; later reads of the same table skip it.
+    raises by name instead of silently reading as null. Every read is checked,
+    since a table may change between two of them.
     """
-    key = (spark.sparkContext.applicationId, path, schema.json())
-    if key not in _CHECKED:
-        found = {f.name for f in spark.read.parquet(path).schema.fields}
-        missing = [f.name for f in schema.fields if f.name not in found]
-        if missing:
-            raise MissingColumnsError(f"{path} lacks columns: {', '.join(missing)}")
-        _CHECKED.add(key)
+    found = {f.name for f in spark.read.parquet(path).schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in found]
+    if missing:
+        raise MissingColumnsError(f"{path} lacks columns: {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 

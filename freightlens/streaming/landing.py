@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators.joins import checked_broadcast
+from freightlens.operators.joins import written_once
 from freightlens.sources.extracts import SHIPMENT_EXTRACT_FIELDS, SHIPMENT_FORMAT, file_headers, parse_shipment_extracts
 from freightlens.streaming.source import BATCH_COLUMN, batch_path, run_until_caught_up
 
@@ -23,7 +23,7 @@ def land_shipment_extracts(
     columns = [c for c, _ in SHIPMENT_EXTRACT_FIELDS]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        positions = checked_broadcast(file_headers(batch, *SHIPMENT_FORMAT))
+        positions = written_once(file_headers(batch, *SHIPMENT_FORMAT))
         parsed = parse_shipment_extracts(batch, positions).persist()
         try:
             parsed.where(F.col("reason").isNull()).select("source_file", "line_no", *columns).write.mode(
@@ -34,7 +34,6 @@ def land_shipment_extracts(
             ).write.mode("overwrite").parquet(batch_path(quarantine_dir, batch_id))
         finally:
             parsed.unpersist()
-            positions.unpersist()
 
     return run_until_caught_up(stream, handle, checkpoint, available_now=available_now)
 

@@ -1,7 +1,7 @@
 """Streaming sources and the run loop shared by the continuous jobs.
 
 Inputs are read with Spark's file stream source under a declared schema; each
-micro-batch takes up to ``max_files`` new files, and the checkpoint folder records
+micro-batch takes all new files, or up to ``max_files`` of them, and the checkpoint folder records
 which files were taken, so a stopped job resumes where it left off. Sinks are written
 with ``foreachBatch`` into folders keyed by the batch id: a batch that is replayed
 after a failure overwrites its own folder, so no row is lost or written twice.
@@ -19,19 +19,28 @@ BATCH_COLUMN = "batch_id"
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None, max_files: int = 1
+    spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """A Parquet folder read as a stream, oldest files first, ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    """A Parquet folder read as a stream, oldest files first, all that are new per batch
+    or at most ``max_files``."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, table_path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """One Parquet table, given as a ``folder/name.parquet`` path or a folder, as a stream."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+
+
+def stream_table(spark: SparkSession, table_path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """One Parquet table, a single file or a folder of files, as a stream."""
     path = table_path.rstrip("/")
-    if path.endswith(".parquet"):
+    if not is_folder(spark, path):
         folder, _, name = path.rpartition("/")
         return stream_files(spark, folder or ".", schema, name, max_files)
     return stream_files(spark, path, schema, None, max_files)

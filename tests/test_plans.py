@@ -54,17 +54,16 @@ def test_late_filter_reaches_the_scan(s):
     assert "PushedFilters: [IsNotNull(late_risk), EqualTo(late_risk,1)]" in text
 
 
-def test_department_average_is_broadcast_after_size_check(s):
+def test_small_statistic_is_broadcast_by_its_known_size(s):
     text = plan_text(joins.with_department_average(s))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
 def test_large_statistic_falls_back_to_a_shuffled_join(spark, s):
-    # Above the row bound no hint is given; with automatic broadcasting off as well,
-    # the planner must shuffle both sides.
+    # No hint forces a broadcast: above the planner's size limit both sides are shuffled.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(joins.with_department_average(s, max_rows=1))
+        text = plan_text(joins.with_department_average(s))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
