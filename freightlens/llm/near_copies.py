@@ -14,14 +14,16 @@ widespread passage fills. Links are joined to classes by passing on the smallest
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import read_documents, saved, whole_text, words_of
+from freightlens.llm.common import read_documents, saved, whole_text
+from freightlens.llm.pieces import groups
 
 SHINGLE_WORDS = 5
 SIMILAR_FROM = 0.8
@@ -29,6 +31,9 @@ SIMILAR_FROM = 0.8
 # Sketches per text. At similarity 0.8 one sketch agrees in about six of ten cases.
 SKETCHES = 12
 
+# Hashes that one text draws at a time, so that memory does not follow its length twelvefold.
+SKETCH_CELLS = 1_000_000
+
 # Orders by which buckets choose the text that the others are compared with.
 TURNS = 6
 
@@ -67,25 +72,44 @@ def labelled(grams: np.ndarray) -> np.ndarray:
 def sketch(words: np.ndarray) -> np.ndarray:
     """Bucket keys of a text with at least one word: one per sketch, then one per neighbouring two."""
     grams = labelled(shingles(words))
-    keys = np.empty(SKETCHES, dtype=np.uint64)
-    for k in range(SKETCHES):
-        drawn = _mixed(grams ^ _mixed(np.uint64(k + 1) * np.ones(1, np.uint64)))
-        first = int(drawn.argmin())
-        low = drawn[first]
-        second = first
-        if len(drawn) > 1:
-            drawn[first] = np.iinfo(np.uint64).max
-            second = int(drawn.argmin())
-            drawn[first] = low
-        a, b = min(first, second), max(first, second)
-        keys[k] = _mixed(drawn[a : a + 1] * _MIX + drawn[b])[0] ^ np.uint64(k)
+    seeds = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
+    keys = []
+    # Short texts draw all sketches at once, long ones a few at a time.
+    for some in np.array_split(seeds, min(SKETCHES, 1 + len(grams) * SKETCHES // SKETCH_CELLS)):
+        drawn, every = _mixed(grams ^ some), np.arange(len(some))
+        first = drawn.argmin(axis=1)
+        low = drawn[every, first]
+        if len(grams) > 1:
+            drawn[every, first] = np.iinfo(np.uint64).max
+        second = drawn.argmin(axis=1)
+        other = drawn[every, second]
+        in_order = first <= second
+        keys.append(_mixed(np.where(in_order, low, other) * _MIX + np.where(in_order, other, low)))
+    keys = np.concatenate(keys) ^ np.arange(SKETCHES, dtype=np.uint64)
     both = _mixed(keys * _MIX + np.roll(keys, 1))
     return np.r_[keys, both].view(np.int64)
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        yield pd.DataFrame({"id": rows["id"], "buckets": [sketch(w) for w in rows["words"]]})
+def hashed(texts: list[str]) -> pd.DataFrame:
+    """``key``, ``words`` and ``buckets`` of each text.
+
+    The key is a 128-bit digest of the word sequence, null without a word; words are
+    hashed to 32 bits.
+    """
+    # Without an argument, bytes split at the six ASCII white-space characters.
+    cut = [text.encode("utf-8", "replace").split() for text in texts]
+    every = pd.util.hash_array(np.array([w for words in cut for w in words], dtype=object)).astype(np.uint32).view(np.int32)
+    words = np.split(every, np.cumsum([len(ws) for ws in cut])[:-1])
+    return pd.DataFrame({
+        "key": [hashlib.md5(b" ".join(ws)).digest() if ws else None for ws in cut],
+        "words": words,
+        "buckets": [sketch(hashes) if len(hashes) else np.zeros(0, np.int64) for hashes in words],
+    })
+
+
+def _hashed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        yield pd.concat([hashed(list(group)) for group in groups(texts)], ignore_index=True)
 
 
 def _aligned_in_band(a: np.ndarray, b: np.ndarray, band: int) -> int:
@@ -163,21 +187,24 @@ def classes(links: DataFrame) -> DataFrame:
             return found
 
 
-def text_key(text: Column) -> Column:
-    """128-bit key of the text's word sequence; null without a word."""
-    words = F.array_join(words_of(text), " ")
-    return F.when(words != "", F.unhex(F.md5(words)))
+def hashed_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """Every row's ``id`` and the ``digest`` of its text, with what :func:`hashed` makes of it.
+
+    Texts are read and cut into words once; all later steps use this table.
+    """
+    apply = F.pandas_udf(_hashed, "struct<key:binary,words:array<int>,buckets:array<long>>")
+    rows = docs.select(docs[id_col].alias("id"), whole_text(docs[text_col]).alias("text"))
+    rows = rows.select("id", F.unhex(F.md5("text")).alias("digest"), apply("text").alias("of"))
+    return saved(rows.select("id", "digest", "of.key", "of.words", "of.buckets"), "hashed-texts")
 
 
 def links(texts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of keys whose texts are near copies, with their ``similarity``.
 
-    ``texts`` has ``key`` and ``text``; rows with one key count once.
+    ``texts`` has ``key``, ``words`` and ``buckets``; rows with one key count once.
     """
-    hashed = lambda by: F.transform(words_of(F.col("text")), lambda w: by(w))
-    words = texts.select(F.col("key").alias("id"), hashed(F.xxhash64).alias("words"))
-    sketched = saved(words.mapInPandas(_sketches, "id binary, buckets array<long>"), "copy-sketches")
-    members = sketched.select("id", F.posexplode("buckets").alias("sketch", "bucket"))
+    sketched = saved(texts.select("key", "buckets").dropDuplicates(["key"]), "copy-sketches")
+    members = sketched.select(F.col("key").alias("id"), F.posexplode("buckets").alias("sketch", "bucket"))
     # Buckets take turns in which text is first, so a pair that shares several buckets is
     # compared, or linked by way of others, even if one text is like only one of them.
     turn = F.struct(F.xxhash64("id", F.col("sketch") % TURNS).alias("turn"), "id")
@@ -186,32 +213,34 @@ def links(texts: DataFrame) -> DataFrame:
     pairs = pairs.select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")).distinct()
     pairs = saved(pairs, "copy-candidates")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    compared = texts.join(needed.hint("merge"), "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
-    compared = saved(compared.select("key", hashed(F.hash).alias("words")), "copy-words")
+    # Copies are combined before the shuffle, so a text with very many is one row a task.
+    compared = texts.groupBy("key").agg(F.any_value("words").alias("words")).join(needed.hint("merge"), "key", "left_semi")
+    compared = saved(compared, "copy-words")
     of = lambda side: compared.select(F.col("key").alias(side), F.col("words").alias(f"words_{side}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b")
     checked = both.mapInPandas(_verified, "a binary, b binary, similarity double")
     return checked.where(F.col("similarity") >= SIMILAR_FROM)
 
 
-def near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """One row per distinct word sequence of ``docs``: ``key`` (see :func:`text_key`),
-    ``class_key``, shared by all that near copies connect, ``class_id``, the smallest id of
-    a document in the class, and ``first``, whether this sequence has that document.
+def near_copies(texts: DataFrame) -> DataFrame:
+    """One row per distinct word sequence of :func:`hashed_texts`: its ``key``; ``class_key``,
+    shared by all that near copies connect; ``class_id`` and ``class_digest``, of the document
+    with the smallest id in the class; and ``first``, whether this sequence has that document.
 
     Texts without a word are left out; they are no copies of each other. Null ids count
     only where a class has no other.
     """
-    rows = docs.select(docs[id_col].alias("id"), whole_text(docs[text_col]).alias("text"))
-    rows = rows.withColumn("key", text_key(F.col("text"))).where("key is not null")
-    texts = saved(rows.groupBy("key").agg(F.min("id").alias("id")), "distinct-texts")
-    found = classes(links(rows.select("key", "text"))).withColumnRenamed("id", "key")
-    texts = texts.join(found, "key", "left").withColumn("class_key", F.coalesce("class", "key"))
+    texts = texts.where("key is not null")
+    document = F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")
+    found = classes(links(texts)).withColumnRenamed("id", "key")
+    texts = saved(texts.groupBy("key").agg(F.min(document).alias("document")), "distinct-texts")
     # A text with several documents is one row here, and one with no near copy is its own class.
-    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
-    tops = texts.groupBy("class_key").agg(first)
-    texts = texts.join(tops, "class_key")
-    return texts.select("key", "class_key", F.col("first.id").alias("class_id"), (F.col("first.key") == F.col("key")).alias("first"))
+    texts = texts.join(found, "key", "left").withColumn("class_key", F.coalesce("class", "key"))
+    tops = texts.groupBy("class_key").agg(F.min(F.struct("document", "key")).alias("top"))
+    return texts.join(tops, "class_key").select(
+        "key", "class_key", F.col("top.document.id").alias("class_id"), F.col("top.document.digest").alias("class_digest"),
+        (F.col("top.key") == F.col("key")).alias("first"),
+    )
 
 
 def without_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -220,16 +249,18 @@ def without_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     It is the one with the smallest id; of rows alike in id and words, one stays. Rows
     without a word all stay.
     """
-    kept = saved(near_copies(docs, text_col, id_col).where("first").select("key", "class_id"), "copy-survivors")
-    rows = docs.select(F.struct("*").alias("doc"), docs[id_col].alias("class_id"), text_key(whole_text(docs[text_col])).alias("key"))
-    same = rows["key"].eqNullSafe(kept["key"]) & rows["class_id"].eqNullSafe(kept["class_id"])
-    one = rows.where("key is not null").join(kept.hint("merge"), same, "left_semi").dropDuplicates(["key", "class_id"])
-    return one.select("doc.*").unionByName(rows.where("key is null").select("doc.*"))
+    found = near_copies(hashed_texts(docs, text_col, id_col))
+    kept = saved(found.where("first").select(F.col("class_id").alias("id"), F.col("class_digest").alias("kept")), "copy-survivors")
+    text = whole_text(docs[text_col])
+    rows = docs.select(F.struct("*").alias("doc"), docs[id_col].alias("id"), F.unhex(F.md5(text)).alias("digest"), text.rlike(r"[^\x20\x09-\x0D]").alias("worded"))
+    same = rows["id"].eqNullSafe(kept["id"]) & (rows["digest"] == kept["kept"])
+    one = rows.where("worded").join(kept.hint("merge"), same, "left_semi").dropDuplicates(["id", "digest"])
+    return one.select("doc.*").unionByName(rows.where("not worded").select("doc.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id of its class of near copies; alone in it, its own id."""
-    docs = read_documents(spark, folder).select("doc_id", "text")
-    found = saved(near_copies(docs).select("key", "class_id"), "copy-classes")
-    rows = docs.select("doc_id", text_key(whole_text("text")).alias("key"))
-    return rows.join(found, "key", "left").select("doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
+    texts = hashed_texts(read_documents(spark, folder))
+    found = saved(near_copies(texts).select("key", "class_id"), "copy-classes")
+    rows = texts.select(F.col("id").alias("doc_id"), "key").join(found, "key", "left")
+    return rows.select("doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))

@@ -227,7 +227,7 @@ class PieceModel:
 BATCH_CHARS = 4_000_000
 
 
-def _groups(texts: pd.Series) -> Iterator[pd.Series]:
+def groups(texts: pd.Series) -> Iterator[pd.Series]:
     """The texts in order, in groups of about ``BATCH_CHARS`` characters."""
     for _, group in texts.groupby(texts.str.len().cumsum() // BATCH_CHARS, sort=False):
         yield group
@@ -246,7 +246,7 @@ def encoded(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFra
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel.load(content)
         for texts in batches:
-            ids = [x for group in _groups(texts) for x in model.encode(list(group))]
+            ids = [x for group in groups(texts) for x in model.encode(list(group))]
             yield pd.DataFrame({"pieces": ids, "decoded": [model.decode(x) for x in ids]})
 
     rows = docs.select(F.struct("*").alias("doc"), apply(whole_text(docs[text_col])).alias("out"))

@@ -81,7 +81,7 @@ def test_near_copies_form_classes(spark):
     base = prose(5, 300)
     edited = base.replace(base.split()[100], "changed", 1)
     texts = [base, edited, base, prose(6, 300), base[: len(base) // 2] + prose(8, 150)]
-    found = near_copies.near_copies(table(spark, texts)).collect()
+    found = near_copies.near_copies(near_copies.hashed_texts(table(spark, texts))).collect()
     assert sorted(r.class_id for r in found) == [0, 0, 3, 4]
     assert {r.doc_id for r in near_copies.without_copies(table(spark, texts)).collect()} == {0, 3, 4}
 
