@@ -32,6 +32,9 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words up to this length advance together; longer ones are rare and merge by a heap.
 MATRIX_LENGTH = 64
 
+# Encoded words kept for later texts; beyond this number the store starts anew.
+KNOWN_WORDS = 200_000
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = -1e30
 
@@ -49,6 +52,8 @@ class PieceModel:
         self.byte_ids, self.bytes = byte_ids, {i: b for b, i in byte_ids.items()}
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special and i not in self.bytes}
         self.longest = max(map(len, self.ids), default=1)
+        self.known: dict[str, np.ndarray] = {}
+        self.written = [self._written(i) for i in range(len(pieces))]
         by_length: dict[int, list[str]] = {}
         for piece in self.ids:
             by_length.setdefault(len(piece), []).append(piece)
@@ -195,9 +200,11 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
         cut = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        known: dict[str, np.ndarray] = {}
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        known = self.known
         by_length: dict[int, list[str]] = {}
-        for word in dict.fromkeys(w for words in cut for w in words):
+        for word in {w for words in cut for w in words if w not in known}:
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
             if self.unigram:
@@ -209,17 +216,17 @@ class PieceModel:
             known.update((w, np.array(ids, dtype=np.int32)) for w, ids in zip(words, found))
         return [np.concatenate([known[w] for w in words]) if words else np.zeros(0, dtype=np.int32) for words in cut]
 
+    def _written(self, i: int) -> bytes:
+        """What a piece adds to a decoded text."""
+        if i in self.bytes:
+            return bytes([self.bytes[i]])
+        if i == self.unknown:
+            return "⁇".encode()
+        return b"" if i in self.special else self.pieces[i].replace(SPACE, " ").encode("utf-8", "replace")
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded; unknown pieces read as U+2047."""
-        out = bytearray()
-        for i in map(int, ids):
-            if i in self.bytes:
-                out.append(self.bytes[i])
-            elif i == self.unknown:
-                out += "⁇".encode()
-            elif i not in self.special:
-                out += self.pieces[i].replace(SPACE, " ").encode("utf-8", "replace")
-        text = out.decode("utf-8", "replace")
+        text = b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
