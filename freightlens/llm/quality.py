@@ -175,9 +175,10 @@ def judged(measures: DataFrame, model: VoteModel) -> DataFrame:
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is kept, with their columns unchanged.
 
-    Repeated rows are judged alike. An empty table stays empty.
+    Repeated rows are judged alike. An empty table stays empty. Texts are measured once:
+    the model is fitted on the saved measures and then judges them.
     """
-    measures = measure(docs, text_col)
+    measures = saved(measure(docs, text_col), "measured-documents")
     return judged(measures, fit_votes(measures)).where("kept").select("doc.*")
 
 
