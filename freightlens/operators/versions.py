@@ -7,7 +7,7 @@ keeps only its best row per key before the shuffle, and re-sent rows collapse ea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Columns that a status change sets on an item.
@@ -72,6 +72,30 @@ def merge_status_updates(s: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_changes(latest_item_status(s), latest_changes(updates))
 
 
+def item_status_history(s: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each item's delivery status, with the time span in which it held.
+
+    Version 0 has the exported values; each ``update`` or ``cancel`` starts another, and a
+    ``delete`` only ends the one before. Changes of unknown items are left out. One window
+    over each item's own changes does all of it, so items and changes are not joined.
+    """
+    exported = latest_item_status(s).withColumn("exported", F.lit(True))
+    changes = updates.dropDuplicates(["order_item_id", "change_seq"])
+    rows = exported.unionByName(changes, allowMissingColumns=True)
+    in_order = Window.partitionBy("order_item_id").orderBy(F.col("change_seq").asc_nulls_first())
+    starts = F.coalesce(F.col("change_type") != "delete", F.lit(True))
+    rows = rows.select(
+        "*",
+        F.max("exported").over(in_order).alias("known"),
+        (F.count(F.when(starts, 1)).over(in_order) - 1).cast("int").alias("version"),
+        F.lead("updated_at").over(in_order).alias("valid_to"),
+        F.lead("change_seq").over(in_order).isNull().alias("is_current"),
+    )
+    return rows.where(F.col("known") & starts).select(
+        "order_item_id", "version", "change_seq", *CHANGED_COLUMNS, F.col("updated_at").alias("valid_from"), "valid_to", "is_current"
+    )
+
+
 # DuckDB SQL over the raw tables for the queries above.
 DEDUPE_SHIPMENT_LINES_SQL = """
 SELECT DISTINCT * FROM shipment_lines
@@ -97,3 +121,20 @@ SELECT i.order_item_id,
 FROM items i LEFT JOIN changes c ON i.order_item_id = c.order_item_id
 WHERE c.change_type IS NULL OR c.change_type <> 'delete'
 """
+
+ITEM_STATUS_HISTORY_SQL = f"""
+WITH items AS ({LATEST_ITEM_VERSIONS_SQL}),
+changes AS (
+  SELECT *, lead(updated_at) OVER w AS valid_to, lead(change_seq) OVER w IS NULL AS is_current
+  FROM (SELECT DISTINCT * FROM status_updates) WHERE order_item_id IN (SELECT order_item_id FROM items)
+  WINDOW w AS (PARTITION BY order_item_id ORDER BY change_seq)
+),
+firsts AS (SELECT order_item_id, min(change_seq) AS seq, arg_min(updated_at, change_seq) AS at FROM changes GROUP BY 1)
+SELECT i.order_item_id, 0 AS version, NULL AS change_seq, i.delivery_status, i.late_risk, i.real_days, i.ship_date_raw,
+       NULL AS valid_from, f.at AS valid_to, f.seq IS NULL AS is_current
+FROM items i LEFT JOIN firsts f ON i.order_item_id = f.order_item_id
+UNION ALL
+SELECT order_item_id, row_number() OVER (PARTITION BY order_item_id ORDER BY change_seq), change_seq, delivery_status,
+       late_risk, real_days, ship_date_raw, updated_at, valid_to, is_current
+FROM changes WHERE change_type <> 'delete'
+"""

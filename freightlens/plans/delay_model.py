@@ -5,8 +5,8 @@ category codes. The category codes go in as plain numbers, without one-hot codin
 Every step is a Spark job over the whole table: category counts and class counts
 are grouped aggregations, the split is a per-row hash, and the fit is Spark ML's
 distributed L-BFGS, whose per-iteration gradient is a tree aggregation over
-partitions. Only the fitted coefficients and the category labels (bounded by the
-number of distinct category values) reach the driver.
+partitions. Category codes are joined on. Only the fitted coefficients and a few counts
+reach the driver.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlens.functions.measures import count_true
+from freightlens.operators.joins import written_once
 
 LABEL = "late_risk"
 # Numeric features, in vector order.
@@ -72,37 +72,19 @@ def index_categories(inputs: DataFrame, columns: tuple[str, ...] = CATEGORY_FEAT
     )
 
 
-# Most category values the indexer may carry to the driver; the model's categories are
-# low-cardinality by design, so a larger table means a wrong column was chosen.
-MAX_CATEGORY_VALUES = 1_000_000
+def with_category_indexes(inputs: DataFrame, index_table: DataFrame, columns: tuple[str, ...] = CATEGORY_FEATURES) -> DataFrame:
+    """``inputs`` with each category's index from the index table, as ``<column>_idx``.
 
-
-class TooManyCategoriesError(ValueError):
-    """Raised when the category columns hold more distinct values than an indexer may keep."""
-
-
-def category_indexer(index_table: DataFrame, columns: tuple[str, ...] = CATEGORY_FEATURES) -> StringIndexerModel:
-    """A fitted ``StringIndexerModel`` whose label order is the index table's.
-
-    A value never seen, or null, maps to one past the last index of its column. The
-    labels travel to the driver (as they do for any fitted indexer), so their number
-    is checked against :data:`MAX_CATEGORY_VALUES` first.
+    A value never seen, or null, gets one past the last index of its column. Each lookup
+    is a join, so any number of values works; only the number of values per column
+    reaches the driver. Pass a written table, whose size the planner knows.
     """
-    rows = (
-        index_table.select("column_name", "category", "category_index").limit(MAX_CATEGORY_VALUES + 1).collect()
-    )
-    if len(rows) > MAX_CATEGORY_VALUES:
-        raise TooManyCategoriesError(f"more than {MAX_CATEGORY_VALUES} category values to index")
-    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
-    for r in rows:
-        labels[r["column_name"]].append((r["category_index"], r["category"]))
-    arrays = [[v for _, v in sorted(labels[c])] for c in columns]
-    return StringIndexerModel.from_arrays_of_labels(
-        arrays,
-        inputCols=list(columns),
-        outputCols=[c + INDEX_SUFFIX for c in columns],
-        handleInvalid="keep",
-    )
+    sizes = {r["column_name"]: r["count"] for r in index_table.groupBy("column_name").count().collect()}
+    for c in columns:
+        index = c + INDEX_SUFFIX
+        of = index_table.where(F.col("column_name") == c).select(F.col("category").alias(c), F.col("category_index").alias(index))
+        inputs = inputs.join(of, c, "left").withColumn(index, F.coalesce(index, F.lit(float(sizes.get(c, 0)))))
+    return inputs
 
 
 def class_balance(inputs: DataFrame) -> DataFrame:
@@ -152,6 +134,15 @@ def split_of(key: str | Column = "order_id", seed: int = SPLIT_SEED, train_perce
     return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
+def random_split(inputs: DataFrame, seed: int = SPLIT_SEED, train_share: float = TRAIN_PERCENT / 100) -> DataFrame:
+    """``inputs`` with ``split`` drawn for each row alone, whatever its values.
+
+    The draw follows a row's place in its partition, so it repeats on the same files under
+    the same settings. Use :func:`split_of` where an order's items must stay together.
+    """
+    return inputs.withColumn("split", F.when(F.rand(seed) < train_share, "train").otherwise("test"))
+
+
 def split_train_test(inputs: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """One row per distinct order of the model inputs with its split."""
     return inputs.select("order_id").distinct().select("order_id", split_of("order_id", seed).alias("split"))
@@ -162,19 +153,18 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURE_TERMS), outputCol="features")
 
 
-def featurize(inputs: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+def featurize(inputs: DataFrame, index_table: DataFrame) -> DataFrame:
     """``order_id``, ``label`` (double) and the ``features`` vector of each input row."""
-    indexed = indexer.transform(inputs)
-    out = assembler().transform(indexed)
+    out = assembler().transform(with_category_indexes(inputs, index_table))
     cols = ["order_id", F.col(LABEL).cast("double").alias("label"), "features", "split"]
     if "weight" in inputs.columns:
         cols.append("weight")
     return out.withColumn("split", split_of("order_id")).select(*cols)
 
 
-def assemble_features(inputs: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+def assemble_features(inputs: DataFrame, index_table: DataFrame) -> DataFrame:
     """Label and feature array per model input row, repeats included."""
-    return featurize(inputs, indexer).select(
+    return featurize(inputs, index_table).select(
         "order_id", F.col("label").cast("int").alias("label"), vector_to_array("features").alias("features")
     )
 
@@ -245,7 +235,7 @@ def area_under_roc(predictions: DataFrame, bins: int = 0) -> float:
 
 def score_bins(predictions: DataFrame, bins: int) -> DataFrame:
     """Late and other rows per bin of neighbouring scores, at most ``bins`` of them."""
-    scores = predictions.select(vector_to_array("probability")[1].alias("score"), "label")
+    scores = predictions.select(F.col("probability").alias("score"), "label")
     cuts = scores.approxQuantile("score", [k / bins for k in range(1, bins)], 0.1 / bins)
     edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
     binned = Bucketizer(splits=edges, inputCol="score", outputCol="bin").transform(scores)
@@ -286,26 +276,10 @@ class DelayModelRun:
     predictions: DataFrame
     not_late_weight: float | None
 
-    def pipeline(self, indexer: StringIndexerModel) -> PipelineModel:
-        return PipelineModel(stages=[indexer, assembler(), self.model])
-
     def release(self) -> None:
         self.features.unpersist()
 
 
-def spread_for_iterations(df: DataFrame) -> DataFrame:
-    """Rebalance a table that has fewer partitions than the cluster has task slots.
-
-    The fit scans the persisted features once per iteration, so every slot should
-    hold a share. A large table already has enough partitions and is left as it is
-    (no shuffle); only a small one is spread round-robin.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def run_delay_model(s: DataFrame, weighted: bool = False, max_iter: int | None = None) -> DelayModelRun:
     """Prepare inputs, index categories, assemble, split by order, fit and score.
 
@@ -314,13 +288,12 @@ def run_delay_model(s: DataFrame, weighted: bool = False, max_iter: int | None =
     call :meth:`DelayModelRun.release` when done.
     """
     inputs = model_inputs(s)
-    index_table = index_categories(inputs)
-    indexer = category_indexer(index_table)
+    index_table = written_once(index_categories(inputs), "category_indexes")
     weight = None
     if weighted:
         weight = not_late_weight(inputs)
         inputs = with_class_weights(inputs, weight)
-    features = spread_for_iterations(featurize(inputs, indexer)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = featurize(inputs, index_table).persist(StorageLevel.MEMORY_AND_DISK)
     iterations = max_iter if max_iter is not None else (50 if weighted else 20)
     model = fit_delay_model(features.where(F.col("split") == "train"), weighted=weighted, max_iter=iterations)
     predictions = predict_delay(model, features.where(F.col("split") == "test"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlens.functions import dates, labels
-from freightlens.operators import joins, quality, rankings, reports, rows, sketches, versions
+from freightlens.operators import joins, orders, quality, rankings, reports, rows, sketches, spellings, versions
 from freightlens.plans import delay_model as dm
 from freightlens.plans import etl
 from freightlens.plans.workspace import run_folder
@@ -285,6 +285,26 @@ def merge_status_updates(spark, folder):
 # Curated tables and ETL ----------------------------------------------------------------
 
 
+def item_status_history(spark, folder):
+    """Every version of each item's delivery status and when it held."""
+    return versions.item_status_history(shipments(spark, folder), status_updates(spark, folder))
+
+
+def order_fulfilment(spark, folder):
+    """Size, value and on-time completeness of each order."""
+    return orders.order_fulfilment(shipments(spark, folder))
+
+
+def department_backlog_by_day(spark, folder):
+    """Items ordered, shipped and waiting per department and day."""
+    return orders.department_backlog_by_day(shipments(spark, folder))
+
+
+def unify_category_spellings(spark, folder):
+    """The shipment table with one spelling per category value."""
+    return spellings.unify_category_spellings(shipments(spark, folder))
+
+
 def curated_shipments(spark, folder):
     """Curated shipment table with parsed times, delay label and delay days."""
     return etl.shipment_table(shipments(spark, folder))
@@ -315,9 +335,9 @@ def tracking_table_compact(spark, folder):
     return etl.tracking_table(shipments(spark, folder), compact=True)
 
 
-def curated_etl_job(spark, folder):
-    """Write the three full curated tables and count them back."""
-    return etl.run_etl(spark, shipments(spark, folder), run_folder(spark, "curated_etl"))
+def curated_etl_job(spark, folder, out_dir=None):
+    """Write the three full curated tables, replacing those in ``out_dir``, and count them back."""
+    return etl.run_etl(spark, shipments(spark, folder), out_dir or run_folder(spark, "curated_etl"))
 
 
 # The four shipment reports the container job delivers (the fifth is the fuel report), by name.
@@ -329,10 +349,10 @@ APP_REPORTS = {
 }
 
 
-def app_report_etl_job(spark, folder):
-    """Profile both inputs, write five reports, publish the compact curated tables."""
+def app_report_etl_job(spark, folder, out_dir=None):
+    """Profile both inputs, write five reports and the compact curated tables, replacing those in ``out_dir``."""
     s, f = shipments(spark, folder), fuel(spark, folder)
-    out = run_folder(spark, "app_report_etl")
+    out = out_dir or run_folder(spark, "app_report_etl")
     delivered = {"table_profile": tables.table_profile({"shipment_lines": s, "fuel_ratings": f})}
     delivered.update({name: make(s) for name, make in APP_REPORTS.items()})
     delivered["fuel_by_class"] = reports.fuel_by_class(f)
@@ -344,14 +364,18 @@ def app_report_etl_job(spark, folder):
 # Extract ingest -------------------------------------------------------------------------
 
 
-def ingest_shipment_extracts(spark, folder):
-    """Accepted shipment CSV extract lines, typed and bound by header."""
-    return extracts.ingest_shipment_extracts(extract_lines(spark, folder))
+def ingest_shipment_extracts(spark, folder, out_dir=None):
+    """Land shipment CSV extract lines, typed and bound by header, beside their quarantine."""
+    parsed = extracts.parse_shipment_extracts(extract_lines(spark, folder))
+    out = out_dir or run_folder(spark, "shipment_extracts")
+    return extracts.landed_and_quarantined(parsed, extracts.SHIPMENT_EXTRACT_FIELDS, out)[0]
 
 
-def ingest_fuel_extracts(spark, folder):
-    """Accepted fuel CSV extract lines, typed and bound by header."""
-    return extracts.ingest_fuel_extracts(extract_lines(spark, folder))
+def ingest_fuel_extracts(spark, folder, out_dir=None):
+    """Land fuel CSV extract lines, typed and bound by header, beside their quarantine."""
+    parsed = extracts.parse_fuel_extracts(extract_lines(spark, folder))
+    out = out_dir or run_folder(spark, "fuel_extracts")
+    return extracts.landed_and_quarantined(parsed, extracts.FUEL_FIELDS, out)[0]
 
 
 def extract_quarantine(spark, folder):
@@ -385,7 +409,7 @@ def class_weights(spark, folder):
 def assemble_features(spark, folder):
     """Label and eleven-slot feature array per model input row."""
     inputs = dm.model_inputs(shipments(spark, folder))
-    return dm.assemble_features(inputs, dm.category_indexer(dm.index_categories(inputs)))
+    return dm.assemble_features(inputs, joins.written_once(dm.index_categories(inputs), "category_indexes"))
 
 
 def split_train_test(spark, folder):
@@ -393,6 +417,11 @@ def split_train_test(spark, folder):
     return dm.split_train_test(dm.model_inputs(shipments(spark, folder)))
 
 
+def random_train_test_split(spark, folder):
+    """Model rows with a random 80/20 split, drawn row by row."""
+    return dm.random_split(dm.model_inputs(shipments(spark, folder)))
+
+
 def fit_delay_model(spark, folder):
     """Coefficients of the unweighted late-delivery model."""
     run = dm.run_delay_model(shipments(spark, folder))
@@ -501,12 +530,17 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
+# Results with a row or more per shipment row: whole runs count them and keep no copy.
+COUNTED_ONLY = ("expand_mode_keys", "late_shipments", "with_department_average")
+
+
 def _write_outputs(spark, outputs: dict[str, DataFrame], out: str) -> DataFrame:
-    """Write each named output table and list them with their row counts."""
+    """Write each report and list all outputs with their row counts."""
     for name, df in outputs.items():
-        tables.write_table(df, f"{out}/{name}")
+        if name not in COUNTED_ONLY:
+            tables.write_table(df, f"{out}/{name}")
     listed = [
-        tables.read_table(spark, f"{out}/{name}")
+        (outputs[name] if name in COUNTED_ONLY else tables.read_table(spark, f"{out}/{name}"))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("output_name"), "row_count", F.lit(None).cast("double").alias("metric"))
         for name in outputs

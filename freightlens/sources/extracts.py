@@ -268,6 +268,24 @@ def ingest_fuel_extracts(lines: DataFrame) -> DataFrame:
     return _accepted(parse_fuel_extracts(lines), FUEL_FIELDS)
 
 
+LANDED, QUARANTINED = "landed", "quarantined"
+
+
+def land(parsed: DataFrame, out_dir: str) -> None:
+    """Write parsed lines in one pass: accepted ones to ``state=landed``, rejected ones to
+    ``state=quarantined`` with their reason and text. Earlier output there is replaced."""
+    state = F.when(F.col("reason").isNull(), LANDED).otherwise(QUARANTINED)
+    text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed.withColumns({"state": state, "line_text": text}).write.mode("overwrite").partitionBy("state").parquet(out_dir)
+
+
+def landed_and_quarantined(parsed: DataFrame, fields: tuple[tuple[str, T.DataType], ...], out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`land` the lines, then read the accepted and the rejected ones back."""
+    land(parsed, out_dir)
+    lines = parsed.sparkSession.read.schema(T.StructType([*parsed.schema.fields, T.StructField("state", T.StringType())])).parquet(out_dir)
+    return _accepted(lines.where(F.col("state") == LANDED), fields), _rejected(lines.where(F.col("state") == QUARANTINED))
+
+
 def shipment_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected shipment extract lines with their reasons."""
     return _rejected(parse_shipment_extracts(lines))
@@ -332,3 +350,15 @@ def read_fuel_csv(spark: SparkSession, path: str, encoding: str = FUEL_ENCODING)
     prefixed = lines.withColumn("file_name", F.concat(F.lit("fuel/"), F.col("file_name")))
     parsed = parse_extract_lines(prefixed, "fuel/", encoding, FUEL_HEADERS, FUEL_FIELDS)
     return _accepted(parsed, FUEL_FIELDS).drop("source_file", "line_no")
+
+
+def load_shipments_csv(spark: SparkSession, path: str, encoding: str = SHIPMENT_ENCODING) -> DataFrame:
+    """Typed shipment rows of one CSV file of any size, read by several tasks.
+
+    Columns bind by the file's header; others are ignored. Records end at line ends, which
+    lets Spark split the file. An empty field, and a number that does not parse, is null.
+    Use :func:`read_shipments_csv` for a folder whose files order their columns differently.
+    """
+    lines = spark.read.csv(path, header=True, encoding=encoding, escape='"', maxCharsPerColumn=-1)
+    source = {column: name for name, column in SHIPMENT_HEADERS.items()}
+    return lines.select(*(F.col(f"`{source[c]}`").try_cast(t).alias(c) for c, t in SHIPMENT_EXTRACT_FIELDS))

@@ -53,9 +53,9 @@ def test_large_values_and_nan(spark):
 
 
 def test_score_bins_stay_within_their_number(spark):
-    from pyspark.ml.functions import array_to_vector
-
+    # Shaped like the model's predictions: one probability per row.
     score = F.col("id") / 2788
-    rows = spark.range(2788).select(array_to_vector(F.array(1 - score, score)).alias("probability"), (F.hash("id") % 100 < 100 * score).cast("int").alias("label"))
-    assert delay_model.score_bins(rows, 1000).count() <= 1000
-    assert abs(delay_model.area_under_roc(rows) - delay_model.area_under_roc(rows, 1000)) < 0.01
+    rows = spark.range(2788).select(score.alias("probability"), (F.hash("id") % 100 < 100 * score).cast("int").alias("label"))
+    assert 500 < delay_model.score_bins(rows, 1000).count() <= 1000
+    row = delay_model.model_auc(rows).first()
+    assert abs(row.auc - row.auc_binned) < 0.01

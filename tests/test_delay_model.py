@@ -18,10 +18,16 @@ def test_index_order_and_unseen_values(spark):
     table = dm.index_categories(fit_on, ("shipping_mode",))
     got = {r.category: (r.category_index, r.row_count) for r in table.collect()}
     assert got == {"z": (0.0, 2), "a": (1.0, 1), "b": (2.0, 1)}
-    indexer = dm.category_indexer(table, ("shipping_mode",))
     apply_to = spark.createDataFrame([("z",), ("a",), ("new",), (None,)], "shipping_mode string")
-    out = [r.shipping_mode_idx for r in indexer.transform(apply_to).collect()]
-    assert out == [0.0, 1.0, 3.0, 3.0]
+    out = dm.with_category_indexes(apply_to, table, ("shipping_mode",)).collect()
+    assert {r.shipping_mode: r.shipping_mode_idx for r in out} == {"z": 0.0, "a": 1.0, "new": 3.0, None: 3.0}
+
+
+def test_random_split_keeps_rows_and_repeats(spark):
+    inputs = spark.range(20000)
+    rows = dm.random_split(inputs).collect()
+    assert [r.id for r in rows] == list(range(20000)) and rows == dm.random_split(inputs).collect()
+    assert abs(sum(r.split == "train" for r in rows) / 20000 - 0.8) < 2 / 20000**0.5
 
 
 def test_class_weights_balance_and_missing_class(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_for, folder
 from freightlens.functions import dates, labels
-from freightlens.operators import joins, quality, rows, versions
+from freightlens.operators import joins, orders, quality, rows, spellings, versions
 from freightlens.plans import delay_model, etl
 from freightlens.plans import table_queries as tq
 from freightlens.sources import tables
@@ -26,6 +26,10 @@ CASES = {
     "dedupe_shipment_lines": (tq.dedupe_shipment_lines, versions.DEDUPE_SHIPMENT_LINES_SQL),
     "latest_item_versions": (tq.latest_item_versions, versions.LATEST_ITEM_VERSIONS_SQL),
     "merge_status_updates": (tq.merge_status_updates, versions.MERGE_STATUS_UPDATES_SQL),
+    "item_status_history": (tq.item_status_history, versions.ITEM_STATUS_HISTORY_SQL),
+    "order_fulfilment": (tq.order_fulfilment, orders.ORDER_FULFILMENT_SQL),
+    "department_backlog_by_day": (tq.department_backlog_by_day, orders.DEPARTMENT_BACKLOG_BY_DAY_SQL),
+    "unify_category_spellings": (tq.unify_category_spellings, spellings.UNIFY_CATEGORY_SPELLINGS_SQL),
     "curated_shipments": (tq.curated_shipments, etl.CURATED_SHIPMENTS_SQL),
     "curated_shipments_compact": (tq.curated_shipments_compact, etl.CURATED_SHIPMENTS_COMPACT_SQL),
     "tracking_table": (tq.tracking_table, etl.TRACKING_TABLE_SQL),
