@@ -52,7 +52,7 @@ class PieceModel:
         self.byte_ids, self.bytes = byte_ids, {i: b for b, i in byte_ids.items()}
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special and i not in self.bytes}
         self.longest = max(map(len, self.ids), default=1)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.written = [self._written(i) for i in range(len(pieces))]
         by_length: dict[int, list[str]] = {}
         for piece in self.ids:
@@ -213,8 +213,9 @@ class PieceModel:
                 found = self._merged_words(words)
             else:
                 found = map(self._merged_long, words)
-            known.update((w, np.array(ids, dtype=np.int32)) for w, ids in zip(words, found))
-        return [np.concatenate([known[w] for w in words]) if words else np.zeros(0, dtype=np.int32) for words in cut]
+            # As bytes, a word's ids take a third of an array's memory and join faster.
+            known.update((w, np.array(ids, dtype=np.int32).tobytes()) for w, ids in zip(words, found))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32) for words in cut]
 
     def _written(self, i: int) -> bytes:
         """What a piece adds to a decoded text."""
@@ -231,7 +232,7 @@ class PieceModel:
 
 
 # Characters encoded at a time, so that a task's memory does not follow the batch's texts.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 def groups(texts: pd.Series) -> Iterator[pd.Series]:
@@ -252,8 +253,9 @@ def encoded(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFra
     @F.pandas_udf("struct<pieces:array<int>,decoded:string>")
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel.load(content)
-        for texts in batches:
-            ids = [x for group in groups(texts) for x in model.encode(list(group))]
+        # Each group is handed back at once, so a worker never holds a whole batch's results.
+        for group in (group for texts in batches for group in groups(texts)):
+            ids = model.encode(list(group))
             yield pd.DataFrame({"pieces": ids, "decoded": [model.decode(x) for x in ids]})
 
     rows = docs.select(F.struct("*").alias("doc"), apply(whole_text(docs[text_col])).alias("out"))
