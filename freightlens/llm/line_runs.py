@@ -5,7 +5,10 @@ compare one line; each round compares twice as many, by the ranks of the two hal
 Ranks are numbered in sorted order, so suffixes that share their first lines stand side
 by side and form an interval. An interval whose shared lines hold enough words is a
 repeated run: its first place in the corpus stays, and the lines of its later copies go.
-Runs that overlap join up to the longest repeated ones.
+
+Two sorts of run are looked at: the shortest with enough words from each line on, and the
+shortest up to each line. Every line of a longer repeated run lies in one of them, so
+together they join up to the longest repeated runs.
 
 Only line hashes and positions are shuffled, and a suffix drops out as soon as nothing
 else begins like it. A frequent line is one row wherever ranks are settled.
@@ -43,18 +46,28 @@ def _run_lengths(words: Column) -> Column:
     return F.when(F.size(words) > 0, let(sums, search))
 
 
+def _longest_lengths(least: Column) -> Column:
+    """For each line, the lines of the longest run from it on that is the shortest up to its last line.
+
+    ``least`` comes from :func:`_run_lengths`. Runs between the two lengths are all the shortest
+    up to their last line, since the next line begins none that ends so early.
+    """
+    return F.transform(least, lambda x, i: F.when(x.isNotNull(), F.greatest(x, F.coalesce(F.get(least, i + 1), F.size(least) - i))))
+
+
 def line_table(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """One row per line with a word: ``key``, ``at``, its ``line`` number, ``hash`` and ``length``,
-    the lines that the shortest run worth removing takes from here."""
+    """One row per line with a word: ``key``, ``at``, its ``line`` number, ``hash``, and the
+    ``least`` and ``most`` lines of the runs that begin here."""
     text = whole_text(docs[text_col])
     lines = F.transform(
         F.split(text, "\n"),
         lambda x, i: F.struct(i.alias("line"), F.xxhash64(x).alias("hash"), F.size(words_of(x)).cast("bigint").alias("words")),
     )
     rows = docs.select(row_key(docs[id_col], text).alias("key"), F.filter(lines, lambda x: x["words"] > 0).alias("lines"))
-    rows = rows.distinct().withColumn("lengths", _run_lengths(F.transform("lines", lambda x: x["words"])))
-    rows = rows.select("key", F.posexplode(F.arrays_zip("lines", "lengths")).alias("at", "x"))
-    return rows.select("key", "at", "x.lines.line", "x.lines.hash", F.col("x.lengths").alias("length"))
+    rows = rows.distinct().withColumn("least", _run_lengths(F.transform("lines", lambda x: x["words"])))
+    rows = rows.withColumn("most", _longest_lengths(F.col("least")))
+    rows = rows.select("key", F.posexplode(F.arrays_zip("lines", "least", "most")).alias("at", "x"))
+    return rows.select("key", "at", "x.lines.line", "x.lines.hash", "x.least", "x.most")
 
 
 def _ranked(groups: DataFrame, *by: str) -> DataFrame:
@@ -71,7 +84,7 @@ def suffix_ranks(lines: DataFrame) -> DataFrame:
     """
     ranks = _ranked(lines.groupBy("hash").count(), "hash").withColumnRenamed("rank", "rank0")
     suffixes = saved(lines.join(ranks, "hash").drop("hash"), "line-suffixes")
-    longest = suffixes.agg(F.max("length")).first()[0] or 1
+    longest = suffixes.agg(F.max("most")).first()[0] or 1
     for k in range(longest.bit_length() - 1):
         ahead = Window.partitionBy("key").orderBy("at").rangeBetween(2**k, 2**k)
         halves = suffixes.withColumn("half", F.max(f"rank{k}").over(ahead))
@@ -88,9 +101,9 @@ def later_copies(suffixes: DataFrame) -> DataFrame:
     lines, which together cover it.
     """
     levels = sorted((c for c in suffixes.columns if c.startswith("rank")), key=lambda c: int(c[4:]))
-    suffixes = suffixes.select("key", "at", "line", "length", F.array(*levels).alias("ranks"))
+    suffixes = suffixes.select("key", "at", "line", "least", "most", F.array(*levels).alias("ranks"))
     level = F.floor(F.log2(F.col("length") + 0.5)).cast("int")
-    starts = suffixes.where("length is not null").withColumn("level", level)
+    starts = suffixes.where("least is not null").withColumn("length", F.explode(F.sequence("least", "most"))).withColumn("level", level)
     starts = starts.withColumn("first", F.get("ranks", F.col("level"))).where("first is not null")
     starts = starts.select("key", F.col("at").alias("start"), "length", "level", "first", (F.col("at") + F.col("length") - F.pow(F.lit(2), "level").cast("int")).alias("at"))
     runs = starts.join(suffixes.select("key", "at", "ranks"), ["key", "at"]).withColumn("last", F.get("ranks", F.col("level")))

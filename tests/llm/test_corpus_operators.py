@@ -77,6 +77,35 @@ def test_later_copies_of_a_run_go(spark):
     assert [r.kept_text for r in rows] == [texts[0], prose(2, 36), "", texts[3]]
 
 
+def test_repeated_runs_go_whole(spark):
+    long, short = " ".join(f"w{i}" for i in range(60)), "five words stand here too"
+    texts = [f"{long}\n{short}\nfirst", f"second\n{long}\n{short}", f"{short}\nthird"]
+    rows = line_runs.without_repeated_runs(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert [r.kept_text for r in rows] == [texts[0], "second", texts[2]]
+
+
+def test_removed_lines_match_brute_force(spark):
+    draw = random.Random(4)
+    sizes = [1, 2, 3, 7, 20, 45, 60]
+    passages = [[draw.choice(sizes) for _ in range(12)] for _ in range(4)]
+    texts = []
+    for _ in range(12):
+        parts = [p[draw.randint(0, 6) : draw.randint(6, 12)] + [draw.choice(sizes)] for p in draw.sample(passages, 3)]
+        texts.append([size for part in parts for size in part])
+    seen, expected = set(), []
+    for lines in texts:
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                if sum(lines[i:j]) >= line_runs.MIN_WORDS:
+                    run = tuple(lines[i:j])
+                    gone |= set(range(i, j)) if run in seen else set()
+                    seen.add(run)
+        expected.append("\n".join(" ".join(["w"] * size) for k, size in enumerate(lines) if k not in gone))
+    rows = line_runs.without_repeated_runs(table(spark, ["\n".join(" ".join(["w"] * s) for s in lines) for lines in texts]))
+    assert [r.kept_text for r in rows.orderBy("doc.doc_id").collect()] == expected
+
+
 def test_near_copies_form_classes(spark):
     base = prose(5, 300)
     edited = base.replace(base.split()[100], "changed", 1)
