@@ -85,13 +85,30 @@ def ordered_templates(frequency: DataFrame) -> DataFrame:
     return templates.join(frequency, "word", "left").withColumn("place", F.row_number().over(by_frequency) - 1)
 
 
+def tightest(wanted: Column, words: Column) -> Column:
+    """``width`` and ``at`` of the shortest stretch of ``words`` with all of ``wanted``.
+
+    Of several, one that begins with the first wanted word is taken, so that a stretch does
+    not start at the end of the notice before.
+    """
+
+    def ends(i: Column) -> Column:
+        tail = F.slice(words, i + 1, F.size(words))
+        return F.transform(wanted, lambda w: F.array_position(tail, w).cast("int"))
+
+    every = F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.struct(ends(i).alias("ends"), i.alias("at")))
+    whole = F.filter(every, lambda x: F.array_min(x["ends"]) > 0)
+    stretch = lambda x: F.struct(F.array_max(x["ends"]).alias("width"), (F.get(x["ends"], F.lit(0)) > 1).alias("late"), x["at"].alias("at"))
+    return F.array_min(F.transform(whole, stretch))
+
+
 def matching_blocks(docs: DataFrame) -> DataFrame:
     """Every block and template that meet the threshold.
 
     ``docs`` has ``key`` and ``words``. Returns ``key``, ``label``, ``block`` (its first
     word's position), ``score``, the containment, and ``best``: whether no other template
-    shares more words, or as many of its fewer ones, with a block close by. It tells
-    apart licences whose notices differ by a word.
+    shares more words, or as many of its fewer ones, with the same stretch of text. It tells
+    apart licences whose notices differ by a word, and keeps notices that stand side by side.
     """
     known = sorted({word for _, text in TEMPLATES for word in text.split()})
     present = docs.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word"))
@@ -118,11 +135,19 @@ def matching_blocks(docs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("half", F.explode(F.array(half, half - 1))).where("half >= 0")
     pairs = pairs.withColumn("block", F.col("half") * F.col("length"))
     inside = F.slice("near", (F.col("block") - F.col("from") + 1).cast("int"), 2 * F.col("length"))
-    pairs = pairs.withColumn("shared", F.size(F.array_intersect("words", inside))).where("shared >= needed")
-    blocks = pairs.select("key", "label", "block", "shared", (F.col("shared") / F.size("words")).alias("score")).distinct()
-    close_by = Window.partitionBy("key").orderBy("block").rangeBetween(-REACH, REACH)
-    match = F.struct("shared", "score")
-    return blocks.withColumn("best", match == F.max(match).over(close_by)).drop("shared")
+    pairs = pairs.withColumn("inside", inside).withColumn("common", F.array_intersect("words", "inside"))
+    pairs = pairs.withColumn("shared", F.size("common")).where("shared >= needed")
+    pairs = pairs.withColumn("stretch", tightest(F.col("common"), F.col("inside")))
+    start = F.col("block") + F.col("stretch.at")
+    blocks = pairs.select(
+        "key", "label", "block", start.alias("start"), (start + F.col("stretch.width")).alias("end"),
+        F.struct("shared", (F.col("shared") / F.size("words")).alias("score")).alias("match"),
+    ).distinct()
+    # No stretch is longer than REACH, so those that overlap begin within it.
+    close_by = Window.partitionBy("key").orderBy("start").rangeBetween(-REACH, REACH)
+    blocks = blocks.withColumn("near", F.collect_set(F.struct("start", "end", "match")).over(close_by))
+    better = lambda x: (x["match"] > F.col("match")) & (x["start"] < F.col("end")) & (x["end"] > F.col("start"))
+    return blocks.select("key", "label", "block", "match.score", (~F.exists("near", better)).alias("best"))
 
 
 def scan(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

@@ -141,6 +141,12 @@ def test_licence_blocks_are_found(spark):
     assert rows[1].places == [1, 3]
 
 
+def test_licence_notices_side_by_side_are_both_found(spark):
+    texts = ["Licensed under the Apache License, Version 2.0. Documentation licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0."]
+    rows = licences.scan(table(spark, texts)).orderBy("id").collect()
+    assert [r.labels for r in rows] == [["apache", "cc-by"], ["cc-by", "cc-by-sa"]]
+
+
 def test_models_tell_random_strings_from_names(spark):
     ratios = secret_scan.train(secret_scan.labelled_samples(table(spark, [prose(i, 200) for i in range(30)])))
     # Made up for the test: digests as random strings, joined words as names.
