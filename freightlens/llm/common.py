@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.plans.workspace import run_folder
@@ -33,6 +33,18 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, job: str, *order: str | Column) -> DataFrame:
+    """``rows`` with ``number``, their place from 0 in the given order over the whole table.
+
+    All tasks sort a range each. Only the number of rows in each range is brought together.
+    """
+    place = F.monotonically_increasing_id()
+    placed = saved(rows.orderBy(*order).select("*", F.shiftright(place, 33).alias("range"), (place % 2**33).alias("at")), job)
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return placed.join(F.broadcast(starts), "range").withColumn("number", F.col("start") + F.col("at")).drop("range", "start", "at")
+
+
 def whole_text(column: str | Column = "text") -> Column:
     """The text, with a missing one read as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -45,7 +45,7 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
-]
+]
 
 # Words on either side of a template word within which its blocks lie.
 REACH = 2 * max(len(text.split()) for _, text in TEMPLATES)
@@ -142,7 +142,7 @@ def matching_blocks(docs: DataFrame) -> DataFrame:
     blocks = pairs.select(
         "key", "label", "block", start.alias("start"), (start + F.col("stretch.width")).alias("end"),
         F.struct("shared", (F.col("shared") / F.size("words")).alias("score")).alias("match"),
-    ).distinct()
+    ).distinct()
     # No stretch is longer than REACH, so those that overlap begin within it.
     close_by = Window.partitionBy("key").orderBy("start").rangeBetween(-REACH, REACH)
     blocks = blocks.withColumn("near", F.collect_set(F.struct("start", "end", "match")).over(close_by))

@@ -104,7 +104,7 @@ def hashed(texts: list[str]) -> pd.DataFrame:
         "key": [hashlib.md5(b" ".join(ws)).digest() if ws else None for ws in cut],
         "words": words,
         "buckets": [sketch(hashes) if len(hashes) else np.zeros(0, np.int64) for hashes in words],
-    })
+    })
 
 
 def _hashed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -240,7 +240,7 @@ def near_copies(texts: DataFrame) -> DataFrame:
     return texts.join(tops, "class_key").select(
         "key", "class_key", F.col("top.document.id").alias("class_id"), F.col("top.document.digest").alias("class_digest"),
         (F.col("top.key") == F.col("key")).alias("first"),
-    )
+    )
 
 
 def without_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

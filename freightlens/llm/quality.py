@@ -31,7 +31,7 @@ VOTES = GOOD, ABSTAIN, POOR = 1, 0, -1
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
     "n_stops",
-)
+)
 
 
 def _windows(hashes: str) -> Column:

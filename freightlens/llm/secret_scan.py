@@ -135,4 +135,4 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc.doc_id", *(count(kind).alias(f"n_{kind}") for kind in FORMS),
         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"),
-    )
+    )
