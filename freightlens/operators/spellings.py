@@ -11,7 +11,7 @@ from freightlens.sources.tables import SHIPMENT_FIELDS
 SPELLED_COLUMNS = (
     "shipping_mode", "delivery_status", "department", "category", "market", "order_type", "customer_segment", "order_region",
     "order_country", "order_city",
-)
+)
 
 
 def common_spellings(s: DataFrame, columns: tuple[str, ...] = SPELLED_COLUMNS) -> DataFrame:

@@ -34,7 +34,7 @@ def test_changes_are_merged_and_kept_as_history(spark):
     history = versions.item_status_history(items, changes(spark)).orderBy("order_item_id", "version").collect()
     assert [(r.order_item_id, r.version, r.change_seq, r.is_current) for r in history] == [
         (1, 0, None, False), (1, 1, 1, False), (1, 2, 3, True), (2, 0, None, False), (3, 0, None, True),
-    ]
+    ]
     assert history[0].valid_to == history[1].valid_from == history[3].valid_to == DAY
 
 
@@ -45,7 +45,7 @@ def test_order_counts_its_current_items(spark):
         {"order_item_id": 1, "extract_ts": new, "quantity": 2},
         {"order_item_id": 2, "quantity": None, "sales": None, "delivery_status": None},
         {"order_item_id": 3, "order_id": 2},
-    ])
+    ])
     rows = {r.order_id: r for r in orders.order_fulfilment(items).collect()}
     assert (rows[1].item_count, rows[1].total_quantity, rows[1].total_sales, rows[1].late_items) == (2, 2, 10.0, 0)
     assert (rows[1].on_time_in_full, rows[2].on_time_in_full) == (False, True)
