@@ -18,27 +18,27 @@ import os
 import struct
 from collections.abc import Iterator
 from itertools import chain, pairwise
+from string import punctuation
 from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.llm.common import read_documents, saved, whole_text
-from freightlens.llm.pieces import groups
+from freightlens.llm.pieces import BATCH_CHARS
 from freightlens.plans.workspace import run_folder
 
 # Characters of text that one file holds, about.
 FILE_CHARS = 32_000_000
 
-# Encoded words kept for later texts, and the longest that is kept.
-KNOWN_WORDS = 500_000
+# Encoded words, and parts of words, kept for later texts, and the longest that is kept.
+KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 64
 
-# Marks that may follow a word.
-MARKS = ".,;:!?"
-
 # Numbers that open frames which decompressors skip: filler, document ids, seek table.
 FILLER, DOCUMENT_IDS, SEEK_TABLE = 0x184D2A50, 0x184D2A51, 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -117,61 +117,85 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         self.known: dict[str, bytes] = {}
-        once = self._encoded([" \n", "Ab.", "ab", "."])
+        self.parts = {"": b""}
+        once = self._encoded([" \n", "Ab" + punctuation, punctuation])
         self.by_word = not once[0]
-        self.by_letters = self.by_word and once[1] == once[2] + once[3]
+        special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.by_letters = once[1] == self._merged(["ab"])[0] + once[2] and not any(map(str.isalpha, special))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        ids = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return self._written([x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)])
+
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Words of plain letters, which need no normalising or cutting."""
+        apply = self.tokenizer.model.tokenize
+        return self._written([[token.id for token in apply(word)] for word in words])
+
+    @staticmethod
+    def _written(ids: list[list[int]]) -> list[bytes]:
         ends = np.cumsum([0, *map(len, ids)]) * 4
         together = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
         return [together[a:b] for a, b in pairwise(ends.tolist())]
 
     def _parts(self, word: str) -> tuple[str, str]:
-        """A word's lower-case letters and the marks behind them, or the word as it is."""
-        letters = word.rstrip(MARKS)
-        plain = self.by_letters and letters.isascii() and letters.isalpha()
-        return (letters.lower(), word[len(letters) :]) if plain else (word, "")
+        """A word's letters, in lower case if plain, and the marks behind them; other words stay whole."""
+        letters = word.rstrip(punctuation)
+        if not self.by_letters or not letters.isalpha():
+            return "", word
+        return letters.lower() if letters.isascii() else letters, word[len(letters) :]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         if not self.by_word:
             return self._encoded(texts)
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known = self.known
+        # Parts cost more to encode than words to put together, so each have their own limit.
+        self.known = self.known if len(self.known) < KNOWN_WORDS else {}
+        self.parts = self.parts if len(self.parts) < KNOWN_WORDS else {"": b""}
+        known, parts = self.known, self.parts
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         new = {w: self._parts(w) for w in set(chain.from_iterable(cut)) if w not in known}
-        parts = [part for part in set(chain.from_iterable(new.values())) if part not in known]
-        known.update(zip(parts, self._encoded(parts)))
-        known.update((w, known[a] + known[b]) for w, (a, b) in new.items() if b or w != a)
+        missing = {part for part in chain.from_iterable(new.values()) if part not in parts}
+        plain = [part for part in missing if self.by_letters and part.isascii() and part.isalpha()]
+        parts.update(zip(plain, self._merged(plain)))
+        others = [part for part in missing if part not in parts]
+        parts.update(zip(others, self._encoded(others)))
+        known.update((w, parts[a] + parts[b]) for w, (a, b) in new.items())
         ids = [b"".join(map(known.__getitem__, words)) for words in cut]
-        for word in {*new, *parts}:
-            if len(word) > KNOWN_LENGTH:
-                del known[word]
+        for word in [w for w in new if len(w) > KNOWN_LENGTH]:
+            del known[word]
+        for part in [w for w in missing if len(w) > KNOWN_LENGTH]:
+            del parts[part]
         return ids
 
 
-def _file(batches: Iterator[pd.DataFrame], encoder: WordEncoder, end: bytes) -> Iterator[pd.DataFrame]:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in order, about ``BATCH_CHARS`` bytes of text at a time."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+    starts = np.flatnonzero(np.diff(ends // BATCH_CHARS, prepend=-1)).tolist()
+    for a, b in pairwise([*starts, len(ends)]):
+        yield batch.slice(a, b - a)
+
+
+def _file(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end: bytes) -> Iterator[pa.RecordBatch]:
     """One file as rows, each without the byte that the sink adds."""
     import xxhash
     import zstandard
 
+    rows = lambda values: pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], ["value"])
     compressor = zstandard.ZstdCompressor()
     entries, labels = [], []
-    for rows in batches:
-        for texts in groups(rows["text"]):
-            out = []
-            for doc_id, ids in zip(rows["id"][texts.index], encoder.encode(list(texts))):
-                content = ids + end
-                row = compressor.compress(content) + _skipped(FILLER, _LAST_BYTE)
-                entries.append((len(row), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
-                labels.append((0, 0) if doc_id is None else (int(doc_id), 1))
-                out.append(row[:-1])
-            yield pd.DataFrame({"value": out})
+    for texts in (texts for batch in batches for texts in _slices(batch)):
+        out = []
+        for doc_id, ids in zip(texts.column("id").to_pylist(), encoder.encode(texts.column("text").to_pylist())):
+            content = ids + end
+            row = compressor.compress(content) + _skipped(FILLER, _LAST_BYTE)
+            entries.append((len(row), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
+            labels.append((0, 0) if doc_id is None else (doc_id, 1))
+            out.append(row[:-1])
+        yield rows(out)
     table = np.array(entries, ENTRY).tobytes() + struct.pack("<IBI", len(entries), CHECKSUMS, SEEKABLE)
     last = _skipped(DOCUMENT_IDS, np.array(labels, LABEL).tobytes()) + _skipped(SEEK_TABLE, table)
-    yield pd.DataFrame({"value": [last[:-1]]})
+    yield rows([last[:-1]])
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, text_col: str = "text", id_col: str = "doc_id") -> None:
@@ -184,14 +208,13 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, t
         content = file.read()
     end = struct.pack("<I", end_id)
 
-    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _file(batches, WordEncoder(content), end)
 
-    # As text, ids reach the tasks whole even where some are null.
-    rows = docs.select(docs[id_col].cast("bigint").alias("order"), docs[id_col].cast("string").alias("id"), whole_text(docs[text_col]).alias("text"))
+    rows = docs.select(docs[id_col].cast("bigint").alias("id"), whole_text(docs[text_col]).alias("text"))
     n_files = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // FILE_CHARS + 1
-    rows = rows.repartitionByRange(n_files, "order").sortWithinPartitions("order", "text").select("id", "text")
-    out = rows.mapInPandas(files, "value binary").select(F.col("value").cast("string"))
+    rows = rows.repartitionByRange(n_files, "id").sortWithinPartitions("id", "text")
+    out = rows.mapInArrow(files, "value binary").select(F.col("value").cast("string"))
     out.write.option("encoding", "ISO-8859-1").option("lineSep", _LAST_BYTE.decode("ISO-8859-1")).text(path)
 
 
