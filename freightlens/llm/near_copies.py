@@ -250,11 +250,12 @@ def without_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     without a word all stay.
     """
     found = near_copies(hashed_texts(docs, text_col, id_col))
-    kept = saved(found.where("first").select(F.col("class_id").alias("id"), F.col("class_digest").alias("kept")), "copy-survivors")
+    # One key without nulls lets the join and the choice among repeated rows share a shuffle.
+    kept = saved(found.where("first").select(F.struct(F.col("class_id").alias("id"), F.col("class_digest").alias("digest")).alias("key")), "copy-survivors")
     text = whole_text(docs[text_col])
-    rows = docs.select(F.struct("*").alias("doc"), docs[id_col].alias("id"), F.unhex(F.md5(text)).alias("digest"), text.rlike(r"[^\x20\x09-\x0D]").alias("worded"))
-    same = rows["id"].eqNullSafe(kept["id"]) & (rows["digest"] == kept["kept"])
-    one = rows.where("worded").join(kept.hint("merge"), same, "left_semi").dropDuplicates(["id", "digest"])
+    key = F.struct(docs[id_col].alias("id"), F.unhex(F.md5(text)).alias("digest"))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), text.rlike(r"[^\x20\x09-\x0D]").alias("worded"))
+    one = rows.where("worded").join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"])
     return one.select("doc.*").unionByName(rows.where("not worded").select("doc.*"))
 
 

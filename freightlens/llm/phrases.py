@@ -34,7 +34,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TOKENS = re.compile(b"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 
 # Words of one block, whose filter a task holds at a time.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 
 # Entries that one part of the merged filters holds at most, and the fewest parts.
 PART_ENTRIES = 4_000_000
