@@ -38,8 +38,8 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return latest_by(updates.select(*cols), "order_item_id", "change_seq")
 
 
-def apply_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one latest change per item to the current-item table.
+def apply_changes(items: DataFrame, changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply one latest change per item to the current-item table, whose ``keep`` columns stay.
 
     ``delete`` removes the item; ``update`` and ``cancel`` set the changed columns to
     the change's values, nulls included; items without changes keep their values;
@@ -52,11 +52,12 @@ def apply_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("change_type").alias("_type"),
         *[F.col(x).alias(f"_new_{x}") for x in CHANGED_COLUMNS],
     )
-    joined = items.select("order_item_id", *CHANGED_COLUMNS).join(c, "order_item_id", "left")
+    joined = items.select("order_item_id", *keep, *CHANGED_COLUMNS).join(c, "order_item_id", "left")
     kept = joined.where(F.col("_type").isNull() | (F.col("_type") != "delete"))
     applied = F.col("_seq").isNotNull()
     return kept.select(
         "order_item_id",
+        *keep,
         *[F.when(applied, F.col(f"_new_{x}")).otherwise(F.col(x)).alias(x) for x in CHANGED_COLUMNS],
         F.col("_seq").alias("applied_change_seq"),
     )

@@ -22,8 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightlens.functions.dates import parse_raw_date
 from freightlens.functions.measures import count_true
 from freightlens.operators.joins import written_once
+from freightlens.plans.workspace import run_folder
+from freightlens.sources.tables import read_table, write_table
 
 LABEL = "late_risk"
 # Numeric features, in vector order.
@@ -41,35 +44,40 @@ class MissingClassError(ValueError):
     """Raised when the model inputs lack late or not-late rows."""
 
 
-def model_inputs(s: DataFrame) -> DataFrame:
-    """Complete rows of the label, five numbers and six categories, plus ``order_id``.
+def model_inputs(s: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Complete rows of the label, five numbers and six categories, plus ``order_id`` and the ``keep`` columns.
 
     ``real_days`` and ``delivery_status`` are left out: they give the label away.
     """
     needed = [LABEL, *NUMERIC_FEATURES, *CATEGORY_FEATURES]
-    return s.select("order_id", *needed).dropna(how="any", subset=needed)
+    return s.select("order_id", *keep, *needed).dropna(how="any", subset=needed)
+
+
+def category_counts(inputs: DataFrame, columns: tuple[str, ...] = CATEGORY_FEATURES, by: tuple[str, ...] = ()) -> DataFrame:
+    """``column_name``, ``category`` and ``row_count`` of every stored value, within each group of ``by``.
+
+    Combinations of all categories are counted first, so only they, not the rows, are
+    taken apart into single values.
+    """
+    combinations = inputs.groupBy(*by, *columns).agg(F.count(F.lit(1)).alias("n"))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in columns]))
+    pairs = combinations.select(*by, values.alias("p"), "n")
+    return pairs.groupBy(*by, "p.column_name", "p.category").agg(F.sum("n").alias("row_count"))
+
+
+def ranked_categories(counts: DataFrame) -> DataFrame:
+    """Category counts with each value's ``category_index``: the most frequent value of a column gets 0, ties go by value."""
+    rank = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("category").asc())
+    index = (F.row_number().over(rank) - 1).cast("double").alias("category_index")
+    return counts.select("column_name", "category", index, "row_count")
 
 
 def index_categories(inputs: DataFrame, columns: tuple[str, ...] = CATEGORY_FEATURES) -> DataFrame:
     """Category-to-index table: per column and stored value, its index and row count.
 
-    The most frequent value gets 0; ties go by value in code point order. Values are
-    unpivoted into (column, value) pairs and counted in one aggregation; the ranking
-    window runs over the grouped pairs only, partitioned by column.
+    The most frequent value gets 0; ties go by value in code point order.
     """
-    pairs = inputs.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in columns])
-        ).alias("p")
-    ).select("p.column_name", "p.category")
-    counts = pairs.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("row_count"))
-    rank = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("category").asc())
-    return counts.select(
-        "column_name",
-        "category",
-        (F.row_number().over(rank) - 1).cast("double").alias("category_index"),
-        "row_count",
-    )
+    return ranked_categories(category_counts(inputs, columns))
 
 
 def with_category_indexes(inputs: DataFrame, index_table: DataFrame, columns: tuple[str, ...] = CATEGORY_FEATURES) -> DataFrame:
@@ -199,16 +207,15 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel) -> Da
     return spark.createDataFrame(rows, schema)
 
 
+def _scores() -> list[Column]:
+    """``probability`` of late delivery and the ``prediction`` at threshold 0.5, of transformed rows."""
+    prob = vector_to_array("probability")[1]
+    return [prob.alias("probability"), F.when(prob > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction")]
+
+
 def predict_delay(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Probability of late delivery and the predicted label at threshold 0.5."""
-    scored = model.transform(rows)
-    prob = vector_to_array("probability")[1]
-    return scored.select(
-        "order_id",
-        F.col("label").cast("int").alias("label"),
-        prob.alias("probability"),
-        F.when(prob > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-    )
+    return model.transform(rows).select("order_id", F.col("label").cast("int").alias("label"), *_scores())
 
 
 def model_accuracy(predictions: DataFrame) -> DataFrame:
@@ -300,6 +307,64 @@ def run_delay_model(s: DataFrame, weighted: bool = False, max_iter: int | None =
     return DelayModelRun(inputs, index_table, features, model, predictions, weight)
 
 
+def save_delay_model(model: LogisticRegressionModel, index_table: DataFrame, path: str) -> None:
+    """Store a fitted model together with its category indexes, replacing an earlier one at ``path``."""
+    model.write().overwrite().save(f"{path}/model")
+    write_table(index_table, f"{path}/categories")
+
+
+def load_delay_model(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel, DataFrame]:
+    """A model and its category indexes as :func:`save_delay_model` stored them."""
+    return LogisticRegressionModel.load(f"{path}/model"), read_table(spark, f"{path}/categories")
+
+
+def score_shipments(rows: DataFrame, model: LogisticRegressionModel, index_table: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The ``keep`` columns of every row that has all eleven inputs, with ``probability`` and ``prediction``.
+
+    The late flag is not looked at, so new shipments can be scored. A category that the
+    indexes lack gets its column's extra index.
+    """
+    needed = [*NUMERIC_FEATURES, *CATEGORY_FEATURES]
+    complete = rows.select(*keep, *[F.col(c).alias(f"_{c}") for c in needed]).dropna(how="any", subset=[f"_{c}" for c in needed])
+    inputs = complete.select(F.struct(*keep).alias("_row"), *[F.col(f"_{c}").alias(c) for c in needed])
+    scored = model.transform(assembler().transform(with_category_indexes(inputs, index_table)))
+    return scored.select("_row.*", *_scores())
+
+
+def backtest(s: DataFrame) -> DataFrame:
+    """Per order year but the first: a model of all earlier years, tested on that year.
+
+    Columns: ``test_year``, ``train_rows``, ``test_rows``, ``accuracy`` and ``auc``. Both
+    metrics are null if the earlier years hold a single label, ``auc`` also if the test
+    year does. Rows whose order date does not parse are left out. Categories are counted
+    once per year, and each model's indexes add up the years before it.
+    """
+    spark = s.sparkSession
+    dated = model_inputs(s.withColumn("year", F.year(parse_raw_date("order_date_raw"))), keep=("year",)).where("year is not null")
+    path = run_folder(spark, "backtest")
+    write_table(dated, f"{path}/rows", ["year"])
+    inputs = spark.read.schema(dated.schema).parquet(f"{path}/rows")
+    counts = written_once(category_counts(inputs, by=("year",)), "category_counts")
+    years = sorted(inputs.groupBy("year").agg(F.count(F.lit(1)), F.sum(LABEL)).collect())
+    results = []
+    for k, (year, test_rows, test_late) in enumerate(years[1:], start=1):
+        train_rows, train_late = (sum(y[i] for y in years[:k]) for i in (1, 2))
+        accuracy = auc = None
+        if 0 < train_late < train_rows:
+            earlier = counts.where(F.col("year") < year).groupBy("column_name", "category").agg(F.sum("row_count").alias("row_count"))
+            index_table = written_once(ranked_categories(earlier), "category_indexes")
+            train = featurize(inputs.where(F.col("year") < year), index_table).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                model = fit_delay_model(train)
+            finally:
+                train.unpersist()
+            tested = written_once(predict_delay(model, featurize(inputs.where(F.col("year") == year), index_table)), "backtest")
+            accuracy = model_accuracy(tested).first()["accuracy"]
+            auc = area_under_roc(tested) if 0 < test_late < test_rows else None
+        results.append((year, train_rows, test_rows, accuracy, auc))
+    return spark.createDataFrame(results, "test_year int, train_rows bigint, test_rows bigint, accuracy double, auc double")
+
+
 def _model_sql() -> dict[str, str]:
     needed = [LABEL, *NUMERIC_FEATURES, *CATEGORY_FEATURES]
     complete = " AND ".join(

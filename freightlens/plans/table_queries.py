@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from freightlens.functions import dates, labels
 from freightlens.operators import joins, orders, quality, rankings, reports, rows, sketches, spellings, versions
 from freightlens.plans import delay_model as dm
-from freightlens.plans import etl
+from freightlens.plans import etl, monthly_store, nightly
 from freightlens.plans.workspace import run_folder
 from freightlens.sources import extracts, tables
 from freightlens.streaming import aggregates, landing, upserts
@@ -340,6 +340,24 @@ def curated_etl_job(spark, folder, out_dir=None):
     return etl.run_etl(spark, shipments(spark, folder), out_dir or run_folder(spark, "curated_etl"))
 
 
+# The refresh job's first load holds the rows exported before this time.
+FIRST_LOAD_ENDS = "2018-01-01 00:00:00"
+
+
+def refresh_changed_months_job(spark, folder, store=None):
+    """Items stored by order month: load the exports up to 2018, then refresh with the rest; which months were rewritten."""
+    rows_, path = shipments(spark, folder), store or run_folder(spark, "items_by_month")
+    early = F.col("extract_ts") < F.lit(FIRST_LOAD_ENDS).cast("timestamp_ntz")
+    monthly_store.refresh(spark, rows_.where(early), path)
+    return monthly_store.month_report(spark, path, monthly_store.refresh(spark, rows_.where(~early), path))
+
+
+def nightly_refresh_job(spark, folder, out_dir=None):
+    """Current items from exports, extract lines and status changes, their curated tables, and the monthly trend."""
+    out = out_dir or run_folder(spark, "nightly_refresh")
+    return nightly.nightly_refresh(spark, shipments(spark, folder), extract_lines(spark, folder), status_updates(spark, folder), out)
+
+
 # The four shipment reports the container job delivers (the fifth is the fuel report), by name.
 APP_REPORTS = {
     "delivery_performance": reports.delivery_performance,
@@ -474,6 +492,23 @@ def model_auc(spark, folder):
         run.release()
 
 
+def score_new_shipments_job(spark, folder, model_dir=None):
+    """Late-delivery probability of every complete extract line, from a model saved and read back."""
+    path = model_dir or run_folder(spark, "saved_delay_model")
+    run = dm.run_delay_model(shipments(spark, folder))
+    try:
+        dm.save_delay_model(run.model, run.index_table, path)
+    finally:
+        run.release()
+    lines = extracts.ingest_shipment_extracts(extract_lines(spark, folder))
+    return dm.score_shipments(lines, *dm.load_delay_model(spark, path), keep=("source_file", "line_no", "order_item_id"))
+
+
+def backtest_delay_model_job(spark, folder):
+    """Accuracy and AUC per order year of models that know only the years before it."""
+    return dm.backtest(shipments(spark, folder))
+
+
 def delay_model_job(spark, folder):
     """Unweighted model job: train and test row counts and test accuracy."""
     run = dm.run_delay_model(shipments(spark, folder))
@@ -665,6 +700,17 @@ def stream_status_upserts(spark, folder, job_dir=None):
     return upserts.current_status(spark, items, f"{run}/log")
 
 
+def compact_item_log(spark, folder, job_dir=None):
+    """Current items from the change feed's log, which is compacted while it grows and once more at the end."""
+    run = job_dir or run_folder(spark, "compact_item_log")
+    log, snapshots = f"{run}/log", f"{run}/snapshots"
+    feed = stream_table(spark, tables.table_path(folder, "status_updates"), tables.STATUS_UPDATE_SCHEMA, max_files=1)
+    keeper = upserts.LogKeeper(spark, log, snapshots, versions.latest_changes)
+    upserts.stream_status_changes(feed, log, f"{run}/checkpoint", keeper=keeper)
+    keeper.compact()
+    return upserts.current_status(spark, versions.latest_item_status(shipments(spark, folder)), log, snapshots)
+
+
 def incremental_item_load(spark, folder, job_dir=None):
     """Current item table kept from the shipment rows read as a stream."""
     run = job_dir or run_folder(spark, "incremental_item_load")

@@ -36,3 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_folder(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made earlier in the same run; others are never its to delete."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)

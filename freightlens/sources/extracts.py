@@ -22,13 +22,15 @@ of that type (``bad_value``).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlens.operators.joins import written_once
-from freightlens.sources.tables import FUEL_FIELDS, SHIPMENT_FIELDS
+from freightlens.sources.tables import EXTRACT_LINE_SCHEMA, FUEL_FIELDS, SHIPMENT_FIELDS
 
 # Source header names of the shipment extract and the columns they fill.
 SHIPMENT_HEADERS: dict[str, str] = {
@@ -85,6 +87,9 @@ FUEL_ENCODING = "UTF-8"
 INTEGER_PATTERN = r"^-?[0-9]+(?![\s\S])"
 DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?(?![\s\S])"
 
+# Files whose headers are read at a time.
+HEADER_READS = 8
+
 EMPTY_RECORD = "empty_record"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
@@ -332,33 +337,78 @@ def _escape(text: str) -> str:
     return re.escape(text)
 
 
+def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
+    """The CSV files at ``path``, a file or a folder, grouped by their header line.
+
+    Only the start of each file is read for it. A file without a line is left out.
+    """
+    files = [r["path"] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
+
+    def header(file: str) -> str | None:
+        first = spark.read.text(file).select(decode_line(F.col("value").cast("binary"), encoding)).take(1)
+        return first[0][0] if first else None
+
+    found: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READS) as pool:
+        for file, line in zip(files, pool.map(header, files)):
+            if line is not None:
+                found.setdefault(line, []).append(file)
+    return found
+
+
+def read_csv_lines(spark: SparkSession, path: str, prefix: str, encoding: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the CSV files at ``path``, and their headers, as extract lines.
+
+    Large files are shared among several tasks, which do not know how many lines stand
+    before theirs: ``line_no`` is 1 for a header and 2 for every other line. ``file_name``
+    is the file's name behind ``prefix``; files of one name in several folders must agree
+    in their headers.
+    """
+    lines, headers = [], []
+    for header, files in _files_by_header(spark, path, encoding).items():
+        text = F.col("value").cast("binary")
+        number = F.when(decode_line(text, encoding) == header, 1).otherwise(2).alias("line_no")
+        lines.append(spark.read.text(files).select(F.concat(F.lit(prefix), F.col("_metadata.file_name")).alias("file_name"), number, text.alias("line")))
+        headers += [(prefix + file.rsplit("/", 1)[1], 1, header.encode(encoding)) for file in files]
+    found = spark.createDataFrame(sorted(set(headers)), EXTRACT_LINE_SCHEMA)
+    return reduce(DataFrame.unionAll, lines, found.limit(0)), found
+
+
+def _read_csv(spark: SparkSession, path: str, encoding: str, form: tuple) -> DataFrame:
+    prefix, _, header_map, fields = form
+    lines, headers = read_csv_lines(spark, path, prefix, encoding)
+    positions = written_once(file_headers(headers, prefix, encoding, header_map, fields))
+    rows = _accepted(parse_extract_lines(lines, prefix, encoding, header_map, fields, positions), fields).drop("line_no")
+    return rows.withColumn("source_file", F.substring("source_file", len(prefix) + 1, 2**31 - 1))
+
+
 def read_shipments_csv(spark: SparkSession, path: str, encoding: str = SHIPMENT_ENCODING) -> DataFrame:
-    """Typed shipment rows from a folder of shipment CSV files (ISO-8859-1 by default).
+    """Typed shipment rows from a folder of CSV files of any size (ISO-8859-1 by default).
 
-    Columns bind by header name in each file; rejected lines are left out (see
-    :func:`shipment_quarantine` for them). The export time is not part of the files.
+    ``source_file`` names each row's file. Columns bind by exact header name in each
+    file; rejected lines are left out, as in :func:`ingest_shipment_extracts`. The export
+    time is not part of the files.
     """
-    lines = read_extract_files(spark, path)
-    prefixed = lines.withColumn("file_name", F.concat(F.lit("shipments/"), F.col("file_name")))
-    parsed = parse_extract_lines(prefixed, "shipments/", encoding, SHIPMENT_HEADERS, SHIPMENT_EXTRACT_FIELDS)
-    return _accepted(parsed, SHIPMENT_EXTRACT_FIELDS).drop("source_file", "line_no")
+    return _read_csv(spark, path, encoding, SHIPMENT_FORMAT)
 
 
 def read_fuel_csv(spark: SparkSession, path: str, encoding: str = FUEL_ENCODING) -> DataFrame:
-    """Typed fuel rows from a folder of fuel CSV files (UTF-8 by default), bound by header name."""
-    lines = read_extract_files(spark, path)
-    prefixed = lines.withColumn("file_name", F.concat(F.lit("fuel/"), F.col("file_name")))
-    parsed = parse_extract_lines(prefixed, "fuel/", encoding, FUEL_HEADERS, FUEL_FIELDS)
-    return _accepted(parsed, FUEL_FIELDS).drop("source_file", "line_no")
+    """Typed fuel rows from a folder of CSV files of any size (UTF-8 by default), bound by header name."""
+    return _read_csv(spark, path, encoding, FUEL_FORMAT)
 
 
 def load_shipments_csv(spark: SparkSession, path: str, encoding: str = SHIPMENT_ENCODING) -> DataFrame:
     """Typed shipment rows of one CSV file of any size, read by several tasks.
 
-    Columns bind by the file's header; others are ignored. Records end at line ends, which
-    lets Spark split the file. An empty field, and a number that does not parse, is null.
-    Use :func:`read_shipments_csv` for a folder whose files order their columns differently.
+    Columns bind by exact header name, so ``SALES`` may stand beside ``Sales``; others are
+    ignored. Records end at line ends, which lets Spark split the file. An empty field, and
+    a number that does not parse, is null. A folder of such files is read likewise.
     """
-    lines = spark.read.csv(path, header=True, encoding=encoding, escape='"', maxCharsPerColumn=-1)
     source = {column: name for name, column in SHIPMENT_HEADERS.items()}
-    return lines.select(*(F.col(f"`{source[c]}`").try_cast(t).alias(c) for c, t in SHIPMENT_EXTRACT_FIELDS))
+    tables = []
+    for header, files in _files_by_header(spark, path, encoding).items():
+        names = spark.range(1).select(field_values(F.lit(header))).first()[0]
+        schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        lines = spark.read.schema(schema).csv(files, header=True, encoding=encoding, escape='"', maxCharsPerColumn=-1)
+        tables.append(lines.select(*(F.col(f"_{names.index(source[c])}").try_cast(t).alias(c) for c, t in SHIPMENT_EXTRACT_FIELDS)))
+    return reduce(DataFrame.unionAll, tables)
