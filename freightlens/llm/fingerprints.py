@@ -20,8 +20,9 @@ from pyspark.sql.types import StringType
 WINDOW = 7
 SMALLEST_BLOCK = 3
 
-# Signature characters that the block size is chosen for.
+# Signature characters that the block size is chosen for, and the most that there can be.
 SIGNATURE = 64
+LONGEST_SIGNATURE = 4 * SIGNATURE
 
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 _MULTIPLIER = 0x5851F42D4C957F2D
@@ -36,8 +37,12 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def _signature(ends: np.ndarray, sums: np.ndarray, shrink: np.ndarray) -> str:
-    """One letter per chunk; ``sums`` are prefix sums of a polynomial hash of the bytes."""
-    edges = np.r_[0, ends]
+    """One letter per chunk; ``sums`` are prefix sums of a polynomial hash of the bytes.
+
+    A repetitive text can end a chunk at every byte. Its last letter then stands for all
+    chunks that are left.
+    """
+    edges = np.r_[0, ends[: LONGEST_SIGNATURE - 1], ends[-1:]] if len(ends) > LONGEST_SIGNATURE else np.r_[0, ends]
     hashes = (sums[edges[1:]] - sums[edges[:-1]]) * shrink[edges[:-1]]
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
     return _LETTERS[(hashes >> np.uint64(58)).astype(np.int64)].tobytes().decode()

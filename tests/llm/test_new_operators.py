@@ -131,3 +131,14 @@ def test_packed_phrases_come_back():
         mixed = packing.mixed(first, last)
         again = packing.packed(packing.whole(packing.parts(mixed), packing.remainders(mixed)))
         assert (again // np.uint64(words) == first).all() and (again % np.uint64(words) == last).all()
+
+
+def test_repetitive_texts_compare_quickly(spark):
+    from pyspark.sql import functions as F
+
+    from freightlens.llm import fingerprints
+
+    made = [fingerprints.fingerprint(c * n) for c in "abcdefghijklmnopqrstuvwxyz =-" for n in (999_999, 1_000_000)]
+    assert max(map(len, made)) < 2 * fingerprints.LONGEST_SIGNATURE + 20
+    pairs = spark.createDataFrame([(a, b) for a in made for b in made], "a string, b string")
+    assert pairs.where(fingerprints.likeness(F.col("a"), F.col("b")) > 1).count() == 0
