@@ -86,8 +86,8 @@ def noise(doc_id: Column, seed: int) -> Column:
     return F.floor(-1000 * F.log(-F.log(drawn)))
 
 
-def weighted(docs: DataFrame, gain: np.ndarray, longest: int = 1, text_col: str = "text") -> DataFrame:
-    """Each row of ``docs`` as column ``doc``, with its ``n_words``, ``n_features`` and ``weight``."""
+def weighted(docs: DataFrame, gain: np.ndarray, longest: int = 1, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_features`` and ``weight`` of every row."""
 
     @F.pandas_udf("struct<n_words:long,n_features:long,weight:long>")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -102,14 +102,14 @@ def weighted(docs: DataFrame, gain: np.ndarray, longest: int = 1, text_col: str
                 weight += np.bincount(of, gain[hashes % BUCKETS], len(texts))
             yield pd.DataFrame({"n_words": words, "n_features": n, "weight": weight.astype(np.int64)})
 
-    rows = docs.select(F.struct("*").alias("doc"), weigh(whole_text(docs[text_col]).cast("binary")).alias("of"))
-    return rows.select("doc", "of.*")
+    rows = docs.select(docs[id_col].alias("doc_id"), weigh(whole_text(docs[text_col]).cast("binary")).alias("of"))
+    return rows.select("doc_id", "of.*")
 
 
 def resampled(
     docs: DataFrame, target: DataFrame, percent: int, seed: int, longest: int = 1, text_col: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
-    """Each row of ``docs`` as column ``doc``, with ``n_features``, ``weight``, ``score`` and ``rank``.
+    """``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank`` of every row of ``docs``.
 
     Of the documents with at least ``LEAST_WORDS`` words, ``percent`` in a hundred are
     drawn: those with the highest scores, ranked from 1, ties to the smaller id. The rank
@@ -117,10 +117,10 @@ def resampled(
     words; a null id comes first among equal scores; repeated rows are drawn one by one.
     """
     gain = gains(bucket_counts(docs, longest, text_col), bucket_counts(target, longest, text_col))
-    rows = weighted(docs, gain, longest, text_col)
-    rows = saved(rows.withColumn("score", F.col("weight") + noise(F.col("doc")[id_col], seed)), "resampling-scores")
+    rows = weighted(docs, gain, longest, text_col, id_col)
+    rows = saved(rows.withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed)), "resampling-scores")
     long_enough = F.col("n_words") >= LEAST_WORDS
-    ranked = numbered(rows.where(long_enough), "resampling-ranks", F.desc("score"), F.col("doc")[id_col])
+    ranked = numbered(rows.where(long_enough), "resampling-ranks", F.desc("score"), "doc_id")
     drawn = ranked.count() * percent // 100
     ranked = ranked.withColumn("rank", F.when(F.col("number") < drawn, F.col("number") + 1)).drop("number")
     return ranked.unionByName(rows.where(~long_enough).withColumn("rank", F.lit(None).cast("bigint"))).drop("n_words")
@@ -130,4 +130,4 @@ def document_draw(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight and score against the benchmark's texts, and its rank among the tenth that is drawn."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").select("text")
     docs = read_documents(spark, folder).select("doc_id", "text")
-    return resampled(docs, benchmark, percent=10, seed=2024).select("doc.doc_id", "n_features", "weight", "score", "rank")
+    return resampled(docs, benchmark, percent=10, seed=2024)
