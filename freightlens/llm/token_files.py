@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import struct
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -32,11 +33,11 @@ from freightlens.llm.common import read_documents, saved, whole_text
 from freightlens.llm.pieces import BATCH_CHARS
 from freightlens.plans.workspace import run_folder
 
-# Characters of text that one file holds, about.
-FILE_CHARS = 32_000_000
+# Bytes of text that one file holds, about.
+FILE_BYTES = 24_000_000
 
-# Encoded words, and parts of words, kept for later texts, and the longest that is kept.
-KNOWN_WORDS = 200_000
+# Encoded words kept for later texts, and the longest that is kept.
+KNOWN_WORDS = 150_000
 KNOWN_LENGTH = 64
 
 # Numbers that open frames which decompressors skip: filler, document ids, seek table.
@@ -48,8 +49,11 @@ LABEL = np.dtype([("doc_id", "<i8"), ("known", "u1")])
 
 _LAST_BYTE = SEEKABLE.to_bytes(4, "little")[-1:]
 
+# A mark right behind a plain letter or digit, where tokenizers that tell them apart cut.
+_MARK = re.compile(b"(?<=[a-z0-9])[" + re.escape(punctuation).encode() + b"]")
+
 # Bytes of ids that a task hands back at a time.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
 
 
 class DamagedFrameError(ValueError):
@@ -106,8 +110,8 @@ class WordEncoder:
     """A tokenizer of the tokenizers library that encodes each distinct word once.
 
     That holds for tokenizers that drop white space; others encode whole texts. Where the
-    tokenizer ignores case and cuts marks from letters, ``Word``, ``word`` and ``word,``
-    share their letters' ids.
+    tokenizer also ignores case and cuts marks from letters, so does this class, and
+    ``Word``, ``word`` and ``word,`` share their letters' ids.
     """
 
     def __init__(self, content: str):
@@ -116,20 +120,20 @@ class WordEncoder:
         # Spark's tasks already take all cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.known: dict[str, bytes] = {}
-        self.parts = {"": b""}
-        once = self._encoded([" \n", "Ab" + punctuation, punctuation])
+        self.known: dict[bytes, bytes] = {}
+        once = self._encoded([" \n", "Ab1" + punctuation, "1", punctuation])
+        special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
         self.by_word = not once[0]
-        special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.by_letters = once[1] == self._merged(["ab"])[0] + once[2] and not any(map(str.isalpha, special))
+        self.by_letters = once[1] == self._merged([b"ab"])[0] + once[2] + once[3]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return self._written([x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)])
 
-    def _merged(self, words: list[str]) -> list[bytes]:
+    def _merged(self, words: list[bytes]) -> list[bytes]:
         """Words of plain letters, which need no normalising or cutting."""
         apply = self.tokenizer.model.tokenize
-        return self._written([[token.id for token in apply(word)] for word in words])
+        return self._written([[token.id for token in apply(word.decode())] for word in words])
 
     @staticmethod
     def _written(ids: list[list[int]]) -> list[bytes]:
@@ -137,34 +141,28 @@ class WordEncoder:
         together = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
         return [together[a:b] for a, b in pairwise(ends.tolist())]
 
-    def _parts(self, word: str) -> tuple[str, str]:
-        """A word's letters, in lower case if plain, and the marks behind them; other words stay whole."""
-        letters = word.rstrip(punctuation)
-        if not self.by_letters or not letters.isalpha():
-            return "", word
-        return letters.lower() if letters.isascii() else letters, word[len(letters) :]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, given in UTF-8, as little-endian 32-bit integers."""
         if not self.by_word:
-            return self._encoded(texts)
-        # Parts cost more to encode than words to put together, so each have their own limit.
+            return self._encoded([text.decode("utf-8", "replace") for text in texts])
         self.known = self.known if len(self.known) < KNOWN_WORDS else {}
-        self.parts = self.parts if len(self.parts) < KNOWN_WORDS else {"": b""}
-        known, parts = self.known, self.parts
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {w: self._parts(w) for w in set(chain.from_iterable(cut)) if w not in known}
-        missing = {part for part in chain.from_iterable(new.values()) if part not in parts}
-        plain = [part for part in missing if self.by_letters and part.isascii() and part.isalpha()]
-        parts.update(zip(plain, self._merged(plain)))
-        others = [part for part in missing if part not in parts]
-        parts.update(zip(others, self._encoded(others)))
-        known.update((w, parts[a] + parts[b]) for w, (a, b) in new.items())
+        known = self.known
+        # Control strings are found before case and marks are looked at.
+        lower = [text.lower() for text in texts] if self.by_letters else texts
+        whole = {i for i, text in enumerate(lower) if self.special.search(text)} if self.by_letters else set()
+        if self.by_letters:
+            lower = [text if i in whole else _MARK.sub(rb" \g<0>", text) for i, text in enumerate(lower)]
+        cut = [[] if i in whole else text.replace(b"\n", b" ").split(b" ") for i, text in enumerate(lower)]
+        new = {w for w in set(chain.from_iterable(cut)) if w not in known}
+        plain = [w for w in new if self.by_letters and w.isalpha()]
+        known.update(zip(plain, self._merged(plain)))
+        others = [w for w in new if w not in known]
+        known.update(zip(others, self._encoded([w.decode("utf-8", "replace") for w in others])))
         ids = [b"".join(map(known.__getitem__, words)) for words in cut]
         for word in [w for w in new if len(w) > KNOWN_LENGTH]:
             del known[word]
-        for part in [w for w in missing if len(w) > KNOWN_LENGTH]:
-            del parts[part]
+        for i in whole:
+            ids[i] = self._encoded([texts[i].decode("utf-8", "replace")])[0]
         return ids
 
 
@@ -211,8 +209,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, t
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _file(batches, WordEncoder(content), end)
 
-    rows = docs.select(docs[id_col].cast("bigint").alias("id"), whole_text(docs[text_col]).alias("text"))
-    n_files = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // FILE_CHARS + 1
+    rows = docs.select(docs[id_col].cast("bigint").alias("id"), whole_text(docs[text_col]).cast("binary").alias("text"))
+    n_files = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // FILE_BYTES + 1
     rows = rows.repartitionByRange(n_files, "id").sortWithinPartitions("id", "text")
     out = rows.mapInArrow(files, "value binary").select(F.col("value").cast("string"))
     out.write.option("encoding", "ISO-8859-1").option("lineSep", _LAST_BYTE.decode("ISO-8859-1")).text(path)
