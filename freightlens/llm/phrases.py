@@ -34,7 +34,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TOKENS = re.compile(b"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 
 # Words of one block, whose filter a task holds at a time.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 1_500_000
 
 # Entries that one part of the merged filters holds at most, and the fewest parts.
 PART_ENTRIES = 4_000_000
@@ -102,7 +102,7 @@ def _block(known: dict[str, dict[bytes, int]], ids: list[np.ndarray], size: int)
     words = sorted((i, lang, word) for lang, by_word in known.items() for word, i in by_word.items() if i)
     counts = np.bincount(whole, minlength=size)[1:]
     langs, texts = [w[1] for w in words], [w[2] for w in words]
-    return pd.DataFrame({"langs": [langs], "words": [texts], "counts": [counts], "ids": [whole.tobytes()]})
+    return pd.DataFrame({"langs": [langs], "words": [texts], "counts": [counts], "ids": [_bytes_of(whole)]})
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,15 +138,29 @@ def _look_up(keys: np.ndarray, found: pd.DataFrame) -> np.ndarray:
     return np.where(known[at] == keys, numbers[at], -1)
 
 
+def _bytes_of(words: np.ndarray) -> bytes:
+    """Word numbers, all first bytes first. Frequent words have small numbers, so most later bytes are alike and compress well."""
+    return np.ascontiguousarray(words.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _words_of(content: bytes) -> np.ndarray:
+    """The word numbers that :func:`_bytes_of` wrote."""
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(4, -1).T).view("<i4").ravel().astype(np.int64)
+
+
+def _numbered(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """A block with its own word numbers replaced by those of the vocabulary, plus one; 0 stands for all other words."""
+    ids = _words_of(block["ids"][0])
+    return block[["block"]].assign(ids=[_bytes_of(_look_up(np.arange(ids.max(initial=0) + 1), found)[ids] + 1)])
+
+
 def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]) -> pd.DataFrame:
     """A block's counts of the phrases whose parts are frequent, one row for each part.
 
     There is one packing for each size from two words on; the last one's phrases are counted.
     """
     size = len(packings) + 1
-    ids = np.frombuffer(block["ids"][0], np.int32)
-    words = _look_up(np.arange(ids.max(initial=0) + 1), found[found["size"] == 1])[ids]
-    phrases = words
+    phrases = words = _words_of(block["ids"][0]) - 1
     for shorter in range(2, size + 1):
         at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0))
         first, last = phrases[at], words[at + shorter - 1]
@@ -210,13 +224,17 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
     entries = entries.select("block", (F.col("at") + 1).cast("bigint").alias("key"), F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), "w.counts")
     words = saved(entries.groupBy("lang", "word").agg(F.sum("counts").alias("n")), "phrase-words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    vocabulary = saved(numbered(words.where(F.col("n") >= least), "phrase-vocabulary", "lang", "word"), "phrase-vocabulary")
+    vocabulary = saved(numbered(words.where(F.col("n") >= least), "phrase-vocabulary", F.desc("n"), "lang", "word"), "phrase-vocabulary")
     n_words = vocabulary.count()
     n_parts = max(LEAST_PARTS, 1 << ((totals.agg(F.sum("words")).first()[0] or 0) // PART_ENTRIES).bit_length())
 
-    found = entries.join(vocabulary.select("lang", "word", "number"), ["lang", "word"]).groupBy("block")
-    found = found.agg(F.collect_list("key").alias("keys"), F.collect_list("number").alias("numbers"))
-    found = saved(found.select("block", F.lit(1).alias("size"), "keys", "numbers"), "phrase-survivors")
+    # Rare words stay in the look-up as nulls, which lists leave out, so its rows follow the blocks' words.
+    known = entries.join(vocabulary.select("lang", "word", "number"), ["lang", "word"], "left").groupBy("block")
+    known = known.agg(F.collect_list(F.when(F.col("number").isNotNull(), F.col("key"))).alias("keys"), F.collect_list("number").alias("numbers"))
+    known = saved(known, "phrase-survivors")
+    blocks = blocks.select("block", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(_numbered, "block long, ids binary")
+    blocks = saved(blocks, "phrase-texts")
+    found = blocks.sparkSession.createDataFrame([], "block long, size int, keys array<long>, numbers array<long>")
     word = F.col("word").cast("string")
     phrases = [vocabulary.select("number", "lang", word.alias("phrase"), F.lit(1).alias("size"), "n")]
     packings: list[Packing] = []
@@ -225,7 +243,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
         if not n_phrases:
             break
         packings = [*packings, Packing.of(n_phrases, n_words, n_parts)]
-        both = blocks.select("block", "ids").groupBy("block").cogroup(found.groupBy("block"))
+        both = blocks.groupBy("block").cogroup(found.groupBy("block"))
         counted = both.applyInPandas(lambda block, known: _filter_of(block, known, packings), _COUNTED)
         by_part = counted.repartition("part").sortWithinPartitions("part")
         merged = by_part.mapInPandas(lambda batches: (_merged(rows, packings[-1], least) for rows in _by_parts(batches)), _MERGED)

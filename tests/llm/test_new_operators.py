@@ -41,9 +41,9 @@ def test_ids_equal_those_of_the_library():
         path = token_files.default_tokenizer().replace("word_bpe_49k.json", name)
         with open(path, encoding="utf-8") as file:
             encoder = token_files.WordEncoder(file.read())
-        texts = [t or "" for t in ODD_TEXTS] * 2
+        texts = [t or "" for t in [*ODD_TEXTS, "<|ENDOFTEXT|> a-b x@site.com \u201ca\u201d, 3.14, (b)'s '' ``c`` _d_"]] * 2
         expected = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([t.encode() for t in texts])] == expected
 
 
 def test_files_give_back_single_documents(spark, tmp_path):
@@ -95,7 +95,7 @@ def test_draw_matches_brute_force(spark):
     order = sorted((i for i, x in expected.items() if x[3] >= 20), key=lambda i: (-expected[i][2], i))
     ranks = {i: k + 1 for k, i in enumerate(order[: len(order) * 30 // 100])}
     rows = resampling.resampled(docs(spark, texts), docs(spark, target), 30, 7, longest=2).collect()
-    assert {r.doc.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in rows} == {i: (*x[:3], ranks.get(i)) for i, x in expected.items()}
+    assert {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in rows} == {i: (*x[:3], ranks.get(i)) for i, x in expected.items()}
 
 
 @pytest.mark.parametrize("share", [100, 70])
