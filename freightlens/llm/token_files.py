@@ -37,7 +37,7 @@ from freightlens.plans.workspace import run_folder
 FILE_BYTES = 24_000_000
 
 # Encoded words kept for later texts, and the longest that is kept.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 250_000
 KNOWN_LENGTH = 64
 
 # Numbers that open frames which decompressors skip: filler, document ids, seek table.
