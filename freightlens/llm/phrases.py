@@ -45,7 +45,7 @@ RANKING_GROUPS = 64
 
 _FACTORS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
-_COUNTED = "block long, part long, keys array<long>, counts array<long>"
+_COUNTED = "block long, part long, keys binary, counts binary"
 _MERGED = "block long, keys array<long>, numbers array<long>, counts array<long>"
 
 
@@ -96,6 +96,16 @@ class Packing:
         return (parts.astype(np.uint64) << self.rest) | remainders.astype(np.uint64)
 
 
+def _bytes_of(numbers: np.ndarray) -> bytes:
+    """Numbers from 0, all lowest bytes first. Most are small, so their higher bytes are zeros and compress to next to nothing."""
+    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _numbers_of(content: bytes) -> np.ndarray:
+    """The numbers that :func:`_bytes_of` wrote."""
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def _block(known: dict[str, dict[bytes, int]], ids: list[np.ndarray], size: int) -> pd.DataFrame:
     """One row: a block's words with their languages and counts, and its texts as word numbers."""
     whole = np.concatenate(ids)
@@ -138,19 +148,9 @@ def _look_up(keys: np.ndarray, found: pd.DataFrame) -> np.ndarray:
     return np.where(known[at] == keys, numbers[at], -1)
 
 
-def _bytes_of(words: np.ndarray) -> bytes:
-    """Word numbers, all first bytes first. Frequent words have small numbers, so most later bytes are alike and compress well."""
-    return np.ascontiguousarray(words.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
-
-
-def _words_of(content: bytes) -> np.ndarray:
-    """The word numbers that :func:`_bytes_of` wrote."""
-    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(4, -1).T).view("<i4").ravel().astype(np.int64)
-
-
 def _numbered(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """A block with its own word numbers replaced by those of the vocabulary, plus one; 0 stands for all other words."""
-    ids = _words_of(block["ids"][0])
+    ids = _numbers_of(block["ids"][0])
     return block[["block"]].assign(ids=[_bytes_of(_look_up(np.arange(ids.max(initial=0) + 1), found)[ids] + 1)])
 
 
@@ -160,7 +160,7 @@ def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]
     There is one packing for each size from two words on; the last one's phrases are counted.
     """
     size = len(packings) + 1
-    phrases = words = _words_of(block["ids"][0]) - 1
+    phrases = words = _numbers_of(block["ids"][0]) - 1
     for shorter in range(2, size + 1):
         at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0))
         first, last = phrases[at], words[at + shorter - 1]
@@ -171,18 +171,19 @@ def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]
     mixed, counts = np.unique(packings[-1].mixed(first, last), return_counts=True)
     parts, remainders = packings[-1].parts(mixed).astype(np.int64), packings[-1].remainders(mixed).view(np.int64)
     starts = np.flatnonzero(np.diff(parts, prepend=-1))
-    split = lambda xs: np.split(xs, starts[1:]) if len(starts) else []
+    split = lambda xs: list(map(_bytes_of, np.split(xs, starts[1:]))) if len(starts) else []
     return pd.DataFrame({"block": block["block"][0], "part": parts[starts], "keys": split(remainders), "counts": split(counts)})
 
 
 def _merged(rows: pd.DataFrame, packing: Packing, least: int) -> pd.DataFrame:
     """All blocks' copies of whole parts, merged: a row with their frequent phrases, then one for each filter that has any."""
-    sizes = rows["keys"].map(len).to_numpy()
-    mixed = packing.whole(np.repeat(rows["part"].to_numpy(), sizes), np.concatenate(rows["keys"].to_list()))
+    sizes = rows["keys"].map(len).to_numpy() // 8
+    keys, counts = (np.concatenate(list(map(_numbers_of, rows[c]))) for c in ("keys", "counts"))
+    mixed = packing.whole(np.repeat(rows["part"].to_numpy(), sizes), keys)
     order = np.argsort(mixed, kind="stable")
     ranked = mixed[order]
     new = np.r_[True, ranked[1:] != ranked[:-1]]
-    totals = np.add.reduceat(np.concatenate(rows["counts"].to_list())[order], np.flatnonzero(new))
+    totals = np.add.reduceat(counts[order], np.flatnonzero(new))
     often = totals >= least
     # Parts take turns in numbering, so numbers stay small without a look at other tasks' parts.
     parts = packing.parts(ranked[new]).astype(np.int64)
