@@ -3,8 +3,9 @@
 Each rule looks at one measure of a text and votes good, poor, or abstains. No single
 vote decides. Expectation-maximisation estimates, over all documents, how often each
 rule votes each way on good and on poor texts; a document's posterior probability of
-being good follows from its votes. Texts under a minimum length or made mostly of
-repeated phrases fail outright.
+being good follows from its votes. A rule is taken to fault good texts rarely, so texts
+that only one rule faults cannot pass as good by being many. Texts under a minimum
+length or made mostly of repeated phrases fail outright.
 
 Only vote patterns with their counts leave the cluster: at most ``3 ** rules`` rows,
 however large the corpus is.
@@ -26,10 +27,17 @@ MAX_REPEATED_PERCENT = 50
 # Posterior probability of being good from which a document is kept.
 KEEP_FROM = 0.5
 
+# Most of the good texts that a rule may fault, and most of the texts with its own fault that it may miss.
+FALSE_ALARMS = 0.001
+MISSES = 0.01
+
+# Words within which variety is measured, so that it does not fall with a text's length.
+VARIETY_WORDS = 100
+
 VOTES = GOOD, ABSTAIN, POOR = 1, 0, -1
 
 MEASURES = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_fresh_words", "n_capitals",
     "n_stops",
 )
 
@@ -53,6 +61,12 @@ def _words_in_repeats(windows: str) -> Column:
     )
 
 
+def _fresh_words(hashes: str) -> Column:
+    """Words that are the first of their kind in their block of :data:`VARIETY_WORDS`."""
+    blocks = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(VARIETY_WORDS))
+    return total(F.transform(blocks, lambda i: F.size(F.array_distinct(F.slice(hashes, i, VARIETY_WORDS))).cast("bigint")))
+
+
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each row of ``docs`` as column ``doc``, beside the measures of its text.
 
@@ -77,7 +91,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.coalesce(_words_in_repeats("sorted"), F.lit(0)).alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
-        F.size(F.array_distinct("hashes")).alias("n_distinct_words"),
+        _fresh_words("hashes").alias("n_fresh_words"),
         (F.length("t") - length("[A-Z]")).alias("n_capitals"),
         (F.length("t") - length("[.,;:!?]")).alias("n_stops"),
     ]
@@ -104,7 +118,7 @@ def rules() -> dict[str, Column]:
         "repeated_lines": _vote(_share("n_dup_lines", "n_lines") > 0.5, F.lit(False)),
         "word_length": _vote((mean_word < 3) | (mean_word > 10), mean_word.between(3.5, 8)),
         "capitals": _vote(_share("n_capitals", "word_chars") > 0.3, _share("n_capitals", "word_chars") < 0.1),
-        "variety": _vote((_share("n_distinct_words") < 0.2) & (F.col("n_words") < 5000), _share("n_distinct_words") > 0.5),
+        "variety": _vote(_share("n_fresh_words") < 0.2, _share("n_fresh_words") > 0.5),
         "punctuation": _vote(_share("n_stops") > 0.6, _share("n_stops").between(0.02, 0.4)),
     }
 
@@ -133,27 +147,40 @@ def fit_votes(measures: DataFrame, steps: int = 50) -> VoteModel:
 
     Rules that look at the same fault agree with one another, so poor texts are modelled
     as one kind for each rule that can find fault. The start takes texts without a vote
-    for poor as good, and the others as of the kinds whose rules found fault. Counts are
-    smoothed by one vote; without documents every text counts as likely good.
+    for poor as good, and the others as of the kinds whose rules found fault. Good texts
+    are faulted by a rule at most as often as :data:`FALSE_ALARMS` says, and texts that no
+    rule faults are hardly ever poor, as :data:`MISSES` says. Each kind has one vote more than its texts cast: for poor from its own rule, else as all texts together
+    vote. Without documents every text counts as likely good.
     """
     names = list(rules())
     votes = measures.select(*(vote.alias(name) for name, vote in rules().items()))
     patterns = sorted((tuple(r[:-1]), r[-1]) for r in votes.groupBy(*names).count().collect())
     kinds = range(len(names) + 1)
+    n_texts = sum(n for _, n in patterns)
+    usual = [{v: (1 + sum(n for pattern, n in patterns if pattern[i] == v)) / (3 + n_texts) for v in VOTES} for i in range(len(names))]
     belongs = []
     for pattern, _ in patterns:
         faults = [float(v == POOR) for v in pattern]
         belongs.append([1.0, *faults] if not any(faults) else [0.0, *(f / sum(faults) for f in faults)])
+
+    def chances_of(kind: int) -> dict[str, dict[int, float]]:
+        """Log chance of each rule's votes on texts of one kind."""
+        logs = {}
+        for i, name in enumerate(names):
+            seen = {GOOD: 0.01, ABSTAIN: 0.01, POOR: 0.98} if kind == i + 1 else dict(usual[i])
+            for of, (pattern, n) in zip(belongs, patterns):
+                seen[pattern[i]] += of[kind] * n
+            seen = {v: x / sum(seen.values()) for v, x in seen.items()}
+            if kind in (0, i + 1):
+                poor = min(seen[POOR], FALSE_ALARMS) if kind == 0 else max(seen[POOR], 1 - MISSES)
+                seen = {v: poor if v == POOR else x * (1 - poor) / (1 - seen[POOR]) for v, x in seen.items()}
+            logs[name] = {v: math.log(x) for v, x in seen.items()}
+        return logs
+
     for _ in range(steps):
         sizes = [sum(of[c] * n for of, (_, n) in zip(belongs, patterns)) for c in kinds]
         shares = [math.log((size + (c == 0) + 1e-3) / (sum(sizes) + 1 + 1e-3 * len(kinds))) for c, size in enumerate(sizes)]
-        chances = []
-        for c in kinds:
-            seen = {name: {v: 1.0 for v in VOTES} for name in names}
-            for of, (pattern, n) in zip(belongs, patterns):
-                for name, v in zip(names, pattern):
-                    seen[name][v] += of[c] * n
-            chances.append({name: {v: math.log(x / (sizes[c] + 3)) for v, x in by.items()} for name, by in seen.items()})
+        chances = [chances_of(c) for c in kinds]
         for k, (pattern, _) in enumerate(patterns):
             logs = [shares[c] + sum(chances[c][name][v] for name, v in zip(names, pattern)) for c in kinds]
             odds = [math.exp(x - max(logs)) for x in logs]

@@ -211,3 +211,18 @@ def test_best_path_matches_every_segmentation():
 
 def test_model_folder_is_named():
     assert os.path.isfile(pieces.default_model())
+
+
+def test_texts_that_one_rule_faults_are_poor_however_many_they_are(spark):
+    """Made-up texts: plain ones, and ones of good words strewn with symbols."""
+    for n_poor in (1, 6, 20):
+        texts = [prose(i, 60 + 20 * (i % 12)) for i in range(60)]
+        texts += [" ".join(w + " #" * (k % 3 == 0) for k, w in enumerate(prose(100 + i, 160).split())) for i in range(n_poor)]
+        docs = table(spark, texts)
+        assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(60))
+
+
+def test_variety_does_not_depend_on_length(spark):
+    words = prose(1, 90)
+    once, often = quality.measure(table(spark, [words, "\n".join([words] * 200)])).orderBy("n_words").collect()
+    assert abs(once["n_fresh_words"] / once["n_words"] - often["n_fresh_words"] / often["n_words"]) < 0.1
