@@ -36,25 +36,37 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<!\\)\\(\\*+{CONTROL})", "$1")
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One message for each ``tree`` and ``node``: of several, the one with the smallest parent, role, text and score."""
+    said = F.min(F.struct("parent", "role", "text", "score")).alias("said")
+    return messages.groupBy("tree", "node").agg(said).select("tree", "node", "said.*")
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """Every path from a root to a last reply: ``tree``, ``leaf``, ``node`` and ``above``,
     the number of turns from the node down to the leaf.
 
-    ``messages`` has ``tree``, ``node`` and ``parent``, null at a root. A reply to a missing
-    message starts a path of its own; messages that answer each other in a circle have none.
+    ``messages`` has ``tree``, ``node`` and ``parent``, null at a root, and each node once.
+    A reply to a missing message starts a path of its own. Where messages answer each
+    other in a circle, a path that leads into it takes each of them once; a circle that
+    nothing else answers has no last reply and so no path.
     """
-    nodes = messages.select("tree", "node", "parent")
+    nodes = saved(messages.select("tree", "node", "parent"), "reply-nodes")
     known = nodes.select("tree", F.col("node").alias("parent"))
     jumps = saved(nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up")), "reply-jumps")
-    answered = nodes.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
+    answered = jumps.select("tree", F.col("up").alias("node")).distinct()
     paths = nodes.join(answered, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("above"))
-    paths, reach, most = saved(paths, "reply-paths"), 1, jumps.count()
-    while reach <= most and not jumps.isEmpty():
+    paths, reach = saved(paths, "reply-paths"), 1
+    size, before = paths.count(), 0
+    # A round that finds no new message has gone round a circle, or has reached every root.
+    while size > before and not jumps.isEmpty():
         further = paths.join(jumps, ["tree", "node"]).select("tree", "leaf", F.col("up").alias("node"), (F.col("above") + reach).alias("above"))
-        paths = saved(paths.union(further), "reply-paths")
+        met = paths.union(further).groupBy("tree", "leaf", "node").agg(F.min("above").alias("above"))
+        paths = saved(met, "reply-paths")
         onwards = jumps.select("tree", F.col("node").alias("up"), F.col("up").alias("top"))
         jumps = saved(jumps.join(onwards, ["tree", "up"]).select("tree", "node", F.col("top").alias("up")), "reply-jumps")
         reach *= 2
+        size, before = paths.count(), size
     return paths
 
 
@@ -65,8 +77,10 @@ def formatted(messages: DataFrame, most_branches: int | None = None) -> DataFram
     texts and roles are written as empty, null scores count as 0, and ``tree`` and ``node``
     must not be null. ``loss`` lists the spans of the assistant's texts in ``text``, in
     code points, end exclusive. ``most_branches`` keeps that many of the best branches of
-    each tree. An empty table gives none.
+    each tree; of equal scores the smaller leaf comes first. A message sent several times
+    counts once, as :func:`distinct_messages` says. An empty table gives none.
     """
+    messages = distinct_messages(messages)
     turns = branches(messages).join(messages.select("tree", "node", "role", "text", "score"), ["tree", "node"])
     turn = F.struct(
         (-F.col("above")).alias("order"),

@@ -38,8 +38,7 @@ def labelled_samples(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame
     At most ``most`` documents, picked by hash, give their ASCII words joined to
     identifiers in three styles; as many digests, in four alphabets, are the random ones.
     """
-    text = F.substring(whole_text("text"), 1, 2000)
-    picked = docs.select(F.xxhash64("doc_id", "text").alias("pick"), text.alias("text")).orderBy("pick", "text").limit(most)
+    picked = docs.select(F.xxhash64("doc_id", "text").alias("pick"), whole_text("text").alias("text")).orderBy("pick", "text").limit(most)
     words = F.filter(words_of(F.col("text")), lambda w: w.rlike("^[A-Za-z]{2,}$"))
 
     def identifiers(words: Column) -> Column:

@@ -226,3 +226,30 @@ def test_variety_does_not_depend_on_length(spark):
     words = prose(1, 90)
     once, often = quality.measure(table(spark, [words, "\n".join([words] * 200)])).orderBy("n_words").collect()
     assert abs(once["n_fresh_words"] / once["n_words"] - often["n_fresh_words"] / often["n_words"]) < 0.1
+
+
+MESSAGES = "tree long, node long, parent long, role string, text string, score double"
+
+
+def test_repeated_messages_count_once(spark):
+    """A made-up conversation of five turns, each sent twice."""
+    turns = [(1, i, i - 1 if i > 1 else None, "user" if i % 2 else "assistant", f"turn {i}", 1.0) for i in range(1, 6)]
+    (row,) = chat.formatted(spark.createDataFrame(turns * 2, MESSAGES)).collect()
+    assert (row["n_turns"], row["leaf"]) == (5, 5)
+    assert [t for t in row["text"].split() if t.isdigit()] == list("12345")
+
+
+def test_circles_are_walked_once(spark):
+    """Made-up messages 1, 2 and 3 answer each other; 5 answers 4, which answers 1."""
+    parents = {1: 2, 2: 3, 3: 1, 4: 1, 5: 4}
+    rows = [(tree, n, up, "user", f"m{n}", 0.0) for tree in (1, 2) for n, up in parents.items() if tree == 1 or n < 4]
+    (row,) = chat.formatted(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert [t for t in row["text"].split() if t[0] == "m"] == ["m3", "m2", "m1", "m4", "m5"]
+
+
+def test_best_branches_settle_ties_by_leaf(spark):
+    rows = [(1, 1, None, "user", "hi", 0.0)] + [(1, n, 1, "assistant", f"a{n}", s) for n, s in ((2, 1.0), (3, 2.0), (4, 2.0), (5, None))]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    assert [r["leaf"] for r in chat.formatted(messages, 1).collect()] == [3]
+    assert sorted(r["leaf"] for r in chat.formatted(messages, 2).collect()) == [3, 4]
+    assert chat.formatted(messages.limit(0)).count() == 0
