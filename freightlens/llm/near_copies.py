@@ -8,8 +8,10 @@ settles each pair: aligned shingles over all distinct positions must reach 0.8.
 
 Exact copies are set aside first and only one of each takes part. Within a bucket every
 text is compared with the first one alone, so a bucket of any size gives one pair per
-member; a second family of buckets, keyed by two sketches at once, splits those that a
-widespread passage fills. Links are joined to classes by passing on the smallest id.
+member. Texts unlike the first may still be like each other, as where a widespread
+passage fills the bucket. They go on to new buckets, keyed by the smallest hashes of what
+the first text lacks, and are compared there in the same way, until no bucket holds two.
+Links are joined to classes by passing on the smallest id.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm.common import read_documents, saved, whole_text
@@ -37,6 +39,9 @@ SKETCH_CELLS = 1_000_000
 # Orders by which buckets choose the text that the others are compared with.
 TURNS = 6
 
+# New buckets that a text gets for each first text it is unlike.
+REST_KEYS = 4
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -162,10 +167,28 @@ def similarity(words_a: np.ndarray, words_b: np.ndarray) -> float:
     return aligned / (whole - aligned)
 
 
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def rest_buckets(words: np.ndarray, first: np.ndarray, first_key: bytes) -> np.ndarray:
+    """Bucket keys from the shingles of a text that ``first`` lacks; none if it lacks none."""
+    rest = np.setdiff1d(labelled(shingles(words)), labelled(shingles(first)), assume_unique=True)
+    if not len(rest):
+        return np.zeros(0, np.int64)
+    start = _mixed(np.frombuffer(first_key[:8], dtype=np.uint64))
+    seeds = _mixed(start + np.arange(1, REST_KEYS + 1, dtype=np.uint64))
+    # One seed at a time, so that memory does not follow the text's length fourfold.
+    return np.unique(np.array([_mixed(rest ^ seed).min() ^ seed for seed in seeds])).view(np.int64)
+
+
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    none = np.zeros(0, np.int64)
     for rows in batches:
-        scores = [similarity(a, b) for a, b in zip(rows["words_a"], rows["words_b"])]
-        yield rows[["a", "b"]].assign(similarity=scores)
+        out = []
+        for a, b, a_on, b_on, words_a, words_b in rows[["a", "b", "a_on", "b_on", "words_a", "words_b"]].itertuples(index=False):
+            score = similarity(words_a, words_b)
+            unlike = score < SIMILAR_FROM
+            rest_a = rest_buckets(words_a, words_b, b) if unlike and a_on else none
+            rest_b = rest_buckets(words_b, words_a, a) if unlike and b_on else none
+            out.append((a, b, score, rest_a, rest_b))
+        yield pd.DataFrame(out, columns=["a", "b", "similarity", "rest_a", "rest_b"])
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -198,6 +221,37 @@ def hashed_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     return saved(rows.select("id", "digest", "of.key", "of.words", "of.buckets"), "hashed-texts")
 
 
+def _candidates(members: DataFrame, turn: Column) -> DataFrame:
+    """Pairs ``a``, ``b`` of each bucket's first text, by ``turn``, with every other one.
+
+    ``a_on`` and ``b_on`` tell whether that text goes on if it is unlike the other: it was
+    not the first, and the bucket holds a third.
+    """
+    turn = F.struct(turn.alias("turn"), "id")
+    firsts = members.groupBy("bucket").agg(F.min(turn).alias("first"), F.max(turn).alias("last"), F.count("*").alias("n")).where("first < last")
+    firsts = firsts.select("bucket", F.col("first.id").alias("first"), (F.col("n") > 2).alias("more"))
+    pairs = members.join(firsts.hint("merge"), "bucket").where("first != id")
+    pairs = pairs.select(
+        F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"),
+        (F.col("more") & (F.col("id") < F.col("first"))).alias("a_on"), (F.col("more") & (F.col("id") > F.col("first"))).alias("b_on"),
+    )
+    return pairs.groupBy("a", "b").agg(F.max("a_on").alias("a_on"), F.max("b_on").alias("b_on"))
+
+
+def _words_of(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows of ``words`` that ``pairs`` need, saved."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    return saved(words.join(needed.hint("merge"), "key", "left_semi"), "copy-words")
+
+
+def _judged(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with their ``similarity`` and the further buckets of texts that go on, saved."""
+    of = lambda side: words.select(F.col("key").alias(side), F.col("words").alias(f"words_{side}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    checked = both.mapInPandas(_compared, "a binary, b binary, similarity double, rest_a array<long>, rest_b array<long>")
+    return saved(checked, "copy-comparisons")
+
+
 def links(texts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of keys whose texts are near copies, with their ``similarity``.
 
@@ -207,19 +261,22 @@ def links(texts: DataFrame) -> DataFrame:
     members = sketched.select(F.col("key").alias("id"), F.posexplode("buckets").alias("sketch", "bucket"))
     # Buckets take turns in which text is first, so a pair that shares several buckets is
     # compared, or linked by way of others, even if one text is like only one of them.
-    turn = F.struct(F.xxhash64("id", F.col("sketch") % TURNS).alias("turn"), "id")
-    firsts = members.groupBy("bucket").agg(F.min(turn).alias("first"), F.max(turn).alias("last")).where("first < last")
-    pairs = members.join(firsts.select("bucket", F.col("first.id").alias("first")).hint("merge"), "bucket").where("first != id")
-    pairs = pairs.select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")).distinct()
-    pairs = saved(pairs, "copy-candidates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    pairs = saved(_candidates(members, F.xxhash64("id", F.col("sketch") % TURNS)), "copy-candidates")
     # Copies are combined before the shuffle, so a text with very many is one row a task.
-    compared = texts.groupBy("key").agg(F.any_value("words").alias("words")).join(needed.hint("merge"), "key", "left_semi")
-    compared = saved(compared, "copy-words")
-    of = lambda side: compared.select(F.col("key").alias(side), F.col("words").alias(f"words_{side}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    checked = both.mapInPandas(_verified, "a binary, b binary, similarity double")
-    return checked.where(F.col("similarity") >= SIMILAR_FROM)
+    words = _words_of(pairs, texts.groupBy("key").agg(F.any_value("words").alias("words")))
+    latest = done = _judged(pairs, words)
+    while True:
+        side = lambda x: latest.select(F.col(x).alias("id"), F.explode(f"rest_{x}").alias("bucket"))
+        members = side("a").unionByName(side("b")).distinct()
+        # Every round compares new pairs only, so the rounds come to an end.
+        pairs = _candidates(members, F.xxhash64("id", "bucket")).join(done.select("a", "b"), ["a", "b"], "left_anti")
+        pairs = saved(pairs, "copy-candidates")
+        if pairs.isEmpty():
+            return done.where(F.col("similarity") >= SIMILAR_FROM).select("a", "b", "similarity")
+        # Only texts of one round's pairs can be in the next one's.
+        words = _words_of(pairs, words)
+        latest = _judged(pairs, words)
+        done = done.unionByName(latest)
 
 
 def near_copies(texts: DataFrame) -> DataFrame:

@@ -253,3 +253,18 @@ def test_best_branches_settle_ties_by_leaf(spark):
     assert [r["leaf"] for r in chat.formatted(messages, 1).collect()] == [3]
     assert sorted(r["leaf"] for r in chat.formatted(messages, 2).collect()) == [3, 4]
     assert chat.formatted(messages.limit(0)).count() == 0
+
+
+def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
+    """Made-up texts: 150 share most of their words, and each third one has an edited copy."""
+    passage = prose(1, 90).split()
+    own = [passage + prose(10 + i, 40).split() for i in range(150)]
+    edited = {150 + k: 3 * k for k in range(50)}
+    texts = own + [own[of][:-2] + ["changed", "words"] for of in edited.values()]
+    rows = near_copies.near_copies(near_copies.hashed_texts(table(spark, [" ".join(t) for t in texts])))
+    found = {r["key"]: r["class_id"] for r in rows.collect()}
+    classes = [found[k] for k in near_copies.hashed([" ".join(t) for t in texts])["key"]]
+    hashes = near_copies.hashed([" ".join(t) for t in texts])["words"]
+    brute = [min(j for j in range(len(texts)) if near_copies.similarity(hashes[i], hashes[j]) >= near_copies.SIMILAR_FROM) for i in range(len(texts))]
+    assert brute == [edited.get(i, i) for i in range(len(texts))]
+    assert classes == brute
