@@ -39,7 +39,8 @@ SKETCH_CELLS = 1_000_000
 # Orders by which buckets choose the text that the others are compared with.
 TURNS = 6
 
-# New buckets that a text gets for each first text it is unlike.
+# New buckets that a text gets for each first text it is unlike in the first round. Later
+# it gets one, inside the bucket it comes from, so buckets and work shrink round by round.
 REST_KEYS = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -167,13 +168,16 @@ def similarity(words_a: np.ndarray, words_b: np.ndarray) -> float:
     return aligned / (whole - aligned)
 
 
-def rest_buckets(words: np.ndarray, first: np.ndarray, first_key: bytes) -> np.ndarray:
-    """Bucket keys from the shingles of a text that ``first`` lacks; none if it lacks none."""
+def rest_buckets(words: np.ndarray, first: np.ndarray, first_key: bytes, within: int) -> np.ndarray:
+    """Bucket keys from the shingles of a text that ``first`` lacks; none if it lacks none.
+
+    ``within`` is the bucket that both come from, 0 in the first round.
+    """
     rest = np.setdiff1d(labelled(shingles(words)), labelled(shingles(first)), assume_unique=True)
     if not len(rest):
         return np.zeros(0, np.int64)
-    start = _mixed(np.frombuffer(first_key[:8], dtype=np.uint64))
-    seeds = _mixed(start + np.arange(1, REST_KEYS + 1, dtype=np.uint64))
+    start = _mixed(np.frombuffer(first_key[:8], dtype=np.uint64) ^ np.array([within], np.int64).view(np.uint64))
+    seeds = _mixed(start + np.arange(1, (1 if within else REST_KEYS) + 1, dtype=np.uint64))
     # One seed at a time, so that memory does not follow the text's length fourfold.
     return np.unique(np.array([_mixed(rest ^ seed).min() ^ seed for seed in seeds])).view(np.int64)
 
@@ -182,11 +186,11 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     none = np.zeros(0, np.int64)
     for rows in batches:
         out = []
-        for a, b, a_on, b_on, words_a, words_b in rows[["a", "b", "a_on", "b_on", "words_a", "words_b"]].itertuples(index=False):
+        for a, b, in_a, in_b, words_a, words_b in rows[["a", "b", "in_a", "in_b", "words_a", "words_b"]].itertuples(index=False):
             score = similarity(words_a, words_b)
             unlike = score < SIMILAR_FROM
-            rest_a = rest_buckets(words_a, words_b, b) if unlike and a_on else none
-            rest_b = rest_buckets(words_b, words_a, a) if unlike and b_on else none
+            rest_a = rest_buckets(words_a, words_b, b, in_a[0]) if unlike and len(in_a) else none
+            rest_b = rest_buckets(words_b, words_a, a, in_b[0]) if unlike and len(in_b) else none
             out.append((a, b, score, rest_a, rest_b))
         yield pd.DataFrame(out, columns=["a", "b", "similarity", "rest_a", "rest_b"])
 
@@ -221,11 +225,11 @@ def hashed_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     return saved(rows.select("id", "digest", "of.key", "of.words", "of.buckets"), "hashed-texts")
 
 
-def _candidates(members: DataFrame, turn: Column) -> DataFrame:
+def _candidates(members: DataFrame, turn: Column, within: Column) -> DataFrame:
     """Pairs ``a``, ``b`` of each bucket's first text, by ``turn``, with every other one.
 
-    ``a_on`` and ``b_on`` tell whether that text goes on if it is unlike the other: it was
-    not the first, and the bucket holds a third.
+    A text goes on if it is unlike the other, was not the first, and the bucket holds a
+    third. Then ``in_a`` or ``in_b`` has ``within`` for it, else an empty array.
     """
     turn = F.struct(turn.alias("turn"), "id")
     firsts = members.groupBy("bucket").agg(F.min(turn).alias("first"), F.max(turn).alias("last"), F.count("*").alias("n")).where("first < last")
@@ -233,9 +237,10 @@ def _candidates(members: DataFrame, turn: Column) -> DataFrame:
     pairs = members.join(firsts.hint("merge"), "bucket").where("first != id")
     pairs = pairs.select(
         F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"),
-        (F.col("more") & (F.col("id") < F.col("first"))).alias("a_on"), (F.col("more") & (F.col("id") > F.col("first"))).alias("b_on"),
+        F.when(F.col("more") & (F.col("id") < F.col("first")), within).alias("in_a"),
+        F.when(F.col("more") & (F.col("id") > F.col("first")), within).alias("in_b"),
     )
-    return pairs.groupBy("a", "b").agg(F.max("a_on").alias("a_on"), F.max("b_on").alias("b_on"))
+    return pairs.groupBy("a", "b").agg(*(F.array_compact(F.array(F.max(x))).alias(x) for x in ("in_a", "in_b")))
 
 
 def _words_of(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -261,7 +266,7 @@ def links(texts: DataFrame) -> DataFrame:
     members = sketched.select(F.col("key").alias("id"), F.posexplode("buckets").alias("sketch", "bucket"))
     # Buckets take turns in which text is first, so a pair that shares several buckets is
     # compared, or linked by way of others, even if one text is like only one of them.
-    pairs = saved(_candidates(members, F.xxhash64("id", F.col("sketch") % TURNS)), "copy-candidates")
+    pairs = saved(_candidates(members, F.xxhash64("id", F.col("sketch") % TURNS), F.lit(0).cast("bigint")), "copy-candidates")
     # Copies are combined before the shuffle, so a text with very many is one row a task.
     words = _words_of(pairs, texts.groupBy("key").agg(F.any_value("words").alias("words")))
     latest = done = _judged(pairs, words)
@@ -269,7 +274,7 @@ def links(texts: DataFrame) -> DataFrame:
         side = lambda x: latest.select(F.col(x).alias("id"), F.explode(f"rest_{x}").alias("bucket"))
         members = side("a").unionByName(side("b")).distinct()
         # Every round compares new pairs only, so the rounds come to an end.
-        pairs = _candidates(members, F.xxhash64("id", "bucket")).join(done.select("a", "b"), ["a", "b"], "left_anti")
+        pairs = _candidates(members, F.xxhash64("id", "bucket"), F.col("bucket")).join(done.select("a", "b"), ["a", "b"], "left_anti")
         pairs = saved(pairs, "copy-candidates")
         if pairs.isEmpty():
             return done.where(F.col("similarity") >= SIMILAR_FROM).select("a", "b", "similarity")
