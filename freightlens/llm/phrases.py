@@ -34,10 +34,13 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TOKENS = re.compile(b"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 
 # Words of one block, whose filter a task holds at a time.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 750_000
+
+# Bytes of a word's number; phrases take eight.
+ID_BYTES = 4
 
 # Entries that one part of the merged filters holds at most, and the fewest parts.
-PART_ENTRIES = 4_000_000
+PART_ENTRIES = 1_000_000
 LEAST_PARTS = 512
 
 # Candidates of a language are ranked in this many groups before the best meet.
@@ -96,14 +99,14 @@ class Packing:
         return (parts.astype(np.uint64) << self.rest) | remainders.astype(np.uint64)
 
 
-def _bytes_of(numbers: np.ndarray) -> bytes:
+def _bytes_of(numbers: np.ndarray, width: int = 8) -> bytes:
     """Numbers from 0, all lowest bytes first. Most are small, so their higher bytes are zeros and compress to next to nothing."""
-    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return numbers.astype(f"<i{width}", copy=False).view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _numbers_of(content: bytes) -> np.ndarray:
+def _numbers_of(content: bytes, width: int = 8) -> np.ndarray:
     """The numbers that :func:`_bytes_of` wrote."""
-    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(width, -1).T).view(f"<i{width}").ravel()
 
 
 def _block(known: dict[str, dict[bytes, int]], ids: list[np.ndarray], size: int) -> pd.DataFrame:
@@ -112,7 +115,7 @@ def _block(known: dict[str, dict[bytes, int]], ids: list[np.ndarray], size: int)
     words = sorted((i, lang, word) for lang, by_word in known.items() for word, i in by_word.items() if i)
     counts = np.bincount(whole, minlength=size)[1:]
     langs, texts = [w[1] for w in words], [w[2] for w in words]
-    return pd.DataFrame({"langs": [langs], "words": [texts], "counts": [counts], "ids": [_bytes_of(whole)]})
+    return pd.DataFrame({"langs": [langs], "words": [texts], "counts": [counts], "ids": [_bytes_of(whole, ID_BYTES)]})
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,8 +153,8 @@ def _look_up(keys: np.ndarray, found: pd.DataFrame) -> np.ndarray:
 
 def _numbered(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """A block with its own word numbers replaced by those of the vocabulary, plus one; 0 stands for all other words."""
-    ids = _numbers_of(block["ids"][0])
-    return block[["block"]].assign(ids=[_bytes_of(_look_up(np.arange(ids.max(initial=0) + 1), found)[ids] + 1)])
+    ids = _numbers_of(block["ids"][0], ID_BYTES)
+    return block[["block"]].assign(ids=[_bytes_of(_look_up(np.arange(ids.max(initial=0) + 1), found)[ids] + 1, ID_BYTES)])
 
 
 def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]) -> pd.DataFrame:
@@ -160,7 +163,7 @@ def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]
     There is one packing for each size from two words on; the last one's phrases are counted.
     """
     size = len(packings) + 1
-    phrases = words = _numbers_of(block["ids"][0]) - 1
+    phrases = words = _numbers_of(block["ids"][0], ID_BYTES).astype(np.int64) - 1
     for shorter in range(2, size + 1):
         at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0))
         first, last = phrases[at], words[at + shorter - 1]
@@ -176,7 +179,7 @@ def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]
 
 
 def _merged(rows: pd.DataFrame, packing: Packing, least: int) -> pd.DataFrame:
-    """All blocks' copies of whole parts, merged: a row with their frequent phrases, then one for each filter that has any."""
+    """All blocks' copies of one part, merged: a row with its frequent phrases, then one for each filter that has any."""
     sizes = rows["keys"].map(len).to_numpy() // 8
     keys, counts = (np.concatenate(list(map(_numbers_of, rows[c]))) for c in ("keys", "counts"))
     mixed = packing.whole(np.repeat(rows["part"].to_numpy(), sizes), keys)
@@ -200,19 +203,6 @@ def _merged(rows: pd.DataFrame, packing: Packing, least: int) -> pd.DataFrame:
     return out.astype({"block": "Int64"})
 
 
-def _by_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows sorted by part, regrouped so that each group holds all rows of its parts."""
-    left = None
-    for rows in batches:
-        rows = rows if left is None else pd.concat([left, rows], ignore_index=True)
-        last = rows["part"] == rows["part"].iloc[-1]
-        left = rows[last]
-        if not last.all():
-            yield rows[~last]
-    if left is not None:
-        yield left
-
-
 def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``size`` and ``n`` of all phrases of up to ``longest`` words that occur ``least`` times, and each language's ``words``.
 
@@ -246,8 +236,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
         packings = [*packings, Packing.of(n_phrases, n_words, n_parts)]
         both = blocks.groupBy("block").cogroup(found.groupBy("block"))
         counted = both.applyInPandas(lambda block, known: _filter_of(block, known, packings), _COUNTED)
-        by_part = counted.repartition("part").sortWithinPartitions("part")
-        merged = by_part.mapInPandas(lambda batches: (_merged(rows, packings[-1], least) for rows in _by_parts(batches)), _MERGED)
+        merged = counted.groupBy("part").applyInPandas(lambda rows: _merged(rows, packings[-1], least), _MERGED)
         # Both functions run here, before the loop goes on to the next packing.
         merged = saved(merged, "phrase-survivors")
         found = found.unionByName(merged.where("block is not null").select("block", F.lit(size).alias("size"), "keys", "numbers"))

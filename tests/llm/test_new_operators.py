@@ -123,6 +123,24 @@ def test_phrases_match_brute_force(spark, share):
     assert {(r.lang, r.n) for r in rows} == set(words.items())
 
 
+def test_phrases_merge_one_part_at_a_time(spark, monkeypatch):
+    merged, saved = [], phrases.saved
+
+    def kept(df, job):
+        out = saved(df, job)
+        if {"block", "counts"} <= set(out.columns) and "langs" not in out.columns:
+            merged.append(out)
+        return out
+
+    monkeypatch.setattr(phrases, "saved", kept)
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 200)
+    phrases.frequent_phrases(docs(spark, [prose(i, 60) for i in range(40)]), 2, 3)
+    numbers = [r.numbers for out in merged for r in out.where("block is null").collect()]
+    assert len(merged) == 2 and len(numbers) > 2
+    # A number ends in its part, so a task that held several parts at once would mix them in one row.
+    assert all(len({n % phrases.LEAST_PARTS for n in row}) == 1 for row in numbers)
+
+
 def test_packed_phrases_come_back():
     draw = np.random.default_rng(1)
     for phrases_, words in ((3, 2), (10**6, 10**5), (2**40, 2**23)):
