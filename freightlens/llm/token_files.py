@@ -17,9 +17,10 @@ import io
 import os
 import re
 import struct
-from collections.abc import Iterator
-from itertools import chain, pairwise
-from string import punctuation
+import unicodedata
+from collections.abc import Callable, Iterator
+from itertools import chain, islice, pairwise
+from string import ascii_lowercase, digits, punctuation
 from typing import BinaryIO
 
 import numpy as np
@@ -49,8 +50,12 @@ LABEL = np.dtype([("doc_id", "<i8"), ("known", "u1")])
 
 _LAST_BYTE = SEEKABLE.to_bytes(4, "little")[-1:]
 
-# A mark right behind a plain letter or digit, where tokenizers that tell them apart cut.
-_MARK = re.compile(b"(?<=[a-z0-9])[" + re.escape(punctuation).encode() + b"]")
+# Kinds of bytes. Words end at spaces, and before a mark right behind a plain letter or
+# digit where the tokenizer tells them apart.
+_OTHER, _SPACE, _PLAIN, _MARK = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+for _kind, _bytes in ((_SPACE, " \n"), (_PLAIN, ascii_lowercase + digits), (_MARK, punctuation)):
+    _KINDS[list(_bytes.encode())] = _kind
 
 # Bytes of ids that a task hands back at a time.
 BATCH_BYTES = 4_000_000
@@ -106,6 +111,23 @@ class TokenFile:
         return content
 
 
+class Letters(dict):
+    """What a tokenizer turns each letter inside a word into before it merges, by code point.
+
+    Characters at which it cuts, and those that change their neighbours, become a space.
+    """
+
+    def __init__(self, pieces_of: Callable[[str], list[str]]):
+        super().__init__()
+        self.pieces_of = pieces_of
+
+    def __missing__(self, code: int) -> str:
+        first, *more = self.pieces_of(f"a{chr(code)}a") or [""]
+        kept = not more and len(first) > 2 and first[0] == first[-1] == "a"
+        self[code] = first[1:-1] if kept else " "
+        return self[code]
+
+
 class WordEncoder:
     """A tokenizer of the tokenizers library that encodes each distinct word once.
 
@@ -121,19 +143,26 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         self.known: dict[bytes, bytes] = {}
+        self.letters = Letters(self._pieces)
         once = self._encoded([" \n", "Ab1" + punctuation, "1", punctuation])
         special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
         self.by_word = not once[0]
-        self.by_letters = once[1] == self._merged([b"ab"])[0] + once[2] + once[3]
+        self.by_letters = once[1] == self._merged(["ab"])[0] + once[2] + once[3]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets of a text."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return self._written([x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)])
+        return self._written([x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-    def _merged(self, words: list[bytes]) -> list[bytes]:
-        """Words of plain letters, which need no normalising or cutting."""
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Words of letters alone, as :class:`Letters` gives them, which need no normalising or cutting."""
         apply = self.tokenizer.model.tokenize
-        return self._written([[token.id for token in apply(word.decode())] for word in words])
+        return self._written([[token.id for token in apply(word)] for word in words])
 
     @staticmethod
     def _written(ids: list[list[int]]) -> list[bytes]:
@@ -141,24 +170,46 @@ class WordEncoder:
         together = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
         return [together[a:b] for a, b in pairwise(ends.tolist())]
 
+    def _cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts and the spaces between them, and where each text starts among these."""
+        content = b"".join(texts)
+        kinds = _KINDS[np.frombuffer(content, np.uint8)]
+        starts = np.cumsum([0, *map(len, texts)])
+        cuts = np.zeros(len(content) + 1, bool)
+        cuts[1:-1] = (kinds[1:] == _SPACE) != (kinds[:-1] == _SPACE)
+        if self.by_letters:
+            cuts[1:-1] |= (kinds[1:] == _MARK) & (kinds[:-1] == _PLAIN)
+        cuts[starts] = True
+        ends = np.flatnonzero(cuts)
+        words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(content)])
+        return words, np.searchsorted(ends, starts)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, given in UTF-8, as little-endian 32-bit integers."""
         if not self.by_word:
             return self._encoded([text.decode("utf-8", "replace") for text in texts])
-        self.known = self.known if len(self.known) < KNOWN_WORDS else {}
+        if len(self.known) >= KNOWN_WORDS:
+            # Frequent words are met early, so the earlier half is worth more.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
         known = self.known
         # Control strings are found before case and marks are looked at.
         lower = [text.lower() for text in texts] if self.by_letters else texts
         whole = {i for i, text in enumerate(lower) if self.special.search(text)} if self.by_letters else set()
-        if self.by_letters:
-            lower = [text if i in whole else _MARK.sub(rb" \g<0>", text) for i, text in enumerate(lower)]
-        cut = [[] if i in whole else text.replace(b"\n", b" ").split(b" ") for i, text in enumerate(lower)]
-        new = {w for w in set(chain.from_iterable(cut)) if w not in known}
-        plain = [w for w in new if self.by_letters and w.isalpha()]
-        known.update(zip(plain, self._merged(plain)))
-        others = [w for w in new if w not in known]
-        known.update(zip(others, self._encoded([w.decode("utf-8", "replace") for w in others])))
-        ids = [b"".join(map(known.__getitem__, words)) for words in cut]
+        cut, starts = self._cut([b"" if i in whole else text for i, text in enumerate(lower)])
+        # All texts' words are looked up together, each distinct one once.
+        cut = cut.dictionary_encode()
+        words = cut.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = {w: w.decode("utf-8", "replace") for w in words if w not in known}
+        # Letters that only together have another normal form are left to the tokenizer.
+        plain = {w: text.translate(self.letters) for w, text in new.items() if unicodedata.is_normalized("NFC", text)} if self.by_letters else {}
+        plain = {w: letters for w, letters in plain.items() if letters and " " not in letters}
+        known.update(zip(plain, self._merged(list(plain.values()))))
+        others = [w for w in new if w not in plain]
+        known.update(zip(others, self._encoded([new[w] for w in others])))
+        every = pa.array(list(map(known.__getitem__, words)), pa.large_binary()).take(cut.indices)
+        _, ends, content = every.buffers()
+        ends = np.frombuffer(ends, np.int64)[starts].tolist() if len(every) else [0] * len(starts)
+        ids = [content[a:b].to_pybytes() if a < b else b"" for a, b in pairwise(ends)]
         for word in [w for w in new if len(w) > KNOWN_LENGTH]:
             del known[word]
         for i in whole:

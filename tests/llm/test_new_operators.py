@@ -123,6 +123,23 @@ def test_phrases_match_brute_force(spark, share):
     assert {(r.lang, r.n) for r in rows} == set(words.items())
 
 
+def test_distinct_words_are_encoded_once_and_cheaply(monkeypatch):
+    with open(token_files.default_tokenizer(), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    merged, whole = [], []
+    merge, encode = encoder._merged, encoder._encoded
+    monkeypatch.setattr(encoder, "_merged", lambda words: merged.extend(words) or merge(words))
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: whole.extend(texts) or encode(texts))
+    texts = ["Stra\u00dfe \u00dcber e\u0301te\u0301 4", "stra\u00dfe, \u00dcber the"]
+    expected = encode(texts)
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 4)
+    assert [encoder.encode([text.encode()])[0] for text in texts] == expected
+    # Only letters that combine, digits and marks need the whole tokenizer.
+    assert sorted(x for x in whole if x.strip()) == [",", "4", "e\u0301te\u0301"]
+    # A full store keeps the words met first.
+    assert len(merged) == len(set(merged)) == 3
+
+
 def test_phrases_merge_one_part_at_a_time(spark, monkeypatch):
     merged, saved = [], phrases.saved
 
