@@ -9,8 +9,10 @@ name the part of the filter and are not stored; the remainder is kept whole, so
 phrases are ever confused. Blocks' filters are sorted, and all blocks' copies of one part
 merge in one task, which tells each block the phrases that go on.
 
-Words get their numbers from a sorted table, one per language and word, so phrases of
-several languages share the filters. No vocabulary or phrase list is sent to all tasks.
+Words are merged in parts as well, by their hash, and each language's word gets a number
+of its own, so phrases of several languages share the filters. After each size a block
+keeps only the places where its phrases can still grow, so little is sent around again.
+No vocabulary or phrase list is sent to all tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import numbered, read_documents, saved, whole_text
+from freightlens.llm.common import read_documents, saved, whole_text
 from freightlens.llm.pieces import groups
 
 # Marks that no phrase spans.
@@ -48,6 +50,10 @@ RANKING_GROUPS = 64
 
 _FACTORS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
+_BLOCKS = "langs array<string>, words array<binary>, keys array<binary>, counts array<binary>, totals array<long>, ids binary"
+_DEALT = "block long, part long, lang string, words binary, keys binary, counts binary"
+_KNOWN = "block long, keys binary, numbers binary, lang array<string>, word array<binary>, number array<long>, n array<long>"
+_TEXTS = "block long, firsts binary, lasts binary"
 _COUNTED = "block long, part long, keys binary, counts binary"
 _MERGED = "block long, keys array<long>, numbers array<long>, counts array<long>"
 
@@ -109,24 +115,28 @@ def _numbers_of(content: bytes, width: int = 8) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(width, -1).T).view(f"<i{width}").ravel()
 
 
-def _block(known: dict[str, dict[bytes, int]], ids: list[np.ndarray], size: int) -> pd.DataFrame:
-    """One row: a block's words with their languages and counts, and its texts as word numbers."""
+def _block(known: dict[str, dict[bytes, int]], ids: list[np.ndarray]) -> pd.DataFrame:
+    """One row: a block's words by language, with their numbers and counts, and its texts as word numbers."""
     whole = np.concatenate(ids)
-    words = sorted((i, lang, word) for lang, by_word in known.items() for word, i in by_word.items() if i)
-    counts = np.bincount(whole, minlength=size)[1:]
-    langs, texts = [w[1] for w in words], [w[2] for w in words]
-    return pd.DataFrame({"langs": [langs], "words": [texts], "counts": [counts], "ids": [_bytes_of(whole, ID_BYTES)]})
+    counts, langs = np.bincount(whole), []
+    for lang, by_word in known.items():
+        words = [word for word, i in by_word.items() if i]
+        keys = np.fromiter(filter(None, by_word.values()), np.int64, len(words))
+        if words:
+            langs.append((lang, b" ".join(words), _bytes_of(keys, ID_BYTES), _bytes_of(counts[keys], ID_BYTES), counts[keys].sum()))
+    columns = map(list, zip(*langs)) if langs else [[]] * 5
+    return pd.DataFrame([[*columns, _bytes_of(whole, ID_BYTES)]], columns=["langs", "words", "keys", "counts", "totals", "ids"])
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts as blocks of word numbers; 0 stands between pieces and texts."""
 
-    def fresh() -> tuple[defaultdict, list, count]:
+    def fresh() -> tuple[defaultdict, list]:
         numbers = count(1)
         breaks = {bytes([b]): 0 for b in BREAKS}
-        return defaultdict(lambda: defaultdict(numbers.__next__, breaks)), [], numbers
+        return defaultdict(lambda: defaultdict(numbers.__next__, breaks)), []
 
-    known, ids, numbers = fresh()
+    known, ids = fresh()
     for rows in batches:
         for group in groups(rows["text"]):
             for lang, texts in group.groupby(rows["lang"]):
@@ -134,10 +144,48 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids.append(np.fromiter(map(known[lang].__getitem__, tokens), np.int32, len(tokens)))
                 ids.append(np.zeros(1, np.int32))
             if sum(map(len, ids)) >= BLOCK_WORDS:
-                yield _block(known, ids, next(numbers))
-                known, ids, numbers = fresh()
+                yield _block(known, ids)
+                known, ids = fresh()
     if ids:
-        yield _block(known, ids, next(numbers))
+        yield _block(known, ids)
+
+
+def _dealt(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """Each block's words of one language, dealt by their hash: one row for each part."""
+    for rows in batches:
+        for block, lang, words, *numbers in rows[["block", "langs", "words", "keys", "counts"]].itertuples(index=False):
+            words = np.array(words.split(b" "), dtype=object)
+            part = (pd.util.hash_array(words, categorize=False) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+            at = np.split(order, starts[1:])
+            keys, counts = ([_bytes_of(xs[k], ID_BYTES) for k in at] for xs in (_numbers_of(x, ID_BYTES) for x in numbers))
+            texts = [b" ".join(words[k]) for k in at]
+            yield pd.DataFrame({"block": block, "part": part[order][starts], "lang": lang, "words": texts, "keys": keys, "counts": counts})
+
+
+def _known(rows: pd.DataFrame, parts: int, least: int) -> pd.DataFrame:
+    """All blocks' copies of one part's words, merged: a row with the frequent ones, then their numbers for each block that has any."""
+    words = [text.split(b" ") for text in rows["words"]]
+    sizes = list(map(len, words))
+    keys, counts = (np.concatenate([_numbers_of(x, ID_BYTES) for x in rows[c]]) for c in ("keys", "counts"))
+    of, texts = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
+    lang, langs = pd.factorize(rows["lang"].to_numpy())
+    # Languages may share a word's letters, but not its number.
+    both, of = np.unique(of * len(langs) + np.repeat(lang, sizes), return_inverse=True)
+    totals = np.zeros(len(both), np.int64)
+    np.add.at(totals, of, counts)
+    often = np.flatnonzero(totals >= least)
+    often = often[np.argsort(-totals[often], kind="stable")]
+    # Parts take turns in numbering, each from its most frequent word on, so common words have small numbers.
+    numbers = np.full(len(both), -1)
+    numbers[often] = np.arange(len(often)) * parts + rows["part"].iloc[0]
+    out = [(None, None, None, langs[both[often] % len(langs)], texts[both[often] // len(langs)], numbers[often], totals[often])] if len(often) else []
+    ends = np.cumsum(sizes)[:-1]
+    for block, own, found in zip(rows["block"], np.split(keys, ends), np.split(numbers[of], ends)):
+        if (found >= 0).any():
+            out.append((block, _bytes_of(own[found >= 0], ID_BYTES), _bytes_of(found[found >= 0], ID_BYTES), None, None, None, None))
+    return pd.DataFrame(out, columns=["block", "keys", "numbers", "lang", "word", "number", "n"]).astype({"block": "Int64"})
 
 
 def _look_up(keys: np.ndarray, found: pd.DataFrame) -> np.ndarray:
@@ -154,28 +202,44 @@ def _look_up(keys: np.ndarray, found: pd.DataFrame) -> np.ndarray:
 def _numbered(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """A block with its own word numbers replaced by those of the vocabulary, plus one; 0 stands for all other words."""
     ids = _numbers_of(block["ids"][0], ID_BYTES)
-    return block[["block"]].assign(ids=[_bytes_of(_look_up(np.arange(ids.max(initial=0) + 1), found)[ids] + 1, ID_BYTES)])
+    numbers = np.zeros(ids.max(initial=0) + 1, np.int64)
+    for keys, known in zip(found["keys"], found["numbers"]):
+        numbers[_numbers_of(keys, ID_BYTES)] = _numbers_of(known, ID_BYTES) + 1
+    return block[["block"]].assign(firsts=[_bytes_of(numbers[ids], ID_BYTES)], lasts=None)
 
 
-def _filter_of(block: pd.DataFrame, found: pd.DataFrame, packings: list[Packing]) -> pd.DataFrame:
-    """A block's counts of the phrases whose parts are frequent, one row for each part.
+def _phrases(firsts: bytes, lasts: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """A block's phrases in the order of its texts: the number of their first words, or -1 at a gap, and that of the last word.
 
-    There is one packing for each size from two words on; the last one's phrases are counted.
+    Without ``lasts`` the block has single words, which give its pairs.
     """
-    size = len(packings) + 1
-    phrases = words = _numbers_of(block["ids"][0], ID_BYTES).astype(np.int64) - 1
-    for shorter in range(2, size + 1):
-        at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0))
-        first, last = phrases[at], words[at + shorter - 1]
-        if shorter < size:
-            packed = first * packings[shorter - 2].words + last
-            phrases = np.full(len(phrases) - 1, -1)
-            phrases[at] = _look_up(packed, found[found["size"] == shorter])
-    mixed, counts = np.unique(packings[-1].mixed(first, last), return_counts=True)
-    parts, remainders = packings[-1].parts(mixed).astype(np.int64), packings[-1].remainders(mixed).view(np.int64)
-    starts = np.flatnonzero(np.diff(parts, prepend=-1))
-    split = lambda xs: list(map(_bytes_of, np.split(xs, starts[1:]))) if len(starts) else []
-    return pd.DataFrame({"block": block["block"][0], "part": parts[starts], "keys": split(remainders), "counts": split(counts)})
+    if lasts is not None:
+        return _numbers_of(firsts) - 1, _numbers_of(lasts, ID_BYTES).astype(np.int64)
+    words = _numbers_of(firsts, ID_BYTES).astype(np.int64) - 1
+    return np.where((words[:-1] >= 0) & (words[1:] >= 0), words[:-1], -1), words[1:]
+
+
+def _grown(block: pd.DataFrame, found: pd.DataFrame, words: int) -> pd.DataFrame:
+    """A block's phrases one word longer, where both shorter ones within are frequent; no row if there is none."""
+    firsts, lasts = _phrases(block["firsts"][0], block["lasts"][0])
+    numbers = np.where(firsts >= 0, _look_up(firsts * words + lasts, found), -1)
+    firsts = np.where((numbers[:-1] >= 0) & (numbers[1:] >= 0), numbers[:-1], -1)
+    # One mark is left of each gap.
+    kept = (firsts >= 0) | (np.roll(firsts, 1) >= 0)
+    firsts, lasts = firsts[kept], np.where(firsts >= 0, lasts[1:], 0)[kept]
+    return block[["block"]].assign(firsts=[_bytes_of(firsts + 1)], lasts=[_bytes_of(lasts, ID_BYTES)])[: len(firsts)]
+
+
+def _filters(batches: Iterator[pd.DataFrame], packing: Packing) -> Iterator[pd.DataFrame]:
+    """Each block's counts of its phrases, one row for each part."""
+    for rows in batches:
+        for block, *content in rows[["block", "firsts", "lasts"]].itertuples(index=False):
+            firsts, lasts = _phrases(*content)
+            mixed, counts = np.unique(packing.mixed(firsts[firsts >= 0], lasts[firsts >= 0]), return_counts=True)
+            parts, remainders = packing.parts(mixed).astype(np.int64), packing.remainders(mixed).view(np.int64)
+            starts = np.flatnonzero(np.diff(parts, prepend=-1))
+            split = lambda xs: list(map(_bytes_of, np.split(xs, starts[1:]))) if len(starts) else []
+            yield pd.DataFrame({"block": block, "part": parts[starts], "keys": split(remainders), "counts": split(counts)})
 
 
 def _merged(rows: pd.DataFrame, packing: Packing, least: int) -> pd.DataFrame:
@@ -209,44 +273,43 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
     Occurrences that overlap all count. A null language reads as ``und``, a null text as empty.
     """
     texts = docs.select(F.coalesce(docs[lang_col], F.lit("und")).alias("lang"), whole_text(docs[text_col]).cast("binary").alias("text"))
-    blocks = texts.mapInPandas(_blocks, "langs array<string>, words array<binary>, counts array<long>, ids binary")
+    blocks = texts.mapInPandas(_blocks, _BLOCKS)
     blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()), "phrase-blocks")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("at", "w"))
-    entries = entries.select("block", (F.col("at") + 1).cast("bigint").alias("key"), F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), "w.counts")
-    words = saved(entries.groupBy("lang", "word").agg(F.sum("counts").alias("n")), "phrase-words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    vocabulary = saved(numbered(words.where(F.col("n") >= least), "phrase-vocabulary", F.desc("n"), "lang", "word"), "phrase-vocabulary")
-    n_words = vocabulary.count()
+    totals = blocks.select(F.inline(F.arrays_zip("langs", "totals"))).groupBy(F.col("langs").alias("lang")).agg(F.sum("totals").alias("words"))
     n_parts = max(LEAST_PARTS, 1 << ((totals.agg(F.sum("words")).first()[0] or 0) // PART_ENTRIES).bit_length())
 
-    # Rare words stay in the look-up as nulls, which lists leave out, so its rows follow the blocks' words.
-    known = entries.join(vocabulary.select("lang", "word", "number"), ["lang", "word"], "left").groupBy("block")
-    known = known.agg(F.collect_list(F.when(F.col("number").isNotNull(), F.col("key"))).alias("keys"), F.collect_list("number").alias("numbers"))
-    known = saved(known, "phrase-survivors")
-    blocks = blocks.select("block", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(_numbered, "block long, ids binary")
-    blocks = saved(blocks, "phrase-texts")
-    found = blocks.sparkSession.createDataFrame([], "block long, size int, keys array<long>, numbers array<long>")
+    # One shuffle counts the words and tells each block which of its own are frequent.
+    dealt = blocks.select("block", F.inline(F.arrays_zip("langs", "words", "keys", "counts")))
+    dealt = dealt.mapInPandas(lambda batches: _dealt(batches, n_parts), _DEALT)
+    known = saved(dealt.groupBy("part").applyInPandas(lambda rows: _known(rows, n_parts, least), _KNOWN), "phrase-vocabulary")
+    above = F.coalesce(F.max("number") + 1, F.lit(0))
+    vocabulary = known.where("block is null").select(F.inline(F.arrays_zip("number", "lang", "word", "n")))
+    n_words = vocabulary.agg(above).first()[0]
+    known = known.where("block is not null").select("block", "keys", "numbers")
+    texts = blocks.select("block", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(_numbered, _TEXTS)
+    texts = saved(texts, "phrase-texts")
     word = F.col("word").cast("string")
     phrases = [vocabulary.select("number", "lang", word.alias("phrase"), F.lit(1).alias("size"), "n")]
-    packings: list[Packing] = []
     n_phrases = n_words
     for size in range(2, longest + 1):
         if not n_phrases:
             break
-        packings = [*packings, Packing.of(n_phrases, n_words, n_parts)]
-        both = blocks.groupBy("block").cogroup(found.groupBy("block"))
-        counted = both.applyInPandas(lambda block, known: _filter_of(block, known, packings), _COUNTED)
-        merged = counted.groupBy("part").applyInPandas(lambda rows: _merged(rows, packings[-1], least), _MERGED)
+        if size > 2:
+            texts = texts.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(lambda block, known: _grown(block, known, n_words), _TEXTS)
+            texts = saved(texts, "phrase-texts")
+        packing = Packing.of(n_phrases, n_words, n_parts)
+        counted = texts.mapInPandas(lambda batches: _filters(batches, packing), _COUNTED)
+        merged = counted.groupBy("part").applyInPandas(lambda rows: _merged(rows, packing, least), _MERGED)
         # Both functions run here, before the loop goes on to the next packing.
         merged = saved(merged, "phrase-survivors")
-        found = found.unionByName(merged.where("block is not null").select("block", F.lit(size).alias("size"), "keys", "numbers"))
+        found = merged.where("block is not null").select("block", "keys", "numbers")
         new = merged.where("block is null").select(F.inline(F.arrays_zip("keys", "numbers", "counts")))
         new = new.select("numbers", "counts", F.expr(f"keys div {n_words}").alias("number"), (F.col("keys") % n_words).alias("last"))
         last = vocabulary.select(F.col("number").alias("last"), word.alias("word"))
         new = new.join(phrases[-1].select("number", "lang", "phrase"), "number").join(last, "last")
         new = new.select(F.col("numbers").alias("number"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size).alias("size"), F.col("counts").alias("n"))
         phrases.append(saved(new, "phrases"))
-        n_phrases = (phrases[-1].agg(F.max("number")).first()[0] or -1) + 1
+        n_phrases = phrases[-1].agg(above).first()[0]
     every = phrases[0]
     for more in phrases[1:]:
         every = every.unionByName(more)

@@ -158,6 +158,24 @@ def test_phrases_merge_one_part_at_a_time(spark, monkeypatch):
     assert all(len({n % phrases.LEAST_PARTS for n in row}) == 1 for row in numbers)
 
 
+def test_texts_stay_where_they_are_while_phrases_are_counted(spark, monkeypatch):
+    plans, sizes, saved = [], [], phrases.saved
+
+    def kept(df, job):
+        if job == "phrase-survivors":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        out = saved(df, job)
+        if job == "phrase-texts":
+            sizes.append(sum(len(r.firsts) for r in out.collect()))
+        return out
+
+    monkeypatch.setattr(phrases, "saved", kept)
+    phrases.frequent_phrases(docs(spark, [prose(i, 60) + f" one two three four x{i}" for i in range(40)]), 20, 4)
+    # Only counters travel, and the texts that are left shrink to the phrases that can grow.
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
+    assert len(sizes) == 3 and sizes[0] > sizes[1] > sizes[2] > 0
+
+
 def test_packed_phrases_come_back():
     draw = np.random.default_rng(1)
     for phrases_, words in ((3, 2), (10**6, 10**5), (2**40, 2**23)):
