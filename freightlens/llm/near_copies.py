@@ -272,7 +272,8 @@ def links(texts: DataFrame) -> DataFrame:
     latest = done = _judged(pairs, words)
     while True:
         side = lambda x: latest.select(F.col(x).alias("id"), F.explode(f"rest_{x}").alias("bucket"))
-        members = side("a").unionByName(side("b")).distinct()
+        # Buckets are both summed up and joined, so their texts are listed once beforehand.
+        members = saved(side("a").unionByName(side("b")).distinct(), "copy-members")
         # Every round compares new pairs only, so the rounds come to an end.
         pairs = _candidates(members, F.xxhash64("id", "bucket"), F.col("bucket")).join(done.select("a", "b"), ["a", "b"], "left_anti")
         pairs = saved(pairs, "copy-candidates")

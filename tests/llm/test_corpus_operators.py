@@ -268,3 +268,19 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
     brute = [min(j for j in range(len(texts)) if near_copies.similarity(hashes[i], hashes[j]) >= near_copies.SIMILAR_FROM) for i in range(len(texts))]
     assert brute == [edited.get(i, i) for i in range(len(texts))]
     assert classes == brute
+
+
+def test_further_buckets_are_listed_once_a_round(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"w{x}" for x in draw.integers(0, 10**6, 60)]) for _ in range(30)]
+    listed, saved = [], near_copies.saved
+
+    def kept(df, job):
+        listed.append(df._jdf.queryExecution().optimizedPlan().toString().count("explode(rest_"))
+        return saved(df, job)
+
+    monkeypatch.setattr(near_copies, "saved", kept)
+    near_copies.links(near_copies.hashed_texts(table(spark, texts)))
+    # One list for each side of a pair.
+    assert set(listed) == {0, 2}
