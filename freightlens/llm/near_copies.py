@@ -21,11 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightlens.llm.common import read_documents, saved, whole_text
-from freightlens.llm.pieces import groups
+from freightlens.llm.pieces import BATCH_CHARS
 
 SHINGLE_WORDS = 5
 SIMILAR_FROM = 0.8
@@ -113,9 +116,24 @@ def hashed(texts: list[str]) -> pd.DataFrame:
     })
 
 
-def _hashed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        yield pd.concat([hashed(list(group)) for group in groups(texts)], ignore_index=True)
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``id``, ``digest`` and ``text`` with what :func:`hashed` makes of the text in its place.
+
+    Each group of about ``BATCH_CHARS`` bytes is handed back at once, so a worker never
+    holds the strings, words or results of a whole batch.
+    """
+    for batch in batches:
+        group = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64) // BATCH_CHARS
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        for start, end in zip(starts, np.r_[starts[1:], len(group)]):
+            rows = batch.slice(start, end - start)
+            found = hashed(rows["text"].to_pylist())
+            yield pa.RecordBatch.from_pydict({
+                "id": rows["id"], "digest": rows["digest"],
+                "key": pa.array(found["key"], pa.binary()),
+                "words": pa.array(found["words"], pa.list_(pa.int32())),
+                "buckets": pa.array(found["buckets"], pa.list_(pa.int64())),
+            })
 
 
 def _aligned_in_band(a: np.ndarray, b: np.ndarray, band: int) -> int:
@@ -219,10 +237,10 @@ def hashed_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
 
     Texts are read and cut into words once; all later steps use this table.
     """
-    apply = F.pandas_udf(_hashed, "struct<key:binary,words:array<int>,buckets:array<long>>")
-    rows = docs.select(docs[id_col].alias("id"), whole_text(docs[text_col]).alias("text"))
-    rows = rows.select("id", F.unhex(F.md5("text")).alias("digest"), apply("text").alias("of"))
-    return saved(rows.select("id", "digest", "of.key", "of.words", "of.buckets"), "hashed-texts")
+    text = whole_text(docs[text_col])
+    rows = docs.select(docs[id_col].alias("id"), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
+    made = StructType.fromDDL("digest binary, key binary, words array<int>, buckets array<long>")
+    return saved(rows.mapInArrow(_hashed, StructType([rows.schema["id"], *made])), "hashed-texts")
 
 
 def _candidates(members: DataFrame, turn: Column, within: Column) -> DataFrame:

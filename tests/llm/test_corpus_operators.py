@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,3 +285,17 @@ def test_further_buckets_are_listed_once_a_round(spark, monkeypatch):
     near_copies.links(near_copies.hashed_texts(table(spark, texts)))
     # One list for each side of a pair.
     assert set(listed) == {0, 2}
+
+
+def test_texts_are_hashed_and_handed_back_in_small_groups():
+    texts = ["", *(prose(i, 2000) for i in range(400)), "two words"]
+    rows = pa.RecordBatch.from_pydict({"id": range(len(texts)), "digest": [b"d"] * len(texts), "text": texts})
+    parts = list(near_copies._hashed(iter([rows, rows.slice(0, 0)])))
+    # A group ends with the text that passes its bound.
+    assert len(parts) > 1
+    assert all(sum(len(texts[i]) for i in part["id"].to_pylist()) < pieces.BATCH_CHARS + max(map(len, texts)) for part in parts)
+    found, whole = pa.Table.from_batches(parts).to_pydict(), near_copies.hashed(texts)
+    assert found["id"] == list(range(len(texts)))
+    assert found["key"] == list(whole["key"])
+    for column in ("words", "buckets"):
+        assert found[column] == [list(x) for x in whole[column]]
